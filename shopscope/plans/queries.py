@@ -8,8 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopscope.operators import cleaning, kpis, reports, rfm, segmentation
+from shopscope.operators import cleaning, kpis, quality, reports, rfm, segmentation
+from shopscope.plans import upsert
 from shopscope.plans.workspace import workspace
+from shopscope.session import work_dir
+from shopscope.sources import csv_io, landing, star
+from shopscope.sources.tables import table_path
 
 
 def clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,3 +230,92 @@ def kpi_overall(spark: SparkSession, folder: str) -> DataFrame:
     """One-row headline card of all unfiltered KPIs."""
     ws = workspace(spark, folder)
     return kpis.kpi_overall(ws.segments, ws.clean)
+
+
+def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows breaking each declared constraint, before loading."""
+    ws = workspace(spark, folder)
+    return quality.constraint_audit(ws.purchases, ws.shoppers)
+
+
+def validate_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged raw order versions with reasons, written to a quarantine table."""
+    ws = workspace(spark, folder)
+    target = work_dir(spark, "purchase-quarantine")
+    quality.validate_purchases(ws.purchases, ws.shoppers).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Late order rows per load day."""
+    return quality.late_arrivals(workspace(spark, folder).purchases)
+
+
+def shopper_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose exported record changed, with what changed."""
+    return quality.shopper_version_history(workspace(spark, folder).shoppers)
+
+
+def export_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export clean orders as transaction CSV and read the files back."""
+    target = work_dir(spark, "raw_transactions_csv")
+    csv_io.write_transactions(workspace(spark, folder).clean, target)
+    return csv_io.read_transactions(spark, target)
+
+
+def export_customers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export current customers as customer CSV and read the files back."""
+    target = work_dir(spark, "dim_customers_csv")
+    csv_io.write_customers(workspace(spark, folder).current, target)
+    return csv_io.read_customers(spark, target)
+
+
+def write_segments_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write customer_rfm_segments CSV and read it back with the table's names and types."""
+    target = work_dir(spark, "customer_rfm_segments_csv")
+    csv_io.write_segments(workspace(spark, folder).segments, target)
+    return csv_io.read_segments(spark, target)
+
+
+def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the declared dimension and fact tables; return the loaded fact rows."""
+    ws = workspace(spark, folder)
+    return star.load_star_schema(spark, ws.segments, ws.clean, work_dir(spark, "star")).fact
+
+
+def table_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay out the loaded star tables by segment and by transaction month."""
+    ws = workspace(spark, folder)
+    loaded = star.load_star_schema(spark, ws.segments, ws.clean, work_dir(spark, "star"))
+    return star.write_layout(spark, loaded.dimension, loaded.fact, work_dir(spark, "layout"))
+
+
+def _ingest(spark: SparkSession, folder: str, kind: landing.FileKind, label: str) -> DataFrame:
+    base = work_dir(spark, f"ingest-{label}")
+    return landing.ingest_landed_files(
+        spark, table_path(folder, "landing_lines"), kind, f"{base}/staging", f"{base}/quarantine"
+    )
+
+
+def ingest_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted rows of landed transaction files (whole files rejected on any bad line)."""
+    return _ingest(spark, folder, landing.TRANSACTION_FILES, "transactions")
+
+
+def ingest_customer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted rows of landed customer files (whole files rejected on any bad line)."""
+    return _ingest(spark, folder, landing.CUSTOMER_FILES, "customers")
+
+
+def merge_landed_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert accepted landed orders into the order table; latest load wins."""
+    ws = workspace(spark, folder)
+    landed = _ingest(spark, folder, landing.TRANSACTION_FILES, "transactions")
+    return upsert.upsert_orders(spark, work_dir(spark, "orders-table"), ws.purchases, landed)
+
+
+def merge_landed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert accepted landed customer records into the customer table."""
+    ws = workspace(spark, folder)
+    landed = _ingest(spark, folder, landing.CUSTOMER_FILES, "customers")
+    return upsert.upsert_customers(spark, work_dir(spark, "customers-table"), ws.shoppers, landed)

@@ -427,3 +427,110 @@ REFERENCE_SQL = {
     "kpi_mom_growth": KPI_MOM_GROWTH,
     "kpi_mom_growth_by_category": KPI_MOM_GROWTH_BY_CATEGORY,
 }
+
+CONSTRAINT_AUDIT = """
+WITH fk AS (SELECT count(*) AS v FROM purchases p
+            WHERE p.customer_id IS NOT NULL AND p.customer_id NOT IN (SELECT customer_id FROM shoppers WHERE customer_id IS NOT NULL)),
+pk_f AS (SELECT coalesce(sum(n), 0) AS v FROM (SELECT count(*) AS n FROM purchases WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1)),
+pk_d AS (SELECT coalesce(sum(n), 0) AS v FROM (SELECT count(*) AS n FROM shoppers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1))
+SELECT 'fact_transactions' AS table_name, 'primary_key' AS rule, 'transaction_id' AS column_name, (SELECT v FROM pk_f) AS violations
+UNION ALL SELECT 'fact_transactions', 'not_null', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM purchases
+UNION ALL SELECT 'fact_transactions', 'not_null', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM purchases
+UNION ALL SELECT 'fact_transactions', 'not_null', 'transaction_date', count(*) FILTER (WHERE transaction_date IS NULL) FROM purchases
+UNION ALL SELECT 'fact_transactions', 'not_null', 'order_value', count(*) FILTER (WHERE order_value IS NULL) FROM purchases
+UNION ALL SELECT 'fact_transactions', 'not_null', 'items_count', count(*) FILTER (WHERE items_count IS NULL) FROM purchases
+UNION ALL SELECT 'fact_transactions', 'not_null', 'category', count(*) FILTER (WHERE category IS NULL) FROM purchases
+UNION ALL SELECT 'fact_transactions', 'max_length', 'transaction_id', count(*) FILTER (WHERE length(transaction_id) > 10) FROM purchases
+UNION ALL SELECT 'fact_transactions', 'max_length', 'customer_id', count(*) FILTER (WHERE length(customer_id) > 10) FROM purchases
+UNION ALL SELECT 'fact_transactions', 'max_length', 'category', count(*) FILTER (WHERE length(category) > 50) FROM purchases
+UNION ALL SELECT 'fact_transactions', 'foreign_key', 'customer_id', (SELECT v FROM fk)
+UNION ALL SELECT 'dim_customers', 'primary_key', 'customer_id', (SELECT v FROM pk_d)
+UNION ALL SELECT 'dim_customers', 'not_null', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM shoppers
+UNION ALL SELECT 'dim_customers', 'not_null', 'name', count(*) FILTER (WHERE name IS NULL) FROM shoppers
+UNION ALL SELECT 'dim_customers', 'not_null', 'email', count(*) FILTER (WHERE email IS NULL) FROM shoppers
+UNION ALL SELECT 'dim_customers', 'not_null', 'signup_date', count(*) FILTER (WHERE signup_date IS NULL) FROM shoppers
+UNION ALL SELECT 'dim_customers', 'not_null', 'country', count(*) FILTER (WHERE country IS NULL) FROM shoppers
+UNION ALL SELECT 'dim_customers', 'max_length', 'customer_id', count(*) FILTER (WHERE length(customer_id) > 10) FROM shoppers
+UNION ALL SELECT 'dim_customers', 'max_length', 'name', count(*) FILTER (WHERE length(name) > 100) FROM shoppers
+UNION ALL SELECT 'dim_customers', 'max_length', 'email', count(*) FILTER (WHERE length(email) > 100) FROM shoppers
+UNION ALL SELECT 'dim_customers', 'max_length', 'country', count(*) FILTER (WHERE length(country) > 50) FROM shoppers
+"""
+
+VALIDATE_PURCHASES = """
+WITH v AS (
+  SELECT transaction_id, loaded_at, count(*) AS occurrences, max(customer_id) AS customer_id,
+         max(transaction_date) AS transaction_date, max(order_value) AS order_value,
+         max(items_count) AS items_count, max(category) AS category
+  FROM purchases GROUP BY transaction_id, loaded_at),
+f AS (
+  SELECT v.*, max(loaded_at) OVER (PARTITION BY transaction_id) AS latest,
+         customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shoppers WHERE customer_id IS NOT NULL) AS unknown
+  FROM v),
+r AS (
+  SELECT transaction_id, loaded_at, occurrences, unnest([
+    CASE WHEN occurrences > 1 THEN 'repeated_row' END,
+    CASE WHEN loaded_at < latest THEN 'superseded' END,
+    CASE WHEN customer_id IS NULL THEN 'null_customer' END,
+    CASE WHEN transaction_date IS NULL THEN 'null_date' END,
+    CASE WHEN order_value IS NULL THEN 'null_value' END,
+    CASE WHEN items_count IS NULL THEN 'null_items' END,
+    CASE WHEN unknown THEN 'unknown_customer' END,
+    CASE WHEN length(transaction_id) > 10 THEN 'id_too_long' END,
+    CASE WHEN length(category) > 50 THEN 'category_too_long' END]) AS rule
+  FROM f)
+SELECT transaction_id, loaded_at, rule, occurrences FROM r WHERE rule IS NOT NULL
+"""
+
+LATE_ARRIVALS = """
+SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS row_count,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) - CAST(transaction_date AS DATE) > 1) AS late_rows,
+       CAST(max(CAST(loaded_at AS DATE) - CAST(transaction_date AS DATE)) AS INTEGER) AS max_lag_days
+FROM purchases GROUP BY 1
+"""
+
+SHOPPER_VERSION_HISTORY = """
+WITH v AS (SELECT DISTINCT customer_id, name, email, signup_date, country, updated_at FROM shoppers),
+e AS (SELECT customer_id, count(*) AS versions, min(updated_at) AS first_update, max(updated_at) AS last_update,
+             arg_min({'email': email, 'country': country, 'name': name}, updated_at) AS f,
+             arg_max({'email': email, 'country': country, 'name': name}, updated_at) AS l
+      FROM v GROUP BY customer_id HAVING count(*) >= 2)
+SELECT customer_id, versions, first_update, last_update,
+       f.email IS DISTINCT FROM l.email AS email_changed,
+       f.country IS DISTINCT FROM l.country AS country_changed,
+       f.name IS DISTINCT FROM l.name AS name_changed
+FROM e
+"""
+
+EXPORT_TRANSACTIONS_CSV = _with(BASE_CTES, """
+SELECT transaction_id, customer_id, transaction_date, order_value, items_count, category FROM clean_purchases""")
+EXPORT_CUSTOMERS_CSV = _with(BASE_CTES, """
+SELECT customer_id, nullif(name, '') AS name, nullif(email, '') AS email, signup_date, nullif(country, '') AS country
+FROM current_shoppers""")
+WRITE_SEGMENTS_CSV = CUSTOMER_SEGMENTS
+STAR_SCHEMA_LOAD = _with(SEGMENT_CTES + """,
+dim AS (SELECT * FROM customer_segments
+        WHERE name IS NOT NULL AND email IS NOT NULL AND signup_date IS NOT NULL AND country IS NOT NULL
+          AND length(customer_id) <= 10 AND length(name) <= 100 AND length(email) <= 100 AND length(country) <= 50)""", """
+SELECT transaction_id, customer_id, transaction_date, order_value, items_count, category FROM clean_purchases
+WHERE customer_id IN (SELECT customer_id FROM dim) AND items_count IS NOT NULL
+  AND length(transaction_id) <= 10 AND length(category) <= 50""")
+TABLE_LAYOUT = _with(SEGMENT_CTES + """,
+dim AS (SELECT * FROM customer_segments
+        WHERE name IS NOT NULL AND email IS NOT NULL AND signup_date IS NOT NULL AND country IS NOT NULL
+          AND length(customer_id) <= 10 AND length(name) <= 100 AND length(email) <= 100 AND length(country) <= 50)""", """
+SELECT transaction_id, customer_id, transaction_date, order_value, items_count, category,
+       date_trunc('month', transaction_date)::DATE AS transaction_month FROM clean_purchases
+WHERE customer_id IN (SELECT customer_id FROM dim) AND items_count IS NOT NULL
+  AND length(transaction_id) <= 10 AND length(category) <= 50""")
+
+REFERENCE_SQL.update({
+    "constraint_audit": CONSTRAINT_AUDIT,
+    "validate_purchases": VALIDATE_PURCHASES,
+    "late_arrivals": LATE_ARRIVALS,
+    "shopper_version_history": SHOPPER_VERSION_HISTORY,
+    "export_transactions_csv": EXPORT_TRANSACTIONS_CSV,
+    "export_customers_csv": EXPORT_CUSTOMERS_CSV,
+    "write_segments_csv": WRITE_SEGMENTS_CSV,
+    "star_schema_load": STAR_SCHEMA_LOAD,
+    "table_layout": TABLE_LAYOUT,
+})
