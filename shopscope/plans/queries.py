@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopscope.operators import cleaning, kpis, quality, reports, rfm, segmentation
+from shopscope.operators import approx, cleaning, kpis, quality, reports, rfm, segmentation
 from shopscope.plans import upsert
 from shopscope.plans.workspace import workspace
 from shopscope.session import work_dir
@@ -319,3 +319,28 @@ def merge_landed_customers(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder)
     landed = _ingest(spark, folder, landing.CUSTOMER_FILES, "customers")
     return upsert.upsert_customers(spark, work_dir(spark, "customers-table"), ws.shoppers, landed)
+
+
+def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct buyers per month."""
+    return approx.approx_active_customers(workspace(spark, folder).clean)
+
+
+def approx_quantile_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quintile edges of the three metrics."""
+    return approx.approx_quantile_edges(workspace(spark, folder).metrics_all)
+
+
+def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM quintile scores from approximate edges."""
+    return approx.approx_rfm_scores(workspace(spark, folder).metrics_all)
+
+
+def heavy_hitter_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids holding at least 1% of all orders."""
+    return approx.heavy_hitter_customers(workspace(spark, folder).clean)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile order value per category."""
+    return approx.approx_order_value_quantiles(workspace(spark, folder).clean)
