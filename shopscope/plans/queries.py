@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.operators import approx, cleaning, kpis, quality, reports, rfm, segmentation
-from shopscope.plans import upsert
+from shopscope.plans import jobs, upsert
 from shopscope.plans.workspace import workspace
 from shopscope.session import work_dir
 from shopscope.sources import csv_io, landing, star
@@ -344,3 +344,23 @@ def heavy_hitter_customers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile order value per category."""
     return approx.approx_order_value_quantiles(workspace(spark, folder).clean)
+
+
+def segment_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The segmentation run with learned K-Means, written as customer_rfm_segments CSV."""
+    return jobs.segment_customers(spark, folder, work_dir(spark, "customer_rfm_segments"), method="mllib")
+
+
+def report_set_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The five reports written as tables; lists each table with its row count."""
+    return jobs.refresh_reports(spark, folder, work_dir(spark, "reports"), workspace(spark, folder))
+
+
+def kpi_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard measure tables; lists each table with its row count."""
+    return jobs.refresh_kpis(spark, folder, work_dir(spark, "kpis"), workspace(spark, folder))
+
+
+def daily_segment_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run over landed files; lists each written table with its row count."""
+    return jobs.daily_refresh(spark, folder, work_dir(spark, "daily"))

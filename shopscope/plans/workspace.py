@@ -27,11 +27,22 @@ from shopscope.sources.tables import read_table
 
 
 class Workspace:
-    """Lazily built intermediate tables of the data folder ``folder``."""
+    """Lazily built intermediate tables of the data folder ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``clean`` and ``current`` may be given directly (for example the order and
+    customer tables after an upsert) instead of being derived from the raw
+    exports of the folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, clean: DataFrame | None = None,
+                 current: DataFrame | None = None, kmeans_method: str = "fixed"):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.kmeans_method = kmeans_method
+        if clean is not None:
+            self.__dict__["clean"] = clean
+        if current is not None:
+            self.__dict__["current"] = current
         checkpoint_root(spark)
 
     def table(self, name: str) -> DataFrame:
@@ -90,9 +101,20 @@ class Workspace:
         result = segmentation.kmeans_fixed(self.features)
         return segmentation.FixedKMeansResult(result.assignment.checkpoint(eager=True), result.centres)
 
+    @cached_property
+    def learned_assignment(self) -> DataFrame:
+        return segmentation.kmeans_best_of_starts(self.features).checkpoint(eager=True)
+
+    @cached_property
+    def assignment(self) -> DataFrame:
+        """Cluster of each customer: deterministic Lloyd ("fixed") or MLlib ("mllib")."""
+        if self.kmeans_method == "mllib":
+            return self.learned_assignment
+        return self.fixed_kmeans.assignment
+
     @cached_property
     def profiles(self) -> DataFrame:
-        return segmentation.cluster_profiles(self.fixed_kmeans.assignment, self.metrics_all, self.scaler).persist(
+        return segmentation.cluster_profiles(self.assignment, self.metrics_all, self.scaler).persist(
             StorageLevel.MEMORY_AND_DISK
         )
 
@@ -103,7 +125,7 @@ class Workspace:
     @cached_property
     def segments(self) -> DataFrame:
         return segmentation.customer_segments(
-            self.current, self.scores_quantile, self.fixed_kmeans.assignment, self.labels
+            self.current, self.scores_quantile, self.assignment, self.labels
         ).checkpoint(eager=True)
 
 
@@ -111,12 +133,12 @@ _LOCK = threading.Lock()
 _WORKSPACES: dict = {}
 
 
-def workspace(spark: SparkSession, folder: str) -> Workspace:
+def workspace(spark: SparkSession, folder: str, kmeans_method: str = "fixed") -> Workspace:
     """The workspace of ``folder`` for this session, built on first use."""
-    key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"), kmeans_method)
     with _LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None:
-            ws = Workspace(spark, folder)
+            ws = Workspace(spark, folder, kmeans_method=kmeans_method)
             _WORKSPACES[key] = ws
         return ws

@@ -113,14 +113,23 @@ class IngestResult:
     rejected_files: DataFrame  # file_name of every rejected file
 
 
-def parse_landed_files(lines: DataFrame, kind: FileKind) -> IngestResult:
-    """Parse the landed files of one kind; accept or reject each file whole."""
+def check_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
+    """Parse and check every line of the files of one kind, line by line.
+
+    Output: file_name, line_number, line, received_at, header_ok (line 1 with
+    the exact header, else null), the typed fields and ``problems`` (reasons
+    the line is malformed; empty when fine).  Empty lines are dropped.  The
+    check looks at one line at a time, so it can run on any slice of the
+    lines, such as one micro-batch.
+    """
     files = lines.where(F.col("file_name").startswith(kind.prefix))
-    headers_ok = files.where((F.col("line_number") == 1) & (F.col("line") == F.lit(kind.header))).select("file_name")
-    all_files = files.select("file_name").distinct()
-    bad_header = all_files.join(headers_ok, "file_name", "left_anti").select(
-        "file_name", F.lit(1).cast("long").alias("line_number"), F.lit("bad header").alias("reason"),
-        F.lit(None).cast("string").alias("line"),
+    header = files.where(F.col("line_number") == 1).select(
+        "file_name", "line_number", "line", "received_at",
+        (F.col("line") == F.lit(kind.header)).alias("header_ok"),
+        *[F.lit(None).cast(t.lower() if t != "TIMESTAMP_NTZ" else "timestamp_ntz").alias(name)
+          for _, name, t in kind.fields],
+        F.when(F.col("line") != F.lit(kind.header), F.array(F.lit("bad header")))
+        .otherwise(F.array().cast("array<string>")).alias("problems"),
     )
     data = files.where((F.col("line_number") > 1) & (F.col("line") != ""))
     parsed = data.select(
@@ -128,25 +137,50 @@ def parse_landed_files(lines: DataFrame, kind: FileKind) -> IngestResult:
         F.from_csv(F.col("line"), kind.typed_ddl(), _CSV_OPTIONS).alias("_typed"),
         F.from_csv(F.col("line"), kind.text_ddl(), _CSV_OPTIONS).alias("_text"),
     )
-    # The text parse fails only on a field count other than the schema's.
+    # The all-text parse fails only on a field count other than the schema's (or bad quoting).
     parsed = parsed.withColumn("_wrong_count", F.col("_text._corrupt").isNotNull())
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in _line_problems(kind)]))
-    checked = parsed.withColumn("_reasons", reasons)
-    bad_lines = checked.where(F.size("_reasons") > 0).select(
-        "file_name", "line_number", F.array_join("_reasons", "; ").alias("reason"), "line"
-    )
-    quarantine_all = bad_header.unionByName(bad_lines)
-    rejected = quarantine_all.select("file_name").distinct()
-    accepted = checked.join(rejected, "file_name", "left_anti").select(
-        "file_name",
-        "line_number",
+    problems = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in _line_problems(kind)]))
+    checked = parsed.select(
+        "file_name", "line_number", "line", "received_at",
+        F.lit(None).cast("boolean").alias("header_ok"),
         *[
             (F.nullif(F.col(f"_typed.`{h}`"), F.lit("")) if t == "STRING" else F.col(f"_typed.`{h}`")).alias(name)
             for h, name, t in kind.fields
         ],
-        "received_at",
+        problems.alias("problems"),
     )
-    return IngestResult(accepted=accepted, quarantine=quarantine_all, rejected_files=rejected)
+    return header.unionByName(checked)
+
+
+def decide_files(checked: DataFrame, kind: FileKind) -> IngestResult:
+    """Accept or reject each file whole from its checked lines.
+
+    A file is accepted when its line 1 is the exact header and no line has a
+    problem.  The rejected-file list has one row per file and is removed
+    from the lines with an anti-join.
+    """
+    all_files = checked.select("file_name").distinct()
+    good_header = checked.where(F.col("header_ok")).select("file_name").distinct()
+    missing_header = all_files.join(good_header, "file_name", "left_anti").select(
+        "file_name", F.lit(1).cast("long").alias("line_number"), F.lit("bad header").alias("reason"),
+        F.lit(None).cast("string").alias("line"),
+    )
+    bad_lines = checked.where((F.size("problems") > 0) & F.col("header_ok").isNull()).select(
+        "file_name", "line_number", F.array_join("problems", "; ").alias("reason"), "line"
+    )
+    quarantine = missing_header.unionByName(bad_lines)
+    rejected = quarantine.select("file_name").distinct()
+    accepted = (
+        checked.where(F.col("header_ok").isNull())
+        .join(rejected, "file_name", "left_anti")
+        .select("file_name", "line_number", *[name for _, name, _ in kind.fields], "received_at")
+    )
+    return IngestResult(accepted=accepted, quarantine=quarantine, rejected_files=rejected)
+
+
+def parse_landed_files(lines: DataFrame, kind: FileKind) -> IngestResult:
+    """Parse the landed files of one kind; accept or reject each file whole."""
+    return decide_files(check_lines(lines, kind), kind)
 
 
 def ingest_landed_files(spark: SparkSession, landing_path: str, kind: FileKind, staging_path: str,
