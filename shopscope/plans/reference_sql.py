@@ -31,7 +31,7 @@ def _round_ratio(num: str, den: str, scale: int, dtype: str) -> str:
     return f"CAST(CAST(sign({a}) * {q} AS DECIMAL(38,0)) / {f} AS {dtype})"
 
 
-BASE_CTES = f"""
+SOURCE_CTES = f"""
 clean_purchases AS (
   SELECT transaction_id, customer_id, transaction_date, order_value, items_count,
          {_category_case('category')} AS category, loaded_at
@@ -42,7 +42,9 @@ current_shoppers AS (
   SELECT customer_id, name, email, signup_date, country, updated_at
   FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) AS rn FROM shoppers)
   WHERE rn = 1
-),
+)"""
+
+DERIVED_CTES = f"""
 ref AS (SELECT max(transaction_date) + INTERVAL 1 DAY AS r FROM clean_purchases),
 rfm_metrics AS (
   SELECT customer_id,
@@ -60,6 +62,8 @@ rfm_metrics_all AS (
   WHERE m.customer_id IS NOT NULL OR s.signup_date IS NOT NULL
 )"""
 
+BASE_CTES = SOURCE_CTES + "," + DERIVED_CTES
+
 _BIN = "greatest(1, (5 * ({p} - 1) + n - 2) // (n - 1))"
 
 SCORES_CTES = BASE_CTES + f""",
@@ -233,10 +237,10 @@ FROM (
 ORDER BY avg_spend_per_customer DESC""")
 
 
-def _cohort_sql(customers: str, by: str) -> str:
+def _cohort_sql(customers: str, by: str, revenue: bool = False) -> str:
     by_sel = f"{by}, " if by else ""
     by_join = f" AND a.{by} = z.{by}" if by else ""
-    return f"""
+    body = f"""
 cohorts AS (SELECT customer_id, {by_sel}date_trunc('month', signup_date)::DATE AS cohort_month
             FROM {customers} WHERE signup_date IS NOT NULL),
 sizes AS (SELECT {by_sel}cohort_month, count(*) AS total_signup_size FROM cohorts GROUP BY ALL),
@@ -245,18 +249,24 @@ activity AS (
          count(DISTINCT p.customer_id) AS active_customers, count(*) AS order_count,
          sum(p.order_value) AS total_spend
   FROM clean_purchases p JOIN cohorts c USING (customer_id)
-  WHERE date_trunc('month', p.transaction_date)::DATE >= c.cohort_month GROUP BY ALL)
-SELECT {('a.' + by + ', ') if by else ''}strftime(a.cohort_month, '%Y-%m') AS cohort, z.total_signup_size,
-       CAST(12 * (year(a.month) - year(a.cohort_month)) + month(a.month) - month(a.cohort_month) AS INTEGER) AS month_index,
-       a.active_customers, {_round_ratio('100 * a.active_customers', 'z.total_signup_size', 2, 'DECIMAL(5,2)')} AS retention_rate_pct,
+  WHERE date_trunc('month', p.transaction_date)::DATE >= c.cohort_month GROUP BY ALL)"""
+    index = "CAST(12 * (year(a.month) - year(a.cohort_month)) + month(a.month) - month(a.cohort_month) AS INTEGER)"
+    if revenue:
+        columns = f"""strftime(a.cohort_month, '%Y-%m') AS cohort, {index} AS month_index, z.total_signup_size,
        a.order_count, CAST(a.total_spend AS DECIMAL(22,2)) AS total_spend,
-       CAST(a.total_spend AS DOUBLE) / z.total_signup_size AS spend_per_signup
+       CAST(a.total_spend AS DOUBLE) / z.total_signup_size AS spend_per_signup"""
+    else:
+        rate = _round_ratio('100 * a.active_customers', 'z.total_signup_size', 2, 'DECIMAL(5,2)')
+        columns = f"""{('a.' + by + ', ') if by else ''}strftime(a.cohort_month, '%Y-%m') AS cohort, z.total_signup_size,
+       {index} AS month_index, a.active_customers, {rate} AS retention_rate_pct"""
+    return body + f"""
+SELECT {columns}
 FROM activity a JOIN sizes z ON a.cohort_month = z.cohort_month{by_join}"""
 
 
 COHORT_RETENTION = _with(BASE_CTES + "," + _cohort_sql("current_shoppers", ""), "")
 COHORT_RETENTION_BY_SEGMENT = _with(SEGMENT_CTES + "," + _cohort_sql("customer_segments", "customer_segment"), "")
-COHORT_REVENUE = COHORT_RETENTION
+COHORT_REVENUE = _with(BASE_CTES + "," + _cohort_sql("current_shoppers", "", revenue=True), "")
 
 _SEG_CAT = """
 seg_cat AS (
