@@ -5,18 +5,22 @@ one task.  Here the rows are range-partitioned on the full sort key (so a
 value shared by a third of all rows is still split across tasks by the
 tie-breaker), sorted within each partition, and numbered by their index
 inside the partition.  The per-partition row counts, one number per
-partition, are turned into offsets on the driver.  The ranged table is
-checkpointed to the shared checkpoint folder first, so the numbering cannot
-change if a lost executor's partitions are recomputed.
+partition, are turned into offsets on the driver.
+
+The numbering must not change if a lost executor's partitions are
+recomputed.  It does not, as long as the input is deterministic (a read or
+checkpointed table): the range partitioner samples with fixed seeds, and
+the sort key is total, so a recomputed partition holds the same rows in the
+same order.  The ranged table is kept in memory (spilling to disk) for the
+counting job and the numbering that follows.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopscope.session import checkpoint_root
-
 _INDEX_BITS = 33
 _INDEX_MASK = (1 << _INDEX_BITS) - 1
 
@@ -36,14 +40,13 @@ def with_positions(df: DataFrame, order: list, position_col: str, partitions: in
     ``order`` must make the order total (end it with a unique key).  Returns
     the numbered DataFrame and the row count n.
     """
-    checkpoint_root(df.sparkSession)
     parts = partitions or default_partitions(df)
     keys = _sort_columns(order)
     ranged = (
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pos_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     counts = (
         ranged.groupBy(F.shiftright(F.col("_pos_id"), _INDEX_BITS).alias("_part"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,16 +112,35 @@ def assign(features: DataFrame, centres: list[tuple[float, float, float]]) -> Da
     return features.withColumn("kmeans_cluster", _nearest(centres))
 
 
-def _cluster_means(assigned: DataFrame, decimals: int | None) -> dict:
-    def mean(c):
-        m = F.avg(c)
-        return F.round(m, decimals) if decimals is not None else m
+def _cluster_means(assigned: DataFrame, decimals: int | None, k: int = 4) -> dict:
+    """Mean feature vector and size of each non-empty cluster.
 
-    rows = assigned.groupBy("kmeans_cluster").agg(
-        mean("z_recency").alias("cr"), mean("z_frequency").alias("cf"), mean("z_monetary").alias("cm"),
-        F.count(F.lit(1)).alias("size"),
-    ).collect()
-    return {int(r["kmeans_cluster"]): (float(r["cr"]), float(r["cf"]), float(r["cm"]), int(r["size"])) for r in rows}
+    With k clusters this is one global aggregation of k x 4 conditional sums:
+    each task sends a single row, and no shuffle by cluster is needed.
+    """
+    aggs = []
+    for i in range(k):
+        member = F.col("kmeans_cluster") == F.lit(i)
+        aggs.append(F.sum(F.when(member, 1).otherwise(0)).alias(f"n{i}"))
+        for feat in FEATURES:
+            aggs.append(F.sum(F.when(member, F.col(feat))).alias(f"{feat}{i}"))
+    row = assigned.agg(*aggs).collect()[0]
+    out = {}
+    for i in range(k):
+        size = int(row[f"n{i}"] or 0)
+        if size == 0:
+            continue
+        means = []
+        for feat in FEATURES:
+            mean = float(row[f"{feat}{i}"]) / size
+            means.append(_round_half_away(mean, decimals) if decimals is not None else mean)
+        out[i] = (*means, size)
+    return out
+
+
+def _round_half_away(value: float, decimals: int) -> float:
+    """Round half away from zero on the shortest decimal form of the double."""
+    return float(Decimal(repr(value)).quantize(Decimal(1).scaleb(-decimals), rounding=ROUND_HALF_UP))
 
 
 @dataclass(frozen=True)
@@ -140,7 +160,7 @@ def kmeans_fixed(features: DataFrame, rounds: int = FIXED_ROUNDS) -> FixedKMeans
     """
     centres = [(-c, c, c) for c in FIXED_START_OFFSETS]
     for _ in range(rounds):
-        means = _cluster_means(assign(features, centres), CENTRE_DECIMALS)
+        means = _cluster_means(assign(features, centres), CENTRE_DECIMALS, len(centres))
         centres = [means[i][:3] if i in means else centres[i] for i in range(len(centres))]
     final = assign(features, centres).select("customer_id", "kmeans_cluster")
     return FixedKMeansResult(assignment=final, centres=centres)
@@ -195,7 +215,7 @@ def assignment_cost(features: DataFrame, assignment: DataFrame) -> float:
     means as literals, so no cluster is ever gathered into one task.
     """
     assigned = features.join(assignment, "customer_id")
-    means = _cluster_means(assigned, None)
+    means = _cluster_means(assigned, None, 4)
     value = assigned.select(_squared_distance_to(means).alias("d")).agg(F.sum("d")).collect()[0][0]
     return float(value or 0.0)
 
@@ -209,7 +229,7 @@ def lloyd_until_stable(features: DataFrame, assignment: DataFrame, k: int, max_r
     current = features.join(assignment, "customer_id").select(*(["customer_id"] + FEATURES), "kmeans_cluster")
     current = current.checkpoint(eager=True)
     for _ in range(max_rounds):
-        means = _cluster_means(current, None)
+        means = _cluster_means(current, None, k)
         if len(means) < k:
             break
         centres = [means[i][:3] for i in range(k)]

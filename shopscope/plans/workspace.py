@@ -78,7 +78,8 @@ class Workspace:
 
     @cached_property
     def metrics_all(self) -> DataFrame:
-        return rfm.rfm_metrics_all(self.current, self.clean, self.ref).checkpoint(eager=True)
+        checkpointed = rfm.rfm_metrics_all(self.current, self.clean, self.ref).checkpoint(eager=True)
+        return checkpointed.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def scores_quantile(self) -> DataFrame:
@@ -94,7 +95,10 @@ class Workspace:
 
     @cached_property
     def features(self) -> DataFrame:
-        return segmentation.rfm_features(self.metrics_all, self.scaler).checkpoint(eager=True)
+        # Checkpointed (lineage cut, survives executor loss) and held in memory,
+        # since every K-Means round reads it again.
+        checkpointed = segmentation.rfm_features(self.metrics_all, self.scaler).checkpoint(eager=True)
+        return checkpointed.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def fixed_kmeans(self) -> segmentation.FixedKMeansResult:
