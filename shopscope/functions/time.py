@@ -27,10 +27,6 @@ def whole_days(start: Column, end: Column) -> Column:
     return floor_div(micros, MICROS_PER_DAY).cast("int")
 
 
-def plus_one_day(ts: Column) -> Column:
-    """The same time of day, exactly 24 hours later."""
-    return ts + F.expr("INTERVAL 1 DAY")
-
 
 def month_start(ts: Column) -> Column:
     """First day of the calendar month of a timestamp or date, as a date."""

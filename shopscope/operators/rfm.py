@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopscope.functions.scoring import ntile_of, quantile_bin, rfm_cell
-from shopscope.functions.time import plus_one_day, whole_days
+from shopscope.functions.time import whole_days
 from shopscope.operators.ranking import with_min_rank, with_positions
 
 METRIC_COLUMNS = ["customer_id", "recency_days", "frequency_orders", "monetary_spend"]

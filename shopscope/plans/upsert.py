@@ -15,10 +15,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopscope.operators import merge
-from shopscope.session import path_exists, read_text_file, write_text_file
+from shopscope.session import read_text_file, write_text_file
 
 
 @dataclass(frozen=True)
@@ -95,7 +94,3 @@ def upsert_customers(spark: SparkSession, table_path: str, shoppers: DataFrame,
         table, merge.customer_versions_from_export(shoppers), merge.customer_versions_from_landed(landed), "customer_id"
     )
     return merge.published_customers(versions)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/_current")

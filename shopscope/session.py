@@ -54,14 +54,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/shopscope-work/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can see a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when the path exists on its file system (local, HDFS, object store)."""
@@ -71,16 +63,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Names (not paths) of the files directly inside a folder, sorted."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile()]
-    return sorted(n for n in names if n.endswith(suffix))
-
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or manifest) through Hadoop's file system."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopscope.operators import segmentation as S
+from shopscope.plans.workspace import workspace
 
 
 def _points(spark, centres, per, spread, seed=5):
@@ -86,3 +87,12 @@ def test_constant_feature_scales_to_zero(spark):
     scaler = S.fit_scaler(metrics)
     assert scaler.sd["frequency"] == 0 and scaler.sd_used("frequency") == 1
     assert {r.z_frequency for r in S.rfm_features(metrics, scaler).collect()} == {0.0}
+
+
+def test_learned_clusters_cost_no_more_than_fixed(spark, data_root):
+    ws = workspace(spark, f"{data_root}/sf0.001")
+    learned = S.kmeans_best_of_starts(ws.features)
+    assert learned.select("kmeans_cluster").distinct().count() == 4
+    assert learned.count() == ws.features.count()
+    fixed_cost = S.assignment_cost(ws.features, ws.fixed_kmeans.assignment)
+    assert S.assignment_cost(ws.features, learned) <= 1.01 * fixed_cost
