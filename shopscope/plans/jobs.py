@@ -72,6 +72,7 @@ def kpi_tables(ws: Workspace) -> dict[str, DataFrame]:
         "kpi_shares": kpis.kpi_shares(ws.segments),
         "kpi_by_country": kpis.kpi_by_country(ws.segments, ws.clean),
         "kpi_filtered": kpis.kpi_filtered(ws.segments, ws.clean, "Champions", "Electronics"),
+        "kpi_by_segment": kpis.kpis(ws.segments, ws.clean, kpis.ALL_MEASURES, by=["customer_segment"]),
     }
 
 

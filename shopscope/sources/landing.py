@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,7 +194,10 @@ def ingest_landed_files(spark: SparkSession, landing_path: str, kind: FileKind,
     table as written.
     """
     lines = read_landing_lines(spark, landing_path)
-    result = parse_landed_files(lines, kind)
+    # Both outputs read the checked lines; keep them for the two writes.
+    checked = check_lines(lines, kind).persist(StorageLevel.MEMORY_AND_DISK)
+    result = decide_files(checked, kind)
     result.quarantine.write.mode("overwrite").parquet(quarantine_path)
     result.accepted.write.mode("overwrite").parquet(staging_path)
+    checked.unpersist()
     return spark.read.parquet(staging_path)

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopscope.operators import cleaning, kpis, reports, rfm, segmentation
 from tests.fixtures import golden_clusters, golden_purchases, golden_shoppers
@@ -138,3 +139,20 @@ def test_month_over_month_growth_over_gap(spark, golden):
         ("2026-02-01", None, D("235.50"), -1.0),
         ("2026-03-01", D("210.00"), None, 0.0),
     ]
+
+
+def test_measure_context_rules(spark, golden):
+    seg, clean = golden["segments"], golden["clean"]
+    out = kpis.kpis(seg, clean, ["total_spend", "total_orders", "customers", "average_frequency", "revenue_share"],
+                    by=["customer_segment"], order_filter=F.col("category") == "Books")
+    rows = {r.customer_segment: r for r in out.collect()}
+    # Order measures see the category filter; customer measures and shares do not.
+    assert rows["Champions"].total_spend == Decimal("100.00") and rows["Champions"].total_orders == 1
+    assert rows["Champions"].customers == 1 and rows["Champions"].average_frequency == 4.0
+    assert rows["Champions"].revenue_share == pytest.approx(700.00 / 1335.49)
+    # A customer filter restricts both, but share denominators stay whole.
+    only = kpis.kpis(seg, clean, ["total_orders", "customer_share"],
+                     customer_filter=F.col("customer_segment") == "Loyalists").collect()[0]
+    assert only.total_orders == 5 and only.customer_share == pytest.approx(2 / 8)
+    with pytest.raises(kpis.MeasureContextError):
+        kpis.kpis(seg, clean, ["average_frequency"], by=["category"])
