@@ -1,96 +1,142 @@
-"""Re-runnable upsert jobs on Parquet tables.
-
-A table is a folder of immutable versions ``v=<n>`` plus a ``_current``
-marker naming the live version.  An upsert reads the live version, merges
-the new candidate rows, writes the next version in full and only then moves
-the marker, so a job stopped at any point leaves the previous version live
-and a rerun redoes the same work.  Each version records the names of all
-landed files applied so far, so each file is applied once and a rerun skips
-it; re-applying would not change the result anyway, because the merge keeps
-the latest version per key.
+"""Re-runnable upsert jobs on month-partitioned Parquet tables.
+
+A table is a folder with ``data/`` (the winning version of every key,
+partitioned by a month column) and ``applied/`` (the names of the landed
+files already merged, one file per run).  An upsert:
+
+1. drops candidate rows of files already applied;
+2. finds the months that hold the current versions of the incoming keys,
+   reading only the key and month columns;
+3. merges those months with the incoming rows (latest version wins);
+4. stages the merged months, then overwrites only those month partitions;
+5. records the applied files last.
+
+Work grows with the incoming rows and the months they touch, not with the
+whole table.  A run stopped at any point is safe to rerun: "latest wins" is
+idempotent, so merging the same files again over partly rewritten months
+gives the same table, and files count as applied only once the data is in.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopscope.functions.time import month_start
 from shopscope.operators import merge
-from shopscope.session import read_text_file, write_text_file
+from shopscope.session import path_exists
+
+PART_COLUMN = "part_month"
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """A folder of table versions, their applied-file lists and a live marker."""
+class PartitionedTable:
+    """A month-partitioned table of winning versions plus its applied-file log."""
 
     spark: SparkSession
     path: str
 
-    def _marker(self) -> str:
-        return f"{self.path.rstrip('/')}/_current"
-
-    def current_version(self) -> int | None:
-        text = read_text_file(self.spark, self._marker())
-        return int(text.strip()) if text and text.strip() else None
+    @property
+    def data_path(self) -> str:
+        return f"{self.path.rstrip('/')}/data"
 
-    def version_path(self, n: int) -> str:
-        return f"{self.path.rstrip('/')}/data/v={n}"
+    @property
+    def applied_path(self) -> str:
+        return f"{self.path.rstrip('/')}/applied"
 
-    def applied_path(self, n: int) -> str:
-        return f"{self.path.rstrip('/')}/applied/v={n}"
+    def exists(self) -> bool:
+        return path_exists(self.spark, f"{self.data_path}/_SUCCESS") or path_exists(self.spark, self.applied_path)
 
     def read(self) -> DataFrame | None:
-        n = self.current_version()
-        return None if n is None else self.spark.read.parquet(self.version_path(n))
+        return self.spark.read.parquet(self.data_path) if self.exists() else None
 
     def applied(self) -> DataFrame | None:
-        n = self.current_version()
-        return None if n is None else self.spark.read.parquet(self.applied_path(n))
+        if not path_exists(self.spark, self.applied_path):
+            return None
+        return self.spark.read.parquet(self.applied_path)
+
+    def record(self, files: DataFrame) -> None:
+        files.select("file_name").distinct().coalesce(1).write.mode("append").parquet(self.applied_path)
 
-    def commit(self, df: DataFrame, applied: DataFrame) -> DataFrame:
-        """Write ``df`` and the applied-file list as the next version, then make it live."""
-        n = (self.current_version() or 0) + 1
-        df.write.mode("overwrite").parquet(self.version_path(n))
-        applied.write.mode("overwrite").parquet(self.applied_path(n))
-        write_text_file(self.spark, self._marker(), str(n))
-        return self.spark.read.parquet(self.version_path(n))
 
+def _with_part(versions: DataFrame, month_of: Column) -> DataFrame:
+    """Add the partition month: of the version's own date, else of its version time."""
+    return versions.withColumn(PART_COLUMN, F.coalesce(month_start(month_of), month_start(F.col("version_time"))))
 
-def upsert_versions(table: VersionedTable, seed: DataFrame, landed: DataFrame, key: str) -> DataFrame:
-    """Merge the candidates of not yet applied landed files into the live versions.
 
-    ``seed`` gives the versioned export rows used when the table does not
-    exist yet.  Returns the live versions.
+def upsert_versions(table: PartitionedTable, seed: DataFrame, landed: DataFrame, key: str,
+                    month_of: Column) -> DataFrame:
+    """Merge the candidates of landed files not yet applied into the table.
+
+    ``seed`` gives the versioned export rows that fill a new table.  Returns
+    the table's winning versions as written.
     """
-    live = table.read()
+    spark = table.spark
     applied = table.applied()
-    fresh = landed if applied is None else landed.join(applied, "file_name", "left_anti")
+    fresh = landed if applied is None else landed.join(F.broadcast(applied.distinct()), "file_name", "left_anti")
     new_files = fresh.select("file_name").distinct()
-    if live is not None and new_files.limit(1).count() == 0:
-        return live
-    base = seed if live is None else live
-    merged = merge.latest_versions(base.unionByName(fresh), key)
-    all_applied = new_files if applied is None else applied.unionByName(new_files).distinct()
-    return table.commit(merged, all_applied)
+    if not table.exists():
+        initial = _with_part(merge.latest_versions(seed.unionByName(fresh), key), month_of)
+        initial.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(table.data_path)
+        table.record(new_files)
+        return table.read()
+    if new_files.limit(1).count() == 0:
+        return table.read()
+    incoming = _with_part(merge.latest_versions(fresh, key), month_of)
+    current = table.read()
+    # Months holding the current versions of incoming keys (two columns read) and of incoming rows.
+    located = current.select(key, PART_COLUMN).join(incoming.select(key), key, "left_semi")
+    months = sorted(
+        {r[0] for r in located.select(PART_COLUMN).distinct().collect()}
+        | {r[0] for r in incoming.select(PART_COLUMN).distinct().collect()}
+    )
+    touched = current.where(F.col(PART_COLUMN).isin(months))
+    merged = _with_part(merge.latest_versions(touched.drop(PART_COLUMN).unionByName(incoming.drop(PART_COLUMN)), key),
+                        month_of)
+    staging = f"{table.path.rstrip('/')}/_staging/run-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PART_COLUMN).parquet(table.data_path)
+    )
+    table.record(new_files)
+    _remove_own_folder(spark, staging)
+    return table.read()
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
 def upsert_orders(spark: SparkSession, table_path: str, purchases: DataFrame, landed: DataFrame) -> DataFrame:
     """Upsert accepted landed orders into the order table at ``table_path``.
 
-    Returns the published order table (complete orders, cleaned categories).
+    Partitioned by the month of transaction_date.  Returns the published
+    order table (complete orders, cleaned categories).
     """
-    table = VersionedTable(spark, table_path)
+    table = PartitionedTable(spark, table_path)
     versions = upsert_versions(
-        table, merge.order_versions_from_export(purchases), merge.order_versions_from_landed(landed), "transaction_id"
+        table, merge.order_versions_from_export(purchases), merge.order_versions_from_landed(landed),
+        "transaction_id", F.col("transaction_date"),
     )
     return merge.published_orders(versions)
 
 
 def upsert_customers(spark: SparkSession, table_path: str, shoppers: DataFrame, landed: DataFrame) -> DataFrame:
-    """Upsert accepted landed customer records into the customer table at ``table_path``."""
-    table = VersionedTable(spark, table_path)
+    """Upsert accepted landed customer records into the customer table at ``table_path``.
+
+    Partitioned by the month of signup_date.
+    """
+    table = PartitionedTable(spark, table_path)
     versions = upsert_versions(
-        table, merge.customer_versions_from_export(shoppers), merge.customer_versions_from_landed(landed), "customer_id"
+        table, merge.customer_versions_from_export(shoppers), merge.customer_versions_from_landed(landed),
+        "customer_id", F.col("signup_date"),
     )
     return merge.published_customers(versions)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
+import pathlib
 from decimal import Decimal
 
 import pytest
@@ -152,9 +154,21 @@ def test_upsert_is_rerunnable_and_applies_files_once(spark, scratch):
     expected = sorted(map(tuple, first.collect()))
     again = upsert.upsert_customers(spark, table, _shoppers(spark), _landed_customers(spark))
     assert sorted(map(tuple, again.collect())) == expected
-    assert upsert.VersionedTable(spark, table).current_version() == 1
-    applied = {r.file_name for r in upsert.VersionedTable(spark, table).applied().collect()}
-    assert applied == {"f0.csv", "f1.csv"}
+    applied = upsert.PartitionedTable(spark, table).applied()
+    assert sorted(r.file_name for r in applied.collect()) == ["f0.csv", "f1.csv"]
+
+
+def test_incremental_upsert_rewrites_only_touched_months(spark, scratch):
+    table = f"{scratch}/customers"
+    landed = _landed_customers(spark)
+    upsert.upsert_customers(spark, table, _shoppers(spark), landed.where("file_name = 'f0.csv'"))
+    before = {p.name for p in pathlib.Path(f"{table}/data").iterdir() if p.name.startswith("part_month=")}
+    result = upsert.upsert_customers(spark, table, _shoppers(spark), landed)
+    expected = merge.merge_customers(_shoppers(spark), landed)
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
+    after = {p.name for p in pathlib.Path(f"{table}/data").iterdir() if p.name.startswith("part_month=")}
+    assert before == after
+    assert not os.path.exists(f"{table}/_staging") or not os.listdir(f"{table}/_staging")
 
 
 def test_order_merge_keeps_incomplete_latest_as_removal(spark):
