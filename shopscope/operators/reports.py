@@ -233,3 +233,51 @@ def orphan_transactions(clean: DataFrame, shoppers: DataFrame) -> DataFrame:
     return per.join(known, "customer_id", "left_anti").select(
         "customer_id", F.col("order_count").cast("long"), "total_spend", "first_order", "last_order"
     )
+
+
+def cohort_retention_cumulative(customers: DataFrame, clean: DataFrame, last_month) -> DataFrame:
+    """Share of each signup cohort that has bought at least once by each month since signup.
+
+    A customer counts from the month of its first order on or after its
+    cohort month.  One row per cohort and month index from 0 to the month
+    ``last_month`` (gap months included), so each cohort's curve never falls.
+    """
+    cohorts = _cohorts(customers, [])
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("total_signup_size"))
+    first = _cohort_activity(cohorts, clean).groupBy("customer_id", "cohort_month").agg(F.min("month").alias("first"))
+    starters = first.groupBy("cohort_month", month_index(F.col("cohort_month"), F.col("first")).alias("month_index")).agg(
+        F.count(F.lit(1)).alias("new_buyers")
+    )
+    grid = sizes.where(F.col("cohort_month") <= F.lit(last_month)).withColumn(
+        "month_index", F.explode(F.sequence(F.lit(0), month_index(F.col("cohort_month"), F.lit(last_month))))
+    )
+    dense = grid.join(starters, ["cohort_month", "month_index"], "left")
+    # One window partition per cohort holding one row per month: bounded by the calendar.
+    running = F.sum(F.coalesce(F.col("new_buyers"), F.lit(0))).over(
+        Window.partitionBy("cohort_month").orderBy("month_index").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    with_total = dense.withColumn("customers_bought", running.cast("long"))
+    return with_total.select(
+        month_label(F.col("cohort_month")).alias("cohort"),
+        F.col("total_signup_size").cast("long").alias("total_signup_size"),
+        F.col("month_index").cast("int").alias("month_index"),
+        "customers_bought",
+        round_ratio(F.col("customers_bought") * 100, F.col("total_signup_size"), 2, "decimal(5,2)").alias(
+            "cumulative_rate_pct"
+        ),
+    )
+
+
+def segment_migration(before: DataFrame, now: DataFrame, new_label: str = "New Customers") -> DataFrame:
+    """Customers per (previous segment, current segment) between two segmentations.
+
+    ``before`` and ``now`` are segmented customer tables (customer_id,
+    customer_segment).  Customers of ``now`` absent from ``before`` come from
+    ``new_label``.  Both tables are customer-grained, so the join is
+    one-to-one.
+    """
+    prev = before.select("customer_id", F.col("customer_segment").alias("previous_segment"))
+    joined = now.select("customer_id", F.col("customer_segment").alias("current_segment")).join(prev, "customer_id", "left")
+    return joined.groupBy(
+        F.coalesce(F.col("previous_segment"), F.lit(new_label)).alias("previous_segment"), "current_segment"
+    ).agg(F.count(F.lit(1)).cast("long").alias("customers"))

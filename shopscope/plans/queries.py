@@ -6,11 +6,15 @@ common intermediates are built once per session) and runs the operators.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopscope.operators import approx, cleaning, kpis, quality, reports, rfm, segmentation
 from shopscope.plans import jobs, upsert
-from shopscope.plans.workspace import workspace
+from shopscope.functions.time import month_start
+from shopscope.plans.workspace import Workspace, workspace
 from shopscope.session import work_dir
 from shopscope.sources import csv_io, landing, star
 from shopscope.sources.tables import table_path
@@ -364,3 +368,31 @@ def kpi_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def daily_segment_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run over landed files; lists each written table with its row count."""
     return jobs.daily_refresh(spark, folder, work_dir(spark, "daily"))
+
+
+def cohort_retention_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative share of each signup cohort that has bought, by month since signup."""
+    ws = workspace(spark, folder)
+    last = ws.clean.agg(F.max(month_start(F.col("transaction_date")))).collect()[0][0]
+    return reports.cohort_retention_cumulative(ws.current, ws.clean, last)
+
+
+MIGRATION_LOOKBACK_DAYS = 90
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How customers moved between segments over the last 90 days.
+
+    The whole segmentation is run a second time as of a cutoff 90 days
+    before the as-of time (orders before the cutoff, customers signed up
+    before it), and the two segmentations are compared customer by customer.
+    """
+    ws = workspace(spark, folder)
+    cutoff = ws.ref - dt.timedelta(days=MIGRATION_LOOKBACK_DAYS)
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    earlier = Workspace(
+        spark, folder,
+        clean=ws.clean.where(F.col("transaction_date") < cut),
+        current=ws.current.where(F.col("signup_date").isNull() | (F.col("signup_date") < cut)),
+    )
+    return reports.segment_migration(earlier.segments, ws.segments)

@@ -395,6 +395,24 @@ SELECT raw_country,
 FROM t GROUP BY raw_country, tr
 """
 
+COHORT_RETENTION_CUMULATIVE = _with(BASE_CTES + """,
+cohorts AS (SELECT customer_id, date_trunc('month', signup_date)::DATE AS cohort_month
+            FROM current_shoppers WHERE signup_date IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS total_signup_size FROM cohorts GROUP BY ALL),
+last AS (SELECT max(date_trunc('month', transaction_date))::DATE AS m FROM clean_purchases),
+firsts AS (SELECT c.customer_id, c.cohort_month, min(date_trunc('month', p.transaction_date))::DATE AS first
+           FROM clean_purchases p JOIN cohorts c USING (customer_id)
+           WHERE date_trunc('month', p.transaction_date)::DATE >= c.cohort_month GROUP BY ALL),
+grid AS (SELECT s.cohort_month, s.total_signup_size, unnest(range(0, CAST(12 * (year(l.m) - year(s.cohort_month))
+                  + month(l.m) - month(s.cohort_month) + 1 AS BIGINT))) AS month_index
+         FROM sizes s, last l WHERE s.cohort_month <= l.m)""", f"""
+SELECT strftime(g.cohort_month, '%Y-%m') AS cohort, g.total_signup_size, CAST(g.month_index AS INTEGER) AS month_index,
+       count(f.customer_id) AS customers_bought,
+       {_round_ratio('100 * count(f.customer_id)', 'g.total_signup_size', 2, 'DECIMAL(5,2)')} AS cumulative_rate_pct
+FROM grid g LEFT JOIN firsts f ON f.cohort_month = g.cohort_month
+  AND 12 * (year(f.first) - year(f.cohort_month)) + month(f.first) - month(f.cohort_month) <= g.month_index
+GROUP BY g.cohort_month, g.total_signup_size, g.month_index""")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_purchases": CLEAN_PURCHASES,
@@ -436,6 +454,7 @@ REFERENCE_SQL = {
     "kpi_monthly": KPI_MONTHLY,
     "kpi_mom_growth": KPI_MOM_GROWTH,
     "kpi_mom_growth_by_category": KPI_MOM_GROWTH_BY_CATEGORY,
+    "cohort_retention_cumulative": COHORT_RETENTION_CUMULATIVE,
 }
 
 CONSTRAINT_AUDIT = """
