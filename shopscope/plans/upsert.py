@@ -67,35 +67,36 @@ def _with_part(versions: DataFrame, month_of: Column) -> DataFrame:
     return versions.withColumn(PART_COLUMN, F.coalesce(month_start(month_of), month_start(F.col("version_time"))))
 
 
-def upsert_versions(table: PartitionedTable, seed: DataFrame, landed: DataFrame, key: str,
-                    month_of: Column) -> DataFrame:
-    """Merge the candidates of landed files not yet applied into the table.
+@dataclass
+class MergeResult:
+    months: list  # month partitions rewritten
+    previous: DataFrame  # the replaced versions of the incoming keys (before the merge)
 
-    ``seed`` gives the versioned export rows that fill a new table.  Returns
-    the table's winning versions as written.
+
+def merge_into(table: PartitionedTable, incoming: DataFrame, key: str, month_of: Column,
+               before_overwrite=None) -> MergeResult:
+    """Merge versioned rows into an existing table, rewriting only the months they touch.
+
+    ``before_overwrite(previous)`` runs after the previous versions of the
+    incoming keys are known and before any partition is rewritten, so callers
+    can record what the merge replaces.
     """
     spark = table.spark
-    applied = table.applied()
-    fresh = landed if applied is None else landed.join(F.broadcast(applied.distinct()), "file_name", "left_anti")
-    new_files = fresh.select("file_name").distinct()
-    if not table.exists():
-        initial = _with_part(merge.latest_versions(seed.unionByName(fresh), key), month_of)
-        initial.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(table.data_path)
-        table.record(new_files)
-        return table.read()
-    if new_files.limit(1).count() == 0:
-        return table.read()
-    incoming = _with_part(merge.latest_versions(fresh, key), month_of)
+    latest_in = _with_part(merge.latest_versions(incoming, key), month_of)
     current = table.read()
     # Months holding the current versions of incoming keys (two columns read) and of incoming rows.
-    located = current.select(key, PART_COLUMN).join(incoming.select(key), key, "left_semi")
+    located = current.select(key, PART_COLUMN).join(latest_in.select(key), key, "left_semi")
     months = sorted(
         {r[0] for r in located.select(PART_COLUMN).distinct().collect()}
-        | {r[0] for r in incoming.select(PART_COLUMN).distinct().collect()}
+        | {r[0] for r in latest_in.select(PART_COLUMN).distinct().collect()}
     )
     touched = current.where(F.col(PART_COLUMN).isin(months))
-    merged = _with_part(merge.latest_versions(touched.drop(PART_COLUMN).unionByName(incoming.drop(PART_COLUMN)), key),
-                        month_of)
+    previous = touched.join(latest_in.select(key), key, "left_semi").drop(PART_COLUMN)
+    if before_overwrite is not None:
+        before_overwrite(previous)
+    merged = _with_part(
+        merge.latest_versions(touched.drop(PART_COLUMN).unionByName(latest_in.drop(PART_COLUMN)), key), month_of
+    )
     staging = f"{table.path.rstrip('/')}/_staging/run-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(staging)
     (
@@ -103,8 +104,34 @@ def upsert_versions(table: PartitionedTable, seed: DataFrame, landed: DataFrame,
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(PART_COLUMN).parquet(table.data_path)
     )
-    table.record(new_files)
     _remove_own_folder(spark, staging)
+    return MergeResult(months=months, previous=previous)
+
+
+def create(table: PartitionedTable, versions: DataFrame, key: str, month_of: Column) -> None:
+    """Fill a new table with the winning versions of ``versions``."""
+    initial = _with_part(merge.latest_versions(versions, key), month_of)
+    initial.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(table.data_path)
+
+
+def upsert_versions(table: PartitionedTable, seed: DataFrame, landed: DataFrame, key: str,
+                    month_of: Column) -> DataFrame:
+    """Merge the candidates of landed files not yet applied into the table.
+
+    ``seed`` gives the versioned export rows that fill a new table.  Returns
+    the table's winning versions as written.
+    """
+    applied = table.applied()
+    fresh = landed if applied is None else landed.join(F.broadcast(applied.distinct()), "file_name", "left_anti")
+    new_files = fresh.select("file_name").distinct()
+    if not table.exists():
+        create(table, seed.unionByName(fresh), key, month_of)
+        table.record(new_files)
+        return table.read()
+    if new_files.limit(1).count() == 0:
+        return table.read()
+    merge_into(table, fresh, key, month_of)
+    table.record(new_files)
     return table.read()
 
 

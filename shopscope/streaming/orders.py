@@ -1,219 +1,166 @@
 """Streaming upsert of raw order rows, with running aggregates.
 
-Raw order rows stream in (a file source over the export folder).  A
-stateful operator keyed by transaction_id keeps each order's latest version
-in Spark's state store: a new row replaces the stored version only when its
-loaded_at is later, so exact repeats and stale rows change nothing, and a
-late row is never dropped.  Every change is emitted together with the
-version it replaces.
-
-A ``foreachBatch`` sink writes, per micro-batch and keyed by the batch id:
-
-- ``changes``: the new version of every changed order;
-- ``monthly``: signed contributions to (month, category) totals, the new
-  version counted +1 and the replaced one -1 (when each is a complete order);
-- ``customers``: signed contributions to per-customer order counts and spend.
-
-A replayed batch overwrites its own partition, and the query checkpoint
-records progress, so stops and restarts neither lose nor repeat rows.  The
-published tables are resolved from these logs when read: the latest version
-per order, and sums of the signed contributions.
+Raw order rows stream in from a file source over the export folder.  Each
+micro-batch is merged into the month-partitioned order table (see
+``shopscope.plans.upsert``): the latest ``loaded_at`` version of an order
+wins, so exact repeats and stale rows change nothing and late rows are never
+dropped.  Only the month partitions that hold the batch's keys are read and
+rewritten.  After each batch the sink publishes:
+
+- ``monthly``: spend and order counts per (month, category), recomputed for
+  the touched months only and overwritten partition by partition;
+- ``customers``: signed per-customer order counts and spend of the batch (new
+  versions +1, the versions they replace -1), written once per batch id.
+
+Restarts are safe: the query checkpoint records which files were read; the
+order merge and the monthly recomputation are idempotent; and a batch's
+customer contributions are computed from the table before the batch is
+merged and written only once, so a replayed batch never counts twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopscope.functions.text import clean_category
 from shopscope.functions.time import month_start, whole_days
-from shopscope.operators.cleaning import CLEAN_PURCHASE_COLUMNS, latest_version
+from shopscope.operators import merge
+from shopscope.plans.upsert import PART_COLUMN, PartitionedTable, create, merge_into
 from shopscope.session import path_exists
 from shopscope.sources.schemas import PURCHASES
 
-_VALUE_COLUMNS = ["customer_id", "transaction_date", "order_value", "items_count", "category", "loaded_at"]
-
-_STATE_SCHEMA = (
-    "customer_id string, transaction_date timestamp_ntz, order_value string, items_count int, "
-    "category string, loaded_at timestamp_ntz"
-)
-
-_CHANGE_SCHEMA = (
-    "transaction_id string, "
-    "customer_id string, transaction_date timestamp_ntz, order_value string, items_count int, "
-    "category string, loaded_at timestamp_ntz, "
-    "old_customer_id string, old_transaction_date timestamp_ntz, old_order_value string, "
-    "old_category string, has_old boolean"
-)
-
-
-def _none(value):
-    return None if pd.isna(value) else value
-
-
-def _latest_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest version of one order; emit it with the one it replaces."""
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.iloc[int(pdf["loaded_at"].values.argmax())]
-            if best is None or row["loaded_at"] > best["loaded_at"]:
-                best = row
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and not best["loaded_at"] > pd.Timestamp(old[5]):
-        return
-    new = (
-        _none(best["customer_id"]),
-        _none(best["transaction_date"]),
-        _none(best["order_value"]),
-        None if pd.isna(best["items_count"]) else int(best["items_count"]),
-        _none(best["category"]),
-        best["loaded_at"],
-    )
-    state.update(tuple(v.to_pydatetime() if isinstance(v, pd.Timestamp) else v for v in new))
-    yield pd.DataFrame({
-        "transaction_id": [key[0]],
-        "customer_id": [new[0]],
-        "transaction_date": [new[1]],
-        "order_value": [new[2]],
-        "items_count": pd.array([new[3]], dtype="Int32"),
-        "category": [new[4]],
-        "loaded_at": [new[5]],
-        "old_customer_id": [old[0] if old is not None else None],
-        "old_transaction_date": [old[1] if old is not None else None],
-        "old_order_value": [old[2] if old is not None else None],
-        "old_category": [old[4] if old is not None else None],
-        "has_old": [old is not None],
-    })
-
-
-def order_changes(raw: DataFrame) -> DataFrame:
-    """Streaming changes of the latest version per order (state kept per transaction_id)."""
-    return (
-        raw.select("transaction_id", *_VALUE_COLUMNS)
-        .withColumn("order_value", F.col("order_value").cast("string"))
-        .groupBy("transaction_id")
-        .applyInPandasWithState(
-            _latest_versions, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-        )
-    )
+_MONTHLY_SCHEMA = "month_start date, category string, total_spend decimal(22,2), total_orders long"
+_CUSTOMER_SCHEMA = "customer_id string, spend decimal(22,2), orders long, batch_id int"
 
 
-def _complete(customer, date, value) -> "F.Column":
-    return customer.isNotNull() & date.isNotNull() & value.isNotNull()
+def _complete(df: DataFrame) -> DataFrame:
+    return df.where(
+        F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull() & F.col("order_value").isNotNull()
+    )
 
 
-def _contributions(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Signed (month, category) and per-customer contributions of a batch of changes."""
-    new_value = F.col("order_value").cast("decimal(10,2)")
-    old_value = F.col("old_order_value").cast("decimal(10,2)")
-    new_ok = _complete(F.col("customer_id"), F.col("transaction_date"), new_value)
-    old_ok = F.col("has_old") & _complete(F.col("old_customer_id"), F.col("old_transaction_date"), old_value)
-    plus = changes.where(new_ok).select(
-        month_start(F.col("transaction_date")).alias("month_start"),
-        clean_category(F.col("category")).alias("category"),
-        F.col("customer_id"),
-        new_value.alias("value"),
-        F.lit(1).alias("sign"),
-    )
-    minus = changes.where(old_ok).select(
-        month_start(F.col("old_transaction_date")).alias("month_start"),
-        clean_category(F.col("old_category")).alias("category"),
-        F.col("old_customer_id").alias("customer_id"),
-        old_value.alias("value"),
-        F.lit(-1).alias("sign"),
-    )
-    signed = plus.unionByName(minus)
-    monthly = signed.groupBy("month_start", "category").agg(
-        F.sum(F.col("value") * F.col("sign")).cast("decimal(22,2)").alias("spend"),
-        F.sum("sign").cast("long").alias("orders"),
+def _signed(versions: DataFrame, sign: int) -> DataFrame:
+    return _complete(versions).select(
+        "customer_id", F.col("order_value").alias("value"), F.lit(sign).alias("sign")
     )
-    customers = signed.groupBy("customer_id").agg(
-        F.sum(F.col("value") * F.col("sign")).cast("decimal(22,2)").alias("spend"),
-        F.sum("sign").cast("long").alias("orders"),
+
+
+def _monthly_totals(versions: DataFrame) -> DataFrame:
+    """Spend and orders per (month, category) of complete versions, by partition month."""
+    done = _complete(versions)
+    return done.groupBy(
+        month_start(F.col("transaction_date")).alias("month_start"), clean_category(F.col("category")).alias("category")
+    ).agg(
+        F.sum("order_value").cast("decimal(22,2)").alias("total_spend"),
+        F.count(F.lit(1)).cast("long").alias("total_orders"),
     )
-    return monthly, customers
 
 
-def _sink(target: str):
+def _sink(spark: SparkSession, target: str):
     base = target.rstrip("/")
-
-    def write_batch(changes: DataFrame, batch_id: int) -> None:
-        changes = changes.persist()
-        part = f"batch_id={batch_id}"
-        changes.write.mode("overwrite").parquet(f"{base}/changes/{part}")
-        monthly, customers = _contributions(changes)
-        monthly.write.mode("overwrite").parquet(f"{base}/monthly/{part}")
-        customers.write.mode("overwrite").parquet(f"{base}/customers/{part}")
-        changes.unpersist()
+    table = PartitionedTable(spark, f"{base}/orders")
+    monthly_path = f"{base}/monthly"
+
+    def write_batch(raw: DataFrame, batch_id: int) -> None:
+        incoming = merge.order_versions_from_export(raw)
+        delta_path = f"{base}/customers/batch_id={batch_id}"
+        if not table.exists():
+            create(table, incoming, "transaction_id", F.col("transaction_date"))
+            if not path_exists(spark, f"{delta_path}/_SUCCESS"):
+                _customer_delta(_signed(table.read(), 1)).write.mode("overwrite").parquet(delta_path)
+            months = None
+        else:
+            def record_previous(previous: DataFrame) -> None:
+                if path_exists(spark, f"{delta_path}/_SUCCESS"):
+                    return
+                new = merge.latest_versions(incoming, "transaction_id")
+                old_versions = previous.select(*[c for c in previous.columns if c != PART_COLUMN])
+                # Only keys whose version actually changes contribute.
+                changed = new.alias("n").join(
+                    old_versions.select("transaction_id", F.col("version_time").alias("_old_time")),
+                    "transaction_id", "left",
+                ).where(F.col("_old_time").isNull() | (F.col("version_time") > F.col("_old_time"))).drop("_old_time")
+                replaced = old_versions.join(changed.select("transaction_id"), "transaction_id", "left_semi")
+                signed = _signed(changed, 1).unionByName(_signed(replaced, -1))
+                _customer_delta(signed).write.mode("overwrite").parquet(delta_path)
+
+            months = merge_into(table, incoming, "transaction_id", F.col("transaction_date"),
+                                before_overwrite=record_previous).months
+        current = table.read()
+        touched = current if months is None else current.where(F.col(PART_COLUMN).isin(months))
+        totals = _monthly_totals(touched)
+        if months is None:
+            totals.write.mode("overwrite").partitionBy("month_start").parquet(monthly_path)
+        else:
+            month_set = {m for m in months}
+            # Recompute every month whose orders may have changed; months left empty are cleared.
+            recomputed = totals.where(F.col("month_start").isin(sorted(month_set)))
+            empty = [m for m in month_set if m not in {r[0] for r in recomputed.select("month_start").distinct().collect()}]
+            if empty:
+                recomputed = recomputed.unionByName(spark.createDataFrame(
+                    [(m, None, None, 0) for m in empty], _MONTHLY_SCHEMA))
+            (recomputed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month_start").parquet(monthly_path))
 
     return write_batch
 
 
+def _customer_delta(signed: DataFrame) -> DataFrame:
+    return signed.groupBy("customer_id").agg(
+        F.sum(F.col("value") * F.col("sign")).cast("decimal(22,2)").alias("spend"),
+        F.sum("sign").cast("long").alias("orders"),
+    )
+
+
 def start_order_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the order upsert stream from the raw order files in ``source``.
 
-    ``target`` receives the change logs; ``checkpoint`` holds the source
-    offsets and the per-order state.  With ``available_now`` the query
+    ``target`` receives the order table and the published aggregates;
+    ``checkpoint`` holds the source offsets.  With ``available_now`` the query
     processes what is there and stops.
     """
     reader = spark.readStream.schema(PURCHASES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.parquet(source)
-    writer = (
-        order_changes(raw).writeStream.outputMode("update")
-        .foreachBatch(_sink(target)).option("checkpointLocation", checkpoint)
-    )
+    writer = raw.writeStream.foreachBatch(_sink(spark, target)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def _log(spark: SparkSession, target: str, name: str, schema: str) -> DataFrame:
-    path = f"{target.rstrip('/')}/{name}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
-
-
 def current_orders(spark: SparkSession, target: str) -> DataFrame:
     """The order table kept by the stream: latest complete version per order, cleaned."""
-    changes = _log(spark, target, "changes", _CHANGE_SCHEMA + ", batch_id int")
-    latest = latest_version(changes, "transaction_id", "loaded_at")
-    value = F.col("order_value").cast("decimal(10,2)")
-    return latest.where(_complete(F.col("customer_id"), F.col("transaction_date"), value)).select(
-        "transaction_id", "customer_id", "transaction_date", value.alias("order_value"), "items_count",
-        clean_category(F.col("category")).alias("category"), "loaded_at",
-    ).select(*CLEAN_PURCHASE_COLUMNS)
+    table = PartitionedTable(spark, f"{target.rstrip('/')}/orders")
+    if not table.exists():
+        return spark.createDataFrame([], "transaction_id string, customer_id string, transaction_date timestamp_ntz, "
+                                         "order_value decimal(10,2), items_count int, category string, loaded_at timestamp_ntz")
+    return merge.published_orders(table.read())
 
 
 def monthly_spend(spark: SparkSession, target: str) -> DataFrame:
-    """Running spend and order count per (month, category), corrections applied."""
-    log = _log(spark, target, "monthly", "month_start date, category string, spend decimal(22,2), orders long, batch_id int")
-    totals = log.groupBy("month_start", "category").agg(
-        F.sum("spend").cast("decimal(22,2)").alias("total_spend"), F.sum("orders").cast("long").alias("total_orders")
-    )
-    return totals.where(F.col("total_orders") > 0)
+    """Spend and order count per (month, category), as published after the last batch."""
+    path = f"{target.rstrip('/')}/monthly"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _MONTHLY_SCHEMA)
+    totals = spark.read.parquet(path)
+    return totals.where(F.col("total_orders") > 0).select("month_start", "category", "total_spend", "total_orders")
 
 
 def customer_rfm(spark: SparkSession, target: str) -> DataFrame:
     """Per-customer recency, frequency and spend from the streamed order state.
 
-    Counts and spend are sums of the per-customer contributions; recency
-    needs the customer's latest current order (a maximum cannot be taken
-    back when an order is corrected), so it reads the current order table.
-    R is one day after the latest current order.
+    Counts and spend are sums of the per-batch contributions; recency needs
+    the customer's latest current order (a maximum cannot be taken back when
+    an order is corrected), so it reads the current order table.  R is one
+    day after the latest current order.
     """
-    log = _log(spark, target, "customers", "customer_id string, spend decimal(22,2), orders long, batch_id int")
+    path = f"{target.rstrip('/')}/customers"
+    log = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], _CUSTOMER_SCHEMA)
     sums = log.groupBy("customer_id").agg(F.sum("spend").alias("spend"), F.sum("orders").alias("orders"))
     orders = current_orders(spark, target)
     last = orders.groupBy("customer_id").agg(F.max("transaction_date").alias("last_order"))

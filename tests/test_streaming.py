@@ -74,3 +74,17 @@ def test_landing_stream_decides_whole_files(spark, scratch):
     got = landing_stream.landed_result(spark, f"{scratch}/out", landing.TRANSACTION_FILES).accepted
     expected = landing.parse_landed_files(df, landing.TRANSACTION_FILES).accepted
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_replayed_micro_batch_counts_once(spark, scratch):
+    sink = order_stream._sink(spark, f"{scratch}/out")
+    first, second = _raw(spark, RAW[:4]), _raw(spark, RAW[4:])
+    sink(first, 0)
+    sink(second, 1)
+    sink(second, 1)  # the same batch again, as after a crash before the checkpoint commit
+    batch = cleaning.clean_purchases(_raw(spark, RAW))
+    expected = rfm.rfm_metrics(batch, rfm.reference_time(batch))
+    got = order_stream.customer_rfm(spark, f"{scratch}/out")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert sorted(map(tuple, order_stream.current_orders(spark, f"{scratch}/out").collect())) == sorted(
+        map(tuple, batch.collect()))
