@@ -69,9 +69,11 @@ def _sink(spark: SparkSession, target: str):
         incoming = merge.order_versions_from_export(raw)
         delta_path = f"{base}/customers/batch_id={batch_id}"
         if not table.exists():
-            create(table, incoming, "transaction_id", F.col("transaction_date"))
+            # Contributions first: a replay after a crash finds them and never recounts.
             if not path_exists(spark, f"{delta_path}/_SUCCESS"):
-                _customer_delta(_signed(table.read(), 1)).write.mode("overwrite").parquet(delta_path)
+                first = merge.latest_versions(incoming, "transaction_id")
+                _customer_delta(_signed(first, 1)).write.mode("overwrite").parquet(delta_path)
+            create(table, incoming, "transaction_id", F.col("transaction_date"))
             months = None
         else:
             def record_previous(previous: DataFrame) -> None:

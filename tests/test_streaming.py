@@ -88,3 +88,14 @@ def test_replayed_micro_batch_counts_once(spark, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert sorted(map(tuple, order_stream.current_orders(spark, f"{scratch}/out").collect())) == sorted(
         map(tuple, batch.collect()))
+
+
+def test_first_batch_replay_after_table_creation(spark, scratch):
+    sink = order_stream._sink(spark, f"{scratch}/out")
+    first = _raw(spark, RAW)
+    sink(first, 0)
+    sink(first, 0)  # replayed after the table already exists
+    batch = cleaning.clean_purchases(first)
+    expected = rfm.rfm_metrics(batch, rfm.reference_time(batch))
+    got = order_stream.customer_rfm(spark, f"{scratch}/out")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
