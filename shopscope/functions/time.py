@@ -6,6 +6,8 @@ session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,13 @@ def month_index(cohort_month: Column, month: Column) -> Column:
 def month_label(month: Column) -> Column:
     """``yyyy-MM`` label of a month."""
     return F.date_format(month, "yyyy-MM")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time.
+
+    ``F.lit`` of a Python datetime makes a zoned timestamp, which shifts the
+    wall clock when cast if the session time zone differs from the local
+    one; casting the text form is free of any time zone.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopscope.functions.scoring import ntile_of, quantile_bin, rfm_cell
-from shopscope.functions.time import whole_days
+from shopscope.functions.time import ntz_literal, whole_days
 from shopscope.operators.ranking import with_min_rank, with_positions
 
 METRIC_COLUMNS = ["customer_id", "recency_days", "frequency_orders", "monetary_spend"]
@@ -47,7 +47,7 @@ def reference_date(clean: DataFrame) -> DataFrame:
 
 
 def _ref_lit(ref: dt.datetime):
-    return F.lit(ref).cast("timestamp_ntz")
+    return ntz_literal(ref)
 
 
 def rfm_metrics(clean: DataFrame, ref: dt.datetime) -> DataFrame:

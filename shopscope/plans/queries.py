@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopscope.operators import approx, cleaning, kpis, quality, reports, rfm, segmentation
 from shopscope.plans import jobs, upsert
-from shopscope.functions.time import month_start
+from shopscope.functions.time import month_start, ntz_literal
 from shopscope.plans.workspace import Workspace, workspace
 from shopscope.session import work_dir
 from shopscope.sources import csv_io, landing, star
@@ -389,7 +389,7 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     """
     ws = workspace(spark, folder)
     cutoff = ws.ref - dt.timedelta(days=MIGRATION_LOOKBACK_DAYS)
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     earlier = Workspace(
         spark, folder,
         clean=ws.clean.where(F.col("transaction_date") < cut),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopscope.functions.text import clean_category
-from shopscope.functions.time import month_start, whole_days
+from shopscope.functions.time import month_start, ntz_literal, whole_days
 from shopscope.operators import merge
 from shopscope.plans.upsert import PART_COLUMN, PartitionedTable, create, merge_into
 from shopscope.session import path_exists
@@ -171,7 +171,7 @@ def customer_rfm(spark: SparkSession, target: str) -> DataFrame:
         return spark.createDataFrame(
             [], "customer_id string, recency_days int, frequency_orders int, monetary_spend decimal(12,2)"
         )
-    ref_lit = F.lit(ref + dt.timedelta(days=1)).cast("timestamp_ntz")
+    ref_lit = ntz_literal(ref + dt.timedelta(days=1))
     return sums.where(F.col("orders") > 0).join(last, "customer_id", "inner").select(
         "customer_id",
         whole_days(F.col("last_order"), ref_lit).alias("recency_days"),

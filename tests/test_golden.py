@@ -156,3 +156,16 @@ def test_measure_context_rules(spark, golden):
     assert only.total_orders == 5 and only.customer_share == pytest.approx(2 / 8)
     with pytest.raises(kpis.MeasureContextError):
         kpis.kpis(seg, clean, ["average_frequency"], by=["category"])
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        clean = cleaning.clean_purchases(golden_purchases(spark))
+        current = cleaning.current_shoppers(golden_shoppers(spark))
+        ref = rfm.reference_time(clean)
+        got = {r.customer_id: r.recency_days for r in rfm.rfm_metrics_all(current, clean, ref).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == {cid: e[0] for cid, e in EXPECTED.items()}
