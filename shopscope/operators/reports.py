@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.numeric import cents, money_ratio, round_ratio
 from shopscope.functions.time import month_index, month_label, month_start, whole_days
+from shopscope.operators.skew import split_join
 
 
 def segment_profiles(segments: DataFrame) -> DataFrame:
@@ -206,10 +207,16 @@ def monthly_segment_revenue(clean: DataFrame, segments: DataFrame, calendar: Dat
     )
 
 
-def purchases_before_signup(clean: DataFrame, current: DataFrame) -> DataFrame:
-    """Orders dated before the buyer's signup, and whether they fall in an earlier month."""
-    joined = clean.select("transaction_id", "customer_id", "transaction_date").join(
-        current.select("customer_id", "signup_date").where(F.col("signup_date").isNotNull()), "customer_id", "inner"
+def purchases_before_signup(clean: DataFrame, current: DataFrame, hot: list | None = None) -> DataFrame:
+    """Orders dated before the buyer's signup, and whether they fall in an earlier month.
+
+    Each order needs its buyer's signup date, so this is an order-level join;
+    hot buyer ids are split off and joined by broadcast (see ``split_join``).
+    """
+    joined = split_join(
+        clean.select("transaction_id", "customer_id", "transaction_date"),
+        current.select("customer_id", "signup_date").where(F.col("signup_date").isNotNull()),
+        "customer_id", "inner", hot,
     )
     return joined.where(F.col("signup_date") > F.col("transaction_date")).select(
         "transaction_id",

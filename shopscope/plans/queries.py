@@ -176,7 +176,7 @@ def monthly_segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def purchases_before_signup(spark: SparkSession, folder: str) -> DataFrame:
     """Orders dated before the buyer's signup."""
     ws = workspace(spark, folder)
-    return reports.purchases_before_signup(ws.clean, ws.current)
+    return reports.purchases_before_signup(ws.clean, ws.current, ws.hot_customers)
 
 
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,13 +284,13 @@ def write_segments_csv(spark: SparkSession, folder: str) -> DataFrame:
 def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the declared dimension and fact tables; return the loaded fact rows."""
     ws = workspace(spark, folder)
-    return star.load_star_schema(spark, ws.segments, ws.clean, work_dir(spark, "star")).fact
+    return star.load_star_schema(spark, ws.segments, ws.clean, work_dir(spark, "star"), ws.hot_customers).fact
 
 
 def table_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Lay out the loaded star tables by segment and by transaction month."""
     ws = workspace(spark, folder)
-    loaded = star.load_star_schema(spark, ws.segments, ws.clean, work_dir(spark, "star"))
+    loaded = star.load_star_schema(spark, ws.segments, ws.clean, work_dir(spark, "star"), ws.hot_customers)
     return star.write_layout(spark, loaded.dimension, loaded.fact, work_dir(spark, "layout"))
 
 

@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from shopscope.operators import cleaning, rfm, segmentation
+from shopscope.operators import cleaning, rfm, segmentation, skew
 from shopscope.session import checkpoint_root
 from shopscope.sources.tables import read_table
 
@@ -68,6 +68,11 @@ class Workspace:
     def current(self) -> DataFrame:
         return cleaning.current_shoppers(self.shoppers).persist(StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def hot_customers(self) -> list:
+        """Customer ids holding at least 1% of all orders (a bounded list)."""
+        return skew.hot_keys(self.clean, "customer_id")
+
     @cached_property
     def ref(self) -> dt.datetime:
         return rfm.reference_time(self.clean)

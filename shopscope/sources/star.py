@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopscope.operators.skew import split_join
 from shopscope.sources.schemas import CUSTOMER_SEGMENTS, DIM_MAX_LENGTHS, FACT_MAX_LENGTHS
 
 DIM_NAME = "dim_customers_processed"
@@ -67,12 +68,15 @@ def check_dimension(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return loadable, rejects
 
 
-def check_fact(clean: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Loadable order rows (customer in ``dimension``, rules met) and rejected ones."""
+def check_fact(clean: DataFrame, dimension: DataFrame, hot: list | None = None) -> tuple[DataFrame, DataFrame]:
+    """Loadable order rows (customer in ``dimension``, rules met) and rejected ones.
+
+    The foreign-key check is an order-level join; hot customer ids are split
+    off and joined by broadcast.
+    """
     loaded_ids = dimension.select("customer_id", F.lit(True).alias("_in_dim"))
     checked = (
-        clean.drop("loaded_at")
-        .join(loaded_ids, "customer_id", "left")
+        split_join(clean.drop("loaded_at"), loaded_ids, "customer_id", "left", hot)
         .withColumn(
             "_reasons",
             _reasons(
@@ -90,7 +94,8 @@ def check_fact(clean: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataF
     return loadable, rejects
 
 
-def load_star_schema(spark: SparkSession, segments: DataFrame, clean: DataFrame, target: str) -> StarLoad:
+def load_star_schema(spark: SparkSession, segments: DataFrame, clean: DataFrame, target: str,
+                     hot: list | None = None) -> StarLoad:
     """Write the dimension, then the fact table, then the rejects below ``target``.
 
     The dimension is written first, since the fact table's foreign key refers
@@ -101,7 +106,7 @@ def load_star_schema(spark: SparkSession, segments: DataFrame, clean: DataFrame,
     dimension, dim_rejects = check_dimension(segments)
     dimension.write.mode("overwrite").parquet(f"{base}/{DIM_NAME}")
     written_dim = spark.read.parquet(f"{base}/{DIM_NAME}")
-    fact, fact_rejects = check_fact(clean, written_dim)
+    fact, fact_rejects = check_fact(clean, written_dim, hot)
     fact.write.mode("overwrite").parquet(f"{base}/{FACT_NAME}")
     dim_rejects.unionByName(fact_rejects).write.mode("overwrite").parquet(f"{base}/{REJECT_NAME}")
     return StarLoad(

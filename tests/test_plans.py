@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopscope.operators import rfm
+from shopscope.operators.skew import hot_keys, split_join
 from shopscope.plans import queries as Q
 from shopscope.plans.workspace import workspace
 from shopscope.sources import star
@@ -65,3 +66,17 @@ def test_month_partition_holds_exactly_that_months_rows(spark, folder, scratch):
     assert "PartitionFilters: [isnotnull(transaction_month" in _plan(one)
     expected = loaded.fact.where(F.trunc(F.to_date("transaction_date"), "month") == F.lit(month))
     assert sorted(map(tuple, one.drop("transaction_month").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_hot_keys_join_by_broadcast(spark):
+    # Made-up orders: one account holds most rows.
+    fact = spark.createDataFrame([("HOT", i) for i in range(500)] + [(f"C{i}", i) for i in range(100)] + [(None, 1)],
+                                 "customer_id string, n int")
+    dim = spark.createDataFrame([("HOT", "x")] + [(f"C{i}", "y") for i in range(0, 100, 2)],
+                                "customer_id string, attr string")
+    assert hot_keys(fact) == ["HOT"]
+    for how in ("inner", "left"):
+        got = split_join(fact, dim, "customer_id", how)
+        expected = fact.join(dim, "customer_id", how)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+        assert "BroadcastHashJoin" in _plan(got)
