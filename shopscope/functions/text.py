@@ -44,15 +44,12 @@ def clean_category(col: Column) -> Column:
     """Trimmed category with the canonical spelling of a known name.
 
     A value equal to a known category ignoring case takes that spelling;
-    other values stay trimmed as they are; null becomes ``UNKNOWN``.
+    other values stay trimmed as they are; null becomes ``UNKNOWN``.  The
+    known names are one small map literal looked up by the lower-cased value.
     """
     trimmed = trim_space(col)
-    lowered = F.lower(trimmed)
-    expr = None
-    for name in KNOWN_CATEGORIES:
-        cond = lowered == F.lit(name.lower())
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return F.coalesce(expr.otherwise(trimmed), F.lit(UNKNOWN_CATEGORY))
+    canonical = F.create_map(*[x for name in KNOWN_CATEGORIES for x in (F.lit(name.lower()), F.lit(name))])
+    return F.coalesce(F.try_element_at(canonical, F.lower(trimmed)), trimmed, F.lit(UNKNOWN_CATEGORY))
 
 
 def clean_country(col: Column) -> Column:
