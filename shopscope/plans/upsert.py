@@ -1,18 +1,21 @@
 """Re-runnable upsert jobs on month-partitioned Parquet tables.
 
 A table is a folder with ``data/`` (the winning version of every key,
-partitioned by a month column) and ``applied/`` (the names of the landed
-files already merged, one file per run).  An upsert:
+partitioned by a month column and by a hash bucket of the key inside each
+month), ``applied/`` (the names of the landed files already merged, one file
+per run) and ``_layout`` (the bucket count, fixed when the table is created
+from its size).  An upsert:
 
 1. drops candidate rows of files already applied;
-2. finds the months that hold the current versions of the incoming keys,
-   reading only the key and month columns;
-3. merges those months with the incoming rows (latest version wins);
-4. stages the merged months, then overwrites only those month partitions;
+2. finds the (month, bucket) partitions that hold the current versions of
+   the incoming keys, reading only the key and partition columns;
+3. merges those partitions with the incoming rows (latest version wins);
+4. stages the merged partitions, then overwrites only those partitions;
 5. records the applied files last.
 
-Work grows with the incoming rows and the months they touch, not with the
-whole table.  A run stopped at any point is safe to rerun: "latest wins" is
+Work grows with the incoming rows and the partitions they touch, not with
+the whole table: a correction to an old order rewrites one bucket of its
+month.  A run stopped at any point is safe to rerun: "latest wins" is
 idempotent, so merging the same files again over partly rewritten months
 gives the same table, and files count as applied only once the data is in.
 """
@@ -27,9 +30,14 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.time import month_start
 from shopscope.operators import merge
-from shopscope.session import path_exists
+from shopscope.session import path_exists, read_text_file, write_text_file
 
 PART_COLUMN = "part_month"
+BUCKET_COLUMN = "part_bucket"
+PARTITION_COLUMNS = [PART_COLUMN, BUCKET_COLUMN]
+# Target rows per (month, bucket) partition when choosing the bucket count.
+ROWS_PER_BUCKET = 4_000_000
+MAX_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -61,57 +69,87 @@ class PartitionedTable:
     def record(self, files: DataFrame) -> None:
         files.select("file_name").distinct().coalesce(1).write.mode("append").parquet(self.applied_path)
 
+    @property
+    def layout_path(self) -> str:
+        return f"{self.path.rstrip('/')}/_layout"
+
+    def buckets(self) -> int:
+        text = read_text_file(self.spark, self.layout_path)
+        return int(text.strip().split("=")[1]) if text else 1
+
+    def set_buckets(self, n: int) -> None:
+        write_text_file(self.spark, self.layout_path, f"buckets={n}")
+
 
-def _with_part(versions: DataFrame, month_of: Column) -> DataFrame:
-    """Add the partition month: of the version's own date, else of its version time."""
-    return versions.withColumn(PART_COLUMN, F.coalesce(month_start(month_of), month_start(F.col("version_time"))))
+def choose_buckets(rows: int, months: int) -> int:
+    """Buckets per month so that a partition holds about ROWS_PER_BUCKET rows."""
+    per_month = rows / max(months, 1)
+    return int(min(MAX_BUCKETS, max(1, -(-per_month // ROWS_PER_BUCKET))))
+
+
+def _with_part(versions: DataFrame, month_of: Column, key: str, buckets: int) -> DataFrame:
+    """Add the partition month (of the version's date, else of its version time) and key bucket."""
+    month = F.coalesce(month_start(month_of), month_start(F.col("version_time")))
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int") if buckets > 1 else F.lit(0)
+    return versions.withColumn(PART_COLUMN, month).withColumn(BUCKET_COLUMN, bucket)
 
 
 @dataclass
 class MergeResult:
-    months: list  # month partitions rewritten
+    pairs: list  # (month, bucket) partitions rewritten
     previous: DataFrame  # the replaced versions of the incoming keys (before the merge)
 
 
 def merge_into(table: PartitionedTable, incoming: DataFrame, key: str, month_of: Column,
                before_overwrite=None) -> MergeResult:
-    """Merge versioned rows into an existing table, rewriting only the months they touch.
+    """Merge versioned rows into an existing table, rewriting only the partitions they touch.
 
     ``before_overwrite(previous)`` runs after the previous versions of the
     incoming keys are known and before any partition is rewritten, so callers
     can record what the merge replaces.
     """
     spark = table.spark
-    latest_in = _with_part(merge.latest_versions(incoming, key), month_of)
+    buckets = table.buckets()
+    latest_in = _with_part(merge.latest_versions(incoming, key), month_of, key, buckets)
     current = table.read()
-    # Months holding the current versions of incoming keys (two columns read) and of incoming rows.
-    located = current.select(key, PART_COLUMN).join(latest_in.select(key), key, "left_semi")
-    months = sorted(
-        {r[0] for r in located.select(PART_COLUMN).distinct().collect()}
-        | {r[0] for r in latest_in.select(PART_COLUMN).distinct().collect()}
-    )
-    touched = current.where(F.col(PART_COLUMN).isin(months))
-    previous = touched.join(latest_in.select(key), key, "left_semi").drop(PART_COLUMN)
+    # Partitions holding the current versions of incoming keys (key and partition columns only),
+    # and the partitions the incoming versions go to.
+    located = current.select(key, *PARTITION_COLUMNS).join(latest_in.select(key), key, "left_semi")
+    pairs = located.select(*PARTITION_COLUMNS).union(latest_in.select(*PARTITION_COLUMNS)).distinct().collect()
+    pair_df = spark.createDataFrame([tuple(r) for r in pairs], f"{PART_COLUMN} date, {BUCKET_COLUMN} int")
+    # A broadcast semi-join on the partition columns lets dynamic partition pruning skip the rest.
+    touched = current.join(F.broadcast(pair_df), PARTITION_COLUMNS, "left_semi")
+    previous = touched.join(latest_in.select(key), key, "left_semi").drop(*PARTITION_COLUMNS)
     if before_overwrite is not None:
         before_overwrite(previous)
     merged = _with_part(
-        merge.latest_versions(touched.drop(PART_COLUMN).unionByName(latest_in.drop(PART_COLUMN)), key), month_of
+        merge.latest_versions(touched.drop(*PARTITION_COLUMNS).unionByName(latest_in.drop(*PARTITION_COLUMNS)), key),
+        month_of, key, buckets,
     )
     staging = f"{table.path.rstrip('/')}/_staging/run-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(staging)
+    merged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART_COLUMN).parquet(table.data_path)
+        .partitionBy(*PARTITION_COLUMNS).parquet(table.data_path)
     )
     _remove_own_folder(spark, staging)
-    return MergeResult(months=months, previous=previous)
+    return MergeResult(pairs=[tuple(r) for r in pairs], previous=previous)
 
 
 def create(table: PartitionedTable, versions: DataFrame, key: str, month_of: Column) -> None:
-    """Fill a new table with the winning versions of ``versions``."""
-    initial = _with_part(merge.latest_versions(versions, key), month_of)
-    initial.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(table.data_path)
+    """Fill a new table with the winning versions of ``versions``, choosing its bucket count."""
+    latest = merge.latest_versions(versions, key).persist()
+    stats = latest.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct(F.coalesce(month_start(month_of), month_start(F.col("version_time")))).alias("months"),
+    ).collect()[0]
+    buckets = choose_buckets(int(stats["rows"]), int(stats["months"]))
+    table.set_buckets(buckets)
+    _with_part(latest, month_of, key, buckets).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(
+        table.data_path
+    )
+    latest.unpersist()
 
 
 def upsert_versions(table: PartitionedTable, seed: DataFrame, landed: DataFrame, key: str,

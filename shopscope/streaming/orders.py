@@ -7,8 +7,9 @@ wins, so exact repeats and stale rows change nothing and late rows are never
 dropped.  Only the month partitions that hold the batch's keys are read and
 rewritten.  After each batch the sink publishes:
 
-- ``monthly``: spend and order counts per (month, category), recomputed for
-  the touched months only and overwritten partition by partition;
+- ``monthly``: partial spend and order counts per (month, bucket, category),
+  recomputed for the touched partitions only and summed over buckets when
+  read;
 - ``customers``: signed per-customer order counts and spend of the batch (new
   versions +1, the versions they replace -1), written once per batch id.
 
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopscope.functions.text import clean_category
 from shopscope.functions.time import month_start, ntz_literal, whole_days
 from shopscope.operators import merge
-from shopscope.plans.upsert import PART_COLUMN, PartitionedTable, create, merge_into
+from shopscope.plans.upsert import BUCKET_COLUMN, PART_COLUMN, PARTITION_COLUMNS, PartitionedTable, create, merge_into
 from shopscope.session import path_exists
 from shopscope.sources.schemas import PURCHASES
 
@@ -49,11 +50,14 @@ def _signed(versions: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _monthly_totals(versions: DataFrame) -> DataFrame:
-    """Spend and orders per (month, category) of complete versions, by partition month."""
-    done = _complete(versions)
-    return done.groupBy(
-        month_start(F.col("transaction_date")).alias("month_start"), clean_category(F.col("category")).alias("category")
+def _partial_totals(versions: DataFrame) -> DataFrame:
+    """Spend and orders per (partition month, bucket, category) of complete versions.
+
+    A complete version's partition month is the month of its transaction
+    date, so summing the partials over buckets gives the monthly totals.
+    """
+    return _complete(versions).groupBy(
+        PART_COLUMN, BUCKET_COLUMN, clean_category(F.col("category")).alias("category")
     ).agg(
         F.sum("order_value").cast("decimal(22,2)").alias("total_spend"),
         F.count(F.lit(1)).cast("long").alias("total_orders"),
@@ -74,39 +78,35 @@ def _sink(spark: SparkSession, target: str):
                 first = merge.latest_versions(incoming, "transaction_id")
                 _customer_delta(_signed(first, 1)).write.mode("overwrite").parquet(delta_path)
             create(table, incoming, "transaction_id", F.col("transaction_date"))
-            months = None
-        else:
-            def record_previous(previous: DataFrame) -> None:
-                if path_exists(spark, f"{delta_path}/_SUCCESS"):
-                    return
-                new = merge.latest_versions(incoming, "transaction_id")
-                old_versions = previous.select(*[c for c in previous.columns if c != PART_COLUMN])
-                # Only keys whose version actually changes contribute.
-                changed = new.alias("n").join(
-                    old_versions.select("transaction_id", F.col("version_time").alias("_old_time")),
-                    "transaction_id", "left",
-                ).where(F.col("_old_time").isNull() | (F.col("version_time") > F.col("_old_time"))).drop("_old_time")
-                replaced = old_versions.join(changed.select("transaction_id"), "transaction_id", "left_semi")
-                signed = _signed(changed, 1).unionByName(_signed(replaced, -1))
-                _customer_delta(signed).write.mode("overwrite").parquet(delta_path)
-
-            months = merge_into(table, incoming, "transaction_id", F.col("transaction_date"),
-                                before_overwrite=record_previous).months
-        current = table.read()
-        touched = current if months is None else current.where(F.col(PART_COLUMN).isin(months))
-        totals = _monthly_totals(touched)
-        if months is None:
-            totals.write.mode("overwrite").partitionBy("month_start").parquet(monthly_path)
-        else:
-            month_set = {m for m in months}
-            # Recompute every month whose orders may have changed; months left empty are cleared.
-            recomputed = totals.where(F.col("month_start").isin(sorted(month_set)))
-            empty = [m for m in month_set if m not in {r[0] for r in recomputed.select("month_start").distinct().collect()}]
-            if empty:
-                recomputed = recomputed.unionByName(spark.createDataFrame(
-                    [(m, None, None, 0) for m in empty], _MONTHLY_SCHEMA))
-            (recomputed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("month_start").parquet(monthly_path))
+            _partial_totals(table.read()).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(monthly_path)
+            return
+
+        def record_previous(previous: DataFrame) -> None:
+            if path_exists(spark, f"{delta_path}/_SUCCESS"):
+                return
+            new = merge.latest_versions(incoming, "transaction_id")
+            old_versions = previous.select(*[c for c in previous.columns if c not in PARTITION_COLUMNS])
+            # Only keys whose version actually changes contribute.
+            changed = new.join(
+                old_versions.select("transaction_id", F.col("version_time").alias("_old_time")),
+                "transaction_id", "left",
+            ).where(F.col("_old_time").isNull() | (F.col("version_time") > F.col("_old_time"))).drop("_old_time")
+            replaced = old_versions.join(changed.select("transaction_id"), "transaction_id", "left_semi")
+            signed = _signed(changed, 1).unionByName(_signed(replaced, -1))
+            _customer_delta(signed).write.mode("overwrite").parquet(delta_path)
+
+        pairs = merge_into(table, incoming, "transaction_id", F.col("transaction_date"),
+                           before_overwrite=record_previous).pairs
+        pair_df = spark.createDataFrame(pairs, f"{PART_COLUMN} date, {BUCKET_COLUMN} int")
+        touched = table.read().join(F.broadcast(pair_df), PARTITION_COLUMNS, "left_semi")
+        partials = _partial_totals(touched)
+        # A touched partition left without complete orders is cleared by a zero row.
+        zero = pair_df.join(partials.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti").select(
+            *PARTITION_COLUMNS, F.lit(None).cast("string").alias("category"),
+            F.lit(None).cast("decimal(22,2)").alias("total_spend"), F.lit(0).cast("long").alias("total_orders"),
+        )
+        (partials.unionByName(zero).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITION_COLUMNS).parquet(monthly_path))
 
     return write_batch
 
@@ -149,8 +149,12 @@ def monthly_spend(spark: SparkSession, target: str) -> DataFrame:
     path = f"{target.rstrip('/')}/monthly"
     if not path_exists(spark, path):
         return spark.createDataFrame([], _MONTHLY_SCHEMA)
-    totals = spark.read.parquet(path)
-    return totals.where(F.col("total_orders") > 0).select("month_start", "category", "total_spend", "total_orders")
+    partials = spark.read.parquet(path).where(F.col("category").isNotNull())
+    totals = partials.groupBy(F.col(PART_COLUMN).alias("month_start"), "category").agg(
+        F.sum("total_spend").cast("decimal(22,2)").alias("total_spend"),
+        F.sum("total_orders").cast("long").alias("total_orders"),
+    )
+    return totals.where(F.col("total_orders") > 0)
 
 
 def customer_rfm(spark: SparkSession, target: str) -> DataFrame:

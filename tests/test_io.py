@@ -190,3 +190,14 @@ def test_order_merge_keeps_incomplete_latest_as_removal(spark):
     assert rows["T2"].order_value == Decimal("8.00")
     without = {r.transaction_id: r.category for r in merge.merge_orders(purchases, landed.limit(0)).collect()}
     assert without == {"T2": "UNKNOWN"}
+
+
+def test_bucketed_upsert_equals_plain_merge(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_BUCKET", 1)
+    table = f"{scratch}/customers"
+    landed = _landed_customers(spark)
+    upsert.upsert_customers(spark, table, _shoppers(spark), landed.where("file_name = 'f0.csv'"))
+    assert upsert.PartitionedTable(spark, table).buckets() > 1
+    result = upsert.upsert_customers(spark, table, _shoppers(spark), landed)
+    expected = merge.merge_customers(_shoppers(spark), landed)
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))

@@ -9,6 +9,7 @@ import shutil
 from decimal import Decimal
 
 from shopscope.operators import cleaning, rfm
+from shopscope.plans import upsert
 from shopscope.sources import landing
 from shopscope.sources.schemas import LANDING_LINES, PURCHASES
 from shopscope.streaming import landing as landing_stream
@@ -99,3 +100,17 @@ def test_first_batch_replay_after_table_creation(spark, scratch):
     expected = rfm.rfm_metrics(batch, rfm.reference_time(batch))
     got = order_stream.customer_rfm(spark, f"{scratch}/out")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_bucketed_stream_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_BUCKET", 1)
+    sink = order_stream._sink(spark, f"{scratch}/out")
+    sink(_raw(spark, RAW[:3]), 0)
+    sink(_raw(spark, RAW[3:]), 1)
+    batch = cleaning.clean_purchases(_raw(spark, RAW))
+    got = order_stream.current_orders(spark, f"{scratch}/out")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+    monthly = {(r.month_start.isoformat(), r.category): (r.total_spend, r.total_orders)
+               for r in order_stream.monthly_spend(spark, f"{scratch}/out").collect()}
+    assert monthly == {("2026-01-01", "Books"): (Decimal("10.00"), 1), ("2026-01-01", "Sports"): (Decimal("25.00"), 1),
+                       ("2025-11-01", "Grocery"): (Decimal("40.00"), 1), ("2026-01-01", "Grocery"): (Decimal("50.00"), 1)}
