@@ -9,9 +9,11 @@ their sizes travel to the driver.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -241,20 +243,30 @@ def lloyd_until_stable(features: DataFrame, assignment: DataFrame, k: int, max_r
     return current.select("customer_id", "kmeans_cluster")
 
 
-def kmeans_best_of_starts(features: DataFrame, k: int = 4, seeds=range(42, 52), max_iter: int = 300) -> DataFrame:
+def kmeans_best_of_starts(features: DataFrame, k: int = 4, seeds=range(42, 52), max_iter: int = 300,
+                          parallel_starts: int = 1) -> DataFrame:
     """MLlib K-Means from several seeds; the lowest-cost run is kept.
 
     The kept run is refined to a Lloyd fixed point, so every customer sits in
     the cluster whose mean is nearest.  Cluster numbering is arbitrary.
+    ``parallel_starts`` > 1 fits several starts at once from threads, which
+    helps when one fit cannot fill the cluster.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features).select("customer_id", "features")
-    vectors = vectors.checkpoint(eager=True)
+    vectors = vectors.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(seed: int):
+        return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="kmeans_cluster").fit(vectors)
+
+    # The starts are independent: their jobs are submitted from several threads and share the executors.
+    seeds = list(seeds)
+    with ThreadPoolExecutor(max_workers=min(parallel_starts, len(seeds))) as pool:
+        models = list(pool.map(fit, seeds))
     best_model, best_cost = None, math.inf
-    for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="kmeans_cluster").fit(vectors)
+    for model in models:
         cost = model.summary.trainingCost
         if len(model.clusterCenters()) == k and cost < best_cost:
             best_model, best_cost = model, cost
