@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INDEX_BITS = 33
+# Largest distinct-value table joined back by broadcast in ``with_min_rank``.
+BROADCAST_VALUES = 1_000_000
 _INDEX_MASK = (1 << _INDEX_BITS) - 1
 
 
@@ -74,8 +76,14 @@ def with_min_rank(df: DataFrame, value_col: str, tie_key: str, rank_col: str, pa
 
     Positions are taken over (value, tie_key); the rank of a value is its
     smallest position, found by a grouped minimum (combined map-side, so a
-    hot value costs one row per task) and joined back on the value.
+    hot value costs one row per task) and joined back on the value.  The
+    minimum table is broadcast when it has at most ``BROADCAST_VALUES`` rows
+    (recency in days always does).
     """
     numbered, n = with_positions(df, [F.col(value_col).asc(), F.col(tie_key).asc()], "_value_pos", partitions)
-    first = numbered.groupBy(value_col).agg(F.min("_value_pos").alias(rank_col))
+    first = numbered.groupBy(value_col).agg(F.min("_value_pos").alias(rank_col)).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per distinct value.  Broadcast it when its size is checked to be small, so a value
+    # shared by many rows never funnels them into one task; otherwise join by shuffle.
+    if first.count() <= BROADCAST_VALUES:
+        first = F.broadcast(first)
     return numbered.join(first, value_col, "inner").drop("_value_pos"), n
