@@ -30,21 +30,26 @@ def _written(spark: SparkSession, entries: list[tuple[str, str]]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, path string")
 
 
-def segment_customers(spark: SparkSession, folder: str, output_csv: str, method: str = "mllib") -> DataFrame:
+def segment_customers(spark: SparkSession, folder: str, output_csv: str, method: str = "mllib",
+                      sizes_path: str | None = None) -> DataFrame:
     """The segmentation run: raw exports to the 15-column customer_rfm_segments CSV.
 
     Fails when an input table is missing; reads inputs with fixed schemas;
     checkpoints the per-customer metrics before clustering (each K-Means
     iteration reads them again); writes the CSV with a header, replacing the
-    target; logs and returns the segmented customers read back from the CSV.
-    Customers per cluster and segment are logged as the run's report.
+    target; returns the segmented customers read back from the CSV.  The
+    run's report, customers per cluster and segment, is logged and, with
+    ``sizes_path``, written as a table.
     """
     for name in ("purchases", "shoppers"):
         read_table(spark, folder, name)
     ws = Workspace(spark, folder, kmeans_method=method)
     segments = ws.segments
     csv_io.write_segments(segments, output_csv)
-    for row in segmentation.segment_sizes(segments).orderBy("kmeans_cluster").collect():
+    sizes = segmentation.segment_sizes(segments).orderBy("kmeans_cluster")
+    if sizes_path:
+        sizes.write.mode("overwrite").parquet(sizes_path)
+    for row in sizes.collect():
         LOG.info("cluster %s: %s (%s customers)", row["kmeans_cluster"], row["customer_segment"], row["customers"])
     return csv_io.read_segments(spark, output_csv)
 

@@ -352,7 +352,9 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     """The segmentation run with learned K-Means, written as customer_rfm_segments CSV."""
-    return jobs.segment_customers(spark, folder, work_dir(spark, "customer_rfm_segments"), method="mllib")
+    base = work_dir(spark, "segmentation-run")
+    return jobs.segment_customers(spark, folder, f"{base}/customer_rfm_segments", method="mllib",
+                                  sizes_path=f"{base}/segment_sizes")
 
 
 def report_set_refresh(spark: SparkSession, folder: str) -> DataFrame:

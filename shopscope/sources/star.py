@@ -45,9 +45,33 @@ def _length_checks(limits: dict) -> list:
     return [(F.char_length(F.col(c)) > n, f"{c} longer than {n}") for c, n in limits.items()]
 
 
+_NEVER_USED = {
+    T.StringType: "",
+    T.IntegerType: 0,
+    T.DecimalType: 0,
+}
+
+
+def _required(col, dtype: T.DataType):
+    """Mark a column that the checks already proved non-null as required.
+
+    Coalescing with a typed constant never changes a value here (there are no
+    nulls left); it lets Spark write the column as required in Parquet.
+    """
+    if isinstance(dtype, T.TimestampNTZType):
+        constant = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    else:
+        constant = F.lit(_NEVER_USED[type(dtype)]).cast(dtype)
+    return F.coalesce(col, constant)
+
+
 def _declared(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast to the declared types; the non-null columns are guaranteed by the checks."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Cast to the declared types and mark the declared non-null columns as required."""
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType)
+        cols.append((c if f.nullable else _required(c, f.dataType)).alias(f.name))
+    return df.select(cols)
 
 
 @dataclass

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +82,14 @@ def test_hot_keys_join_by_broadcast(spark):
         expected = fact.join(dim, "customer_id", how)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
         assert "BroadcastHashJoin" in _plan(got)
+
+
+def test_loaded_tables_declare_required_columns(spark, folder, scratch):
+    ws = workspace(spark, folder)
+    loaded = star.load_star_schema(spark, ws.segments, ws.clean, f"{scratch}/star")
+    # Spark reads every Parquet column back as nullable, so look at the file schema itself.
+    for table in ("fact_transactions", "dim_customers_processed"):
+        part = sorted(glob.glob(f"{scratch}/star/{table}/part-*.parquet"))[0]
+        schema = pq.read_schema(part)
+        assert all(not schema.field(i).nullable for i in range(len(schema.names))), schema
+    assert loaded.fact.count() > 0
