@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopscope.operators import rfm
+
 METRICS = [("recency", "recency_days"), ("frequency", "frequency_orders"), ("monetary", "monetary_spend")]
 FEATURES = ["z_recency", "z_frequency", "z_monetary"]
 
@@ -243,9 +245,9 @@ def lloyd_until_stable(features: DataFrame, assignment: DataFrame, k: int, max_r
     return current.select("customer_id", "kmeans_cluster")
 
 
-def kmeans_best_of_starts(features: DataFrame, k: int = 4, seeds=range(42, 52), max_iter: int = 300,
+def kmeans_best_of_starts(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10, max_iter: int = 300,
                           parallel_starts: int = 1) -> DataFrame:
-    """MLlib K-Means from several seeds; the lowest-cost run is kept.
+    """MLlib K-Means from ``n_init`` seeds (``seed`` upward); the lowest-cost run is kept.
 
     The kept run is refined to a Lloyd fixed point, so every customer sits in
     the cluster whose mean is nearest.  Cluster numbering is arbitrary.
@@ -261,8 +263,8 @@ def kmeans_best_of_starts(features: DataFrame, k: int = 4, seeds=range(42, 52),
     def fit(seed: int):
         return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="kmeans_cluster").fit(vectors)
 
-    # The starts are independent: their jobs are submitted from several threads and share the executors.
-    seeds = list(seeds)
+    # The starts are independent: their jobs may be submitted from several threads and share the executors.
+    seeds = list(range(seed, seed + n_init))
     with ThreadPoolExecutor(max_workers=min(parallel_starts, len(seeds))) as pool:
         models = list(pool.map(fit, seeds))
     best_model, best_cost = None, math.inf
@@ -347,3 +349,30 @@ def customer_segments(current: DataFrame, scores: DataFrame, assignment: DataFra
 def segment_sizes(segments: DataFrame) -> DataFrame:
     """Customers per (cluster, segment) pair, to watch segment drift between runs."""
     return segments.groupBy("kmeans_cluster", "customer_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def segment_customers(current: DataFrame, clean: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10,
+                      method: str = "mllib") -> DataFrame:
+    """The whole segmentation: metrics, quintile scores, scaled features, clusters, names.
+
+    ``current`` holds one row per customer (customer_id, name, email,
+    signup_date, country) and ``clean`` one valid row per order.  Clustering
+    uses the metrics, not the scores.  ``method`` is "mllib" (best of
+    ``n_init`` seeded MLlib starts) or "fixed" (deterministic Lloyd, four
+    clusters).  Returns the 15-column processed customer dimension.
+    """
+    ref = rfm.reference_time(clean)
+    metrics = rfm.rfm_metrics_all(current, clean, ref).checkpoint(eager=True)
+    scores = rfm.rfm_scores_quantile(metrics)
+    scaler = fit_scaler(metrics)
+    features = rfm_features(metrics, scaler).checkpoint(eager=True)
+    if method == "fixed":
+        if k != len(FIXED_START_OFFSETS):
+            raise ValueError("the fixed method clusters into four groups")
+        assignment = kmeans_fixed(features).assignment
+    elif method == "mllib":
+        assignment = kmeans_best_of_starts(features, k=k, seed=seed, n_init=n_init)
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    labels = segment_labels(cluster_profiles(assignment, metrics, scaler))
+    return customer_segments(current, scores, assignment, labels)

@@ -1,4 +1,4 @@
-"""Re-runnable upsert jobs on month-partitioned Parquet tables.
+"""Re-runnable upsert jobs on Parquet tables partitioned by month and key bucket.
 
 A table is a folder with ``data/`` (the winning version of every key,
 partitioned by a month column and by a hash bucket of the key inside each
@@ -42,7 +42,7 @@ MAX_BUCKETS = 1024
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A month-partitioned table of winning versions plus its applied-file log."""
+    """A table of winning versions, partitioned by month and key bucket, plus its applied-file log."""
 
     spark: SparkSession
     path: str

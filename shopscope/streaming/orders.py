@@ -1,10 +1,10 @@
 """Streaming upsert of raw order rows, with running aggregates.
 
 Raw order rows stream in from a file source over the export folder.  Each
-micro-batch is merged into the month-partitioned order table (see
+micro-batch is merged into the order table partitioned by month and key bucket (see
 ``shopscope.plans.upsert``): the latest ``loaded_at`` version of an order
 wins, so exact repeats and stale rows change nothing and late rows are never
-dropped.  Only the month partitions that hold the batch's keys are read and
+dropped.  Only the (month, bucket) partitions that hold the batch's keys are read and
 rewritten.  After each batch the sink publishes:
 
 - ``monthly``: partial spend and order counts per (month, bucket, category),

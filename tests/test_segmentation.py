@@ -23,7 +23,7 @@ def _points(spark, centres, per, spread, seed=5):
 
 def test_learned_kmeans_recovers_separated_groups(spark):
     pts = _points(spark, [(-3, 3, 3), (3, -3, -3), (3, 3, -3), (-3, -3, 3)], 60, 0.5)
-    got = S.kmeans_best_of_starts(pts.drop("truth"), k=4, seeds=range(42, 45), max_iter=50)
+    got = S.kmeans_best_of_starts(pts.drop("truth"), k=4, n_init=3, max_iter=50)
     pairs = got.join(pts, "customer_id").select("truth", "kmeans_cluster").distinct().collect()
     assert len(pairs) == 4
     assert len({p.truth for p in pairs}) == 4 and len({p.kmeans_cluster for p in pairs}) == 4
@@ -31,7 +31,7 @@ def test_learned_kmeans_recovers_separated_groups(spark):
 
 def test_learned_assignment_is_a_fixed_point(spark):
     pts = _points(spark, [(0, 0, 0), (1, 1, 1), (2, 0, 1), (0, 2, 2)], 40, 0.9, seed=11).drop("truth")
-    got = S.kmeans_best_of_starts(pts, k=4, seeds=range(42, 44), max_iter=20)
+    got = S.kmeans_best_of_starts(pts, k=4, n_init=2, max_iter=20)
     rows = got.join(pts, "customer_id").collect()
     means = {}
     for r in rows:
@@ -96,3 +96,10 @@ def test_learned_clusters_cost_no_more_than_fixed(spark, data_root):
     assert learned.count() == ws.features.count()
     fixed_cost = S.assignment_cost(ws.features, ws.fixed_kmeans.assignment)
     assert S.assignment_cost(ws.features, learned) <= 1.01 * fixed_cost
+
+
+def test_one_call_segmentation_matches_workspace(spark, data_root):
+    ws = workspace(spark, f"{data_root}/sf0.001")
+    got = S.segment_customers(ws.current, ws.clean, method="fixed")
+    assert got.columns == ws.segments.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ws.segments.collect()))
