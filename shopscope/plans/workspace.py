@@ -4,10 +4,13 @@ Most reports read the same few tables: clean orders, current customers, the
 per-customer metrics and the segmented customer dimension.  A ``Workspace``
 builds each of them once per session and data folder and keeps it:
 
-- cheap, deterministic tables are persisted (memory, then disk); if an
-  executor is lost they are recomputed from their lineage with the same
+- the order-grained clean table, the largest, is written once as Parquet
+  below the shared checkpoint folder and read back, so later reads get column
+  pruning and filter pushdown and a lost executor loses nothing;
+- small, cheap, deterministic tables are persisted (memory, then disk); if
+  an executor is lost they are recomputed from their lineage with the same
   result;
-- tables that feed iterations or depend on a partition layout (ranks,
+- customer-grained tables that feed iterations or rankings (metrics, scores,
   K-Means features) are checkpointed to the shared checkpoint folder, which
   also cuts their lineage.
 """
@@ -22,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.operators import cleaning, rfm, segmentation, skew
-from shopscope.session import checkpoint_root
+from shopscope.session import checkpoint_root, work_dir
 from shopscope.sources.tables import read_table
 
 
@@ -62,7 +65,9 @@ class Workspace:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_purchases(self.purchases).persist(StorageLevel.MEMORY_AND_DISK)
+        path = f"{work_dir(self.spark, 'clean_purchases')}/table"
+        cleaning.clean_purchases(self.purchases).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def current(self) -> DataFrame:
