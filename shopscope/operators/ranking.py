@@ -36,11 +36,14 @@ def default_partitions(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
-def with_positions(df: DataFrame, order: list, position_col: str, partitions: int | None = None) -> tuple[DataFrame, int]:
+def with_positions(df: DataFrame, order: list, position_col: str, partitions: int | None = None,
+                   held: list | None = None) -> tuple[DataFrame, int]:
     """Add the 1-based position of each row in the total order ``order``.
 
     ``order`` must make the order total (end it with a unique key).  Returns
-    the numbered DataFrame and the row count n.
+    the numbered DataFrame and the row count n.  The persisted ranged table
+    is appended to ``held`` when given, so the caller can release it once the
+    result is materialised.
     """
     parts = partitions or default_partitions(df)
     keys = _sort_columns(order)
@@ -50,6 +53,8 @@ def with_positions(df: DataFrame, order: list, position_col: str, partitions: in
         .withColumn("_pos_id", F.monotonically_increasing_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if held is not None:
+        held.append(ranged)
     counts = (
         ranged.groupBy(F.shiftright(F.col("_pos_id"), _INDEX_BITS).alias("_part"))
         .agg(F.count(F.lit(1)).alias("_rows"))
@@ -71,7 +76,8 @@ def with_positions(df: DataFrame, order: list, position_col: str, partitions: in
     return numbered, n
 
 
-def with_min_rank(df: DataFrame, value_col: str, tie_key: str, rank_col: str, partitions: int | None = None) -> tuple[DataFrame, int]:
+def with_min_rank(df: DataFrame, value_col: str, tie_key: str, rank_col: str, partitions: int | None = None,
+                  held: list | None = None) -> tuple[DataFrame, int]:
     """Add ``RANK() OVER (ORDER BY value_col)``: equal values share the lowest rank.
 
     Positions are taken over (value, tie_key); the rank of a value is its
@@ -80,8 +86,10 @@ def with_min_rank(df: DataFrame, value_col: str, tie_key: str, rank_col: str, pa
     minimum table is broadcast when it has at most ``BROADCAST_VALUES`` rows
     (recency in days always does).
     """
-    numbered, n = with_positions(df, [F.col(value_col).asc(), F.col(tie_key).asc()], "_value_pos", partitions)
+    numbered, n = with_positions(df, [F.col(value_col).asc(), F.col(tie_key).asc()], "_value_pos", partitions, held)
     first = numbered.groupBy(value_col).agg(F.min("_value_pos").alias(rank_col)).persist(StorageLevel.MEMORY_AND_DISK)
+    if held is not None:
+        held.append(first)
     # One row per distinct value.  Broadcast it when its size is checked to be small, so a value
     # shared by many rows never funnels them into one task; otherwise join by shuffle.
     if first.count() <= BROADCAST_VALUES:

@@ -98,39 +98,56 @@ def _finish_scores(df: DataFrame) -> DataFrame:
     )
 
 
+def _materialise(result: DataFrame, held: list) -> DataFrame:
+    """Checkpoint the scores, then release the ranked tables held in memory."""
+    out = result.checkpoint(eager=True)
+    for df in held:
+        df.unpersist()
+    return out
+
+
 def rfm_scores_quantile(metrics: DataFrame) -> DataFrame:
     """Quintile scores 1-5 of every customer, as ``qcut`` into five bins does.
 
     r_score = 6 - bin(rank of recency), equal recencies sharing the lowest
     rank; f_score and m_score = bin(position), equal values ordered by
-    customer_id.  bin(p) = max(1, ceil(5 (p - 1) / (n - 1))).
+    customer_id.  bin(p) = max(1, ceil(5 (p - 1) / (n - 1))).  The result is
+    checkpointed (materialised) to the shared checkpoint folder.
     """
+    held: list = []
     base = metrics.select(*METRIC_COLUMNS)
-    with_r, n = with_min_rank(base, "recency_days", "customer_id", "_r_rank")
+    with_r, n = with_min_rank(base, "recency_days", "customer_id", "_r_rank", held=held)
     if n < 2:
+        for df in held:
+            df.unpersist()
         raise TooFewCustomersError(f"quintile scoring needs at least 2 customers, got {n}")
     with_r = with_r.withColumn("r_score", (F.lit(6) - quantile_bin(F.col("_r_rank"), n)).cast("int")).drop("_r_rank")
-    with_f, _ = with_positions(with_r, [F.col("frequency_orders").asc(), F.col("customer_id").asc()], "_f_pos")
+    with_f, _ = with_positions(with_r, [F.col("frequency_orders").asc(), F.col("customer_id").asc()], "_f_pos",
+                               held=held)
     with_f = with_f.withColumn("f_score", quantile_bin(F.col("_f_pos"), n)).drop("_f_pos")
-    with_m, _ = with_positions(with_f, [F.col("monetary_spend").asc(), F.col("customer_id").asc()], "_m_pos")
+    with_m, _ = with_positions(with_f, [F.col("monetary_spend").asc(), F.col("customer_id").asc()], "_m_pos",
+                               held=held)
     with_m = with_m.withColumn("m_score", quantile_bin(F.col("_m_pos"), n)).drop("_m_pos")
-    return _finish_scores(with_m)
+    return _materialise(_finish_scores(with_m), held)
 
 
 def rfm_scores_ntile(metrics: DataFrame) -> DataFrame:
     """Scores 1-5 by five equal-count tiles, as SQL ``NTILE(5)`` gives.
 
     Recency is sorted descending, frequency and spend ascending; equal values
-    are ordered by customer_id.
+    are ordered by customer_id.  The result is checkpointed (materialised).
     """
+    held: list = []
     base = metrics.select(*METRIC_COLUMNS)
-    with_r, n = with_positions(base, [F.col("recency_days").desc(), F.col("customer_id").asc()], "_r_pos")
+    with_r, n = with_positions(base, [F.col("recency_days").desc(), F.col("customer_id").asc()], "_r_pos", held=held)
     with_r = with_r.withColumn("r_score", ntile_of(F.col("_r_pos"), n)).drop("_r_pos")
-    with_f, _ = with_positions(with_r, [F.col("frequency_orders").asc(), F.col("customer_id").asc()], "_f_pos")
+    with_f, _ = with_positions(with_r, [F.col("frequency_orders").asc(), F.col("customer_id").asc()], "_f_pos",
+                               held=held)
     with_f = with_f.withColumn("f_score", ntile_of(F.col("_f_pos"), n)).drop("_f_pos")
-    with_m, _ = with_positions(with_f, [F.col("monetary_spend").asc(), F.col("customer_id").asc()], "_m_pos")
+    with_m, _ = with_positions(with_f, [F.col("monetary_spend").asc(), F.col("customer_id").asc()], "_m_pos",
+                               held=held)
     with_m = with_m.withColumn("m_score", ntile_of(F.col("_m_pos"), n)).drop("_m_pos")
-    return _finish_scores(with_m)
+    return _materialise(_finish_scores(with_m), held)
 
 
 def top_customers(scores: DataFrame, n: int = 10) -> DataFrame:

@@ -93,11 +93,11 @@ class Workspace:
 
     @cached_property
     def scores_quantile(self) -> DataFrame:
-        return rfm.rfm_scores_quantile(self.metrics_all).checkpoint(eager=True)
+        return rfm.rfm_scores_quantile(self.metrics_all)
 
     @cached_property
     def scores_ntile(self) -> DataFrame:
-        return rfm.rfm_scores_ntile(self.metrics).checkpoint(eager=True)
+        return rfm.rfm_scores_ntile(self.metrics)
 
     @cached_property
     def scaler(self) -> segmentation.Scaler:

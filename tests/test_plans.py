@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shopscope.operators import rfm
+from shopscope.operators.ranking import with_min_rank, with_positions
 from shopscope.operators.skew import hot_keys, split_join
 from shopscope.plans import queries as Q
 from shopscope.plans.workspace import workspace
@@ -47,7 +47,9 @@ def test_batch_queries_have_no_python_operators(spark, folder, name):
 
 def test_ranking_never_gathers_customers_into_one_task(spark, folder):
     ws = workspace(spark, folder)
-    for df in (rfm.rfm_scores_ntile(ws.metrics), rfm.rfm_scores_quantile(ws.metrics_all)):
+    numbered, _ = with_positions(ws.metrics, [F.col("monetary_spend").asc(), F.col("customer_id").asc()], "pos")
+    ranked, _ = with_min_rank(ws.metrics_all, "recency_days", "customer_id", "rk")
+    for df in (numbered, ranked):
         plan = df._jdf.queryExecution().toString()
         assert "SinglePartition" not in plan
         assert "rangepartitioning" in plan.lower()
