@@ -129,13 +129,14 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     return LanguageModel(tuple(languages), codes, weights.astype(np.float32), np.abs(shares @ weights.T))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                       carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Predict the language of every whole text, from the text alone.
 
-    Returns ``doc_id, lang_pred, score, ambiguous``.  ``score`` is the share of the
+    Returns the columns ``carry`` of ``docs``, then ``lang_pred, score, ambiguous``.  ``score`` is the share of the
     chosen language among all; a small lead over the second makes the
     prediction ambiguous.  A null text or one without any letter gives ``und``
-    with score 0.  Repeated ids give one row each; other columns are ignored.
+    with score 0.  Every row gives one row, repeated ones included.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -143,21 +144,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         own = shared.value
         names = np.array([*own.languages, "und"], dtype=object)
         for batch in batches:
-            letters = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\p{L}"), False)
-            for a, b, data, offsets in text_chunks(batch.column(1)):
+            letters = pc.fill_null(pc.match_substring_regex(batch.column(0), r"\p{L}"), False)
+            for a, b, data, offsets in text_chunks(batch.column(0)):
                 shares = own.probabilities(LOWER[data], offsets)
                 known = letters.slice(a, b - a).to_numpy(zero_copy_only=False)
                 ranked = np.sort(shares, axis=1)
                 lead = ranked[:, -1] - (ranked[:, -2] if shares.shape[1] > 1 else 0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a),
+                    [*(c.slice(a, b - a) for c in batch.columns[1:]),
                      pa.array(names[np.where(known, shares.argmax(axis=1), len(own.languages))], pa.string()),
                      pa.array(np.where(known, ranked[:, -1], 0.0)), pa.array(~known | (lead < CLEAR_LEAD))],
-                    ["doc_id", "lang_pred", "score", "ambiguous"])
+                    [*carry, "lang_pred", "score", "ambiguous"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        predict, f"doc_id {id_type}, lang_pred string, score double, ambiguous boolean")
+    kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
+    return docs.select(text_col, *carry).mapInArrow(
+        predict, f"{kept}, lang_pred string, score double, ambiguous boolean")
 
 
 def held_out(id_col: str = "doc_id"):
