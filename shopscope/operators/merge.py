@@ -71,6 +71,11 @@ def customer_versions_from_landed(landed: DataFrame) -> DataFrame:
     )
 
 
+def version_order():
+    """The columns by which a later version of a key is greater, as one comparable value."""
+    return F.struct("version_time", "source_rank", "file_name", "line_number")
+
+
 def latest_versions(candidates: DataFrame, key: str) -> DataFrame:
     """Keep the winning candidate per key (latest time, then landed, then file and line)."""
     order = [

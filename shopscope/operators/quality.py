@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopscope.operators.skew import split_join
 from shopscope.sources.schemas import DIM_MAX_LENGTHS, FACT_MAX_LENGTHS
 
 FACT_TABLE = "fact_transactions"
@@ -115,7 +116,7 @@ def validate_purchases(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     latest = F.max("loaded_at").over(Window.partitionBy("transaction_id"))
     versions = versions.withColumn("_latest", latest)
     unknown = unknown_customer_rows(purchases, shoppers).select("customer_id", F.lit(True).alias("_unknown"))
-    flagged = versions.join(unknown, "customer_id", "left")
+    flagged = split_join(versions, unknown, "customer_id", "left")
     checks = [
         F.col("occurrences") > 1,
         F.col("loaded_at") < F.col("_latest"),

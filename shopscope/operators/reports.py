@@ -8,7 +8,7 @@ to the shuffle instead of a third of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscope.functions.numeric import cents, money_ratio, round_ratio
@@ -171,16 +171,13 @@ def outreach_list(
     )
 
 
-def month_spine(calendar: DataFrame, first_month, last_month) -> DataFrame:
-    """Every calendar month from ``first_month`` to ``last_month`` (month_start)."""
-    return (
-        calendar.where((F.col("month_start") >= F.lit(first_month)) & (F.col("month_start") <= F.lit(last_month)))
-        .select("month_start")
-        .distinct()
-    )
+def month_spine(spark: SparkSession, first_month, last_month) -> DataFrame:
+    """Every month from ``first_month`` to ``last_month`` (month_start)."""
+    months = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("interval 1 month"))
+    return spark.range(1).select(F.explode(months).alias("month_start"))
 
 
-def monthly_segment_revenue(clean: DataFrame, segments: DataFrame, calendar: DataFrame) -> DataFrame:
+def monthly_segment_revenue(clean: DataFrame, segments: DataFrame) -> DataFrame:
     """Revenue, orders and buyers per month and segment, gap months included."""
     joined = customer_months(clean).join(segments.select("customer_id", "customer_segment"), "customer_id", "inner")
     per = joined.groupBy(F.col("month").alias("month_start"), "customer_segment").agg(
@@ -195,7 +192,7 @@ def monthly_segment_revenue(clean: DataFrame, segments: DataFrame, calendar: Dat
             "month_start", "customer_segment", F.col("total_spend").cast("decimal(22,2)"),
             F.col("total_orders").cast("long"), F.col("active_customers").cast("long"),
         ).limit(0)
-    grid = month_spine(calendar, bounds["lo"], bounds["hi"]).withColumn(
+    grid = month_spine(clean.sparkSession, bounds["lo"], bounds["hi"]).withColumn(
         "customer_segment", F.explode(F.array(*[F.lit(s) for s in sorted(names)]))
     )
     return grid.join(per, ["month_start", "customer_segment"], "left").select(

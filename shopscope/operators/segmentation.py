@@ -224,25 +224,32 @@ def assignment_cost(features: DataFrame, assignment: DataFrame) -> float:
     return float(value or 0.0)
 
 
-def lloyd_until_stable(features: DataFrame, assignment: DataFrame, k: int, max_rounds: int = 100) -> DataFrame:
+class NotConvergedError(RuntimeError):
+    """K-Means refinement ended before the assignment was stable."""
+
+
+def lloyd_until_stable(features: DataFrame, assignment: DataFrame, k: int, max_rounds: int = 1000) -> DataFrame:
     """Refine an assignment with exact Lloyd steps until no point changes cluster.
 
     The result is a fixed point: every point is nearest to the mean of its own
-    cluster.  Each step is two small jobs (k means, one change count).
+    cluster.  An assignment follows from the k means before it, so each step
+    carries only these; the customers are read, never rewritten.  Raises
+    ``NotConvergedError`` if points still move after ``max_rounds``.
     """
-    current = features.join(assignment, "customer_id").select(*(["customer_id"] + FEATURES), "kmeans_cluster")
-    current = current.checkpoint(eager=True)
+    start = features.join(assignment, "customer_id").select(*(["customer_id"] + FEATURES), "kmeans_cluster")
+    start = start.checkpoint(eager=True)
+    current = start
     for _ in range(max_rounds):
         means = _cluster_means(current, None, k)
         if len(means) < k:
-            break
+            return current.select("customer_id", "kmeans_cluster")
         centres = [means[i][:3] for i in range(k)]
         moved = current.withColumn("_next", _nearest(centres))
         changed = moved.where(F.col("_next") != F.col("kmeans_cluster")).count()
         if changed == 0:
-            break
-        current = moved.select(*(["customer_id"] + FEATURES), F.col("_next").alias("kmeans_cluster")).checkpoint(eager=True)
-    return current.select("customer_id", "kmeans_cluster")
+            return current.select("customer_id", "kmeans_cluster")
+        current = start.withColumn("kmeans_cluster", _nearest(centres))
+    raise NotConvergedError(f"customers still change cluster after {max_rounds} rounds")
 
 
 def kmeans_best_of_starts(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10, max_iter: int = 300,

@@ -33,10 +33,11 @@ def split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", ho
     if how not in ("inner", "left"):
         raise ValueError("split_join supports inner and left joins")
     hot = hot_keys(fact, key) if hot is None else hot
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_dim = dim.where(is_hot)
-    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), key, how)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    is_hot, known = F.col(key).isin(hot), F.col(key).isNotNull()
+    joined = fact.where(known & ~is_hot).join(dim.where(~is_hot), key, how)
+    if hot:
+        joined = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how).unionByName(joined)
+    if how == "left":  # rows without a key match nothing, so they are not shuffled to one task
+        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema if f.name != key]
+        joined = joined.unionByName(fact.where(~known).select("*", *nothing))
+    return joined

@@ -70,9 +70,9 @@ def kpi_tables(ws: Workspace) -> dict[str, DataFrame]:
     return {
         "kpi_overall": kpis.kpi_overall(ws.segments, ws.clean),
         "kpi_core": kpis.kpi_core(ws.clean),
-        "kpi_monthly": kpis.kpi_monthly(ws.clean, ws.calendar),
-        "kpi_mom_growth": kpis.kpi_mom_growth(ws.clean, ws.calendar),
-        "kpi_mom_growth_by_category": kpis.kpi_mom_growth(ws.clean, ws.calendar, by="category"),
+        "kpi_monthly": kpis.kpi_monthly(ws.clean),
+        "kpi_mom_growth": kpis.kpi_mom_growth(ws.clean),
+        "kpi_mom_growth_by_category": kpis.kpi_mom_growth(ws.clean, by="category"),
         "kpi_customer_averages": kpis.kpi_customer_averages(ws.segments),
         "kpi_shares": kpis.kpi_shares(ws.segments),
         "kpi_by_country": kpis.kpi_by_country(ws.segments, ws.clean),

@@ -170,7 +170,7 @@ def at_risk_outreach(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and buyers per month and segment."""
     ws = workspace(spark, folder)
-    return reports.monthly_segment_revenue(ws.clean, ws.segments, ws.calendar)
+    return reports.monthly_segment_revenue(ws.clean, ws.segments)
 
 
 def purchases_before_signup(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,19 +209,33 @@ def kpi_filtered(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Month-over-month spend growth."""
     ws = workspace(spark, folder)
-    return kpis.kpi_mom_growth(ws.clean, ws.calendar)
+    return kpis.kpi_mom_growth(ws.clean)
 
 
 def kpi_mom_growth_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Month-over-month spend growth per category."""
     ws = workspace(spark, folder)
-    return kpis.kpi_mom_growth(ws.clean, ws.calendar, by="category")
+    return kpis.kpi_mom_growth(ws.clean, by="category")
+
+
+def kpi_mom_growth_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month spend growth per customer segment."""
+    ws = workspace(spark, folder)
+    return kpis.kpi_mom_growth(ws.clean, by="customer_segment", customers=ws.segments)
+
+
+def kpi_mom_growth_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """This year's month-over-month growth by country of what Champions spend on electronics."""
+    ws = workspace(spark, folder)
+    champions = ws.segments.where(F.col("customer_segment") == "Champions")
+    return kpis.kpi_mom_growth(ws.clean, by="country", customers=champions,
+                               order_filter=F.col("category") == "Electronics", latest_year_only=True)
 
 
 def kpi_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Order KPIs per calendar month."""
     ws = workspace(spark, folder)
-    return kpis.kpi_monthly(ws.clean, ws.calendar)
+    return kpis.kpi_monthly(ws.clean)
 
 
 def kpi_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,6 +301,13 @@ def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
     return star.load_star_schema(spark, ws.segments, ws.clean, work_dir(spark, "star"), ws.hot_customers).fact
 
 
+def loaded_tables_sql_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star tables and report segments by SQL over what was loaded."""
+    ws = workspace(spark, folder)
+    loaded = star.load_star_schema(spark, ws.segments, ws.clean, work_dir(spark, "star"), ws.hot_customers)
+    return star.segment_report(spark, loaded)
+
+
 def table_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Lay out the loaded star tables by segment and by transaction month."""
     ws = workspace(spark, folder)
@@ -359,12 +380,12 @@ def segment_customers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_set_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The five reports written as tables; lists each table with its row count."""
-    return jobs.refresh_reports(spark, folder, work_dir(spark, "reports"), workspace(spark, folder))
+    return jobs.refresh_reports(spark, folder, work_dir(spark, "reports"))
 
 
 def kpi_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard measure tables; lists each table with its row count."""
-    return jobs.refresh_kpis(spark, folder, work_dir(spark, "kpis"), workspace(spark, folder))
+    return jobs.refresh_kpis(spark, folder, work_dir(spark, "kpis"))
 
 
 def daily_segment_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,5 +417,6 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder,
         clean=ws.clean.where(F.col("transaction_date") < cut),
         current=ws.current.where(F.col("signup_date").isNull() | (F.col("signup_date") < cut)),
+        ref=cutoff,
     )
     return reports.segment_migration(earlier.segments, ws.segments)

@@ -1,207 +1,119 @@
-"""Re-runnable upsert jobs on Parquet tables partitioned by month and key bucket.
-
-A table is a folder with ``data/`` (the winning version of every key,
-partitioned by a month column and by a hash bucket of the key inside each
-month), ``applied/`` (the names of the landed files already merged, one file
-per run) and ``_layout`` (the bucket count, fixed when the table is created
-from its size).  An upsert:
-
-1. drops candidate rows of files already applied;
-2. finds the (month, bucket) partitions that hold the current versions of
-   the incoming keys, reading only the key and partition columns;
-3. merges those partitions with the incoming rows (latest version wins);
-4. stages the merged partitions, then overwrites only those partitions;
-5. records the applied files last.
-
-Work grows with the incoming rows and the partitions they touch, not with
-the whole table: a correction to an old order rewrites one bucket of its
-month.  A run stopped at any point is safe to rerun: "latest wins" is
-idempotent, so merging the same files again over partly rewritten months
-gives the same table, and files count as applied only once the data is in.
+"""Re-runnable upserts into Parquet tables that are published as a whole.
+
+A table holds the winning version of every key, dealt into buckets by a hash of
+the key.  A key therefore never changes its bucket, however its other columns
+change, and a merge reads and writes only the buckets of keys that have a newer
+version.  It works like this:
+
+1. keep the incoming rows that are newer than the table's version of their key;
+2. write their buckets, merged, into a new folder;
+3. publish a new manifest that names the folder of each bucket.
+
+Nothing that a reader sees is ever changed or deleted, so a run that stops at
+any point leaves the old table, and running it again gives the same result.
+Folders that no manifest names any more may be removed by a retention job.
+Summaries of each bucket can be published together with the rows.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shopscope.functions.time import month_start
 from shopscope.operators import merge
-from shopscope.session import path_exists, read_text_file, write_text_file
+from shopscope.session import latest_text_file, publish_text_file
+
+BUCKET = "key_bucket"
+ROWS = "rows"
 
-PART_COLUMN = "part_month"
-BUCKET_COLUMN = "part_bucket"
-PARTITION_COLUMNS = [PART_COLUMN, BUCKET_COLUMN]
-# Target rows per (month, bucket) partition when choosing the bucket count.
+#: Rows that a bucket is planned for; a table is dealt anew when it outgrows twice that.
 ROWS_PER_BUCKET = 4_000_000
-MAX_BUCKETS = 1024
+
+Summary = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A table of winning versions, partitioned by month and key bucket, plus its applied-file log."""
+class BucketedTable:
+    """A published table; each of ``summaries`` maps rows to totals that keep the bucket column."""
 
     spark: SparkSession
     path: str
+    key: str
+    summaries: dict[str, Summary] = field(default_factory=dict)
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.path.rstrip('/')}/data"
-
-    @property
-    def applied_path(self) -> str:
-        return f"{self.path.rstrip('/')}/applied"
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.data_path}/_SUCCESS") or path_exists(self.spark, self.applied_path)
+    def manifest(self) -> dict | None:
+        text = latest_text_file(self.spark, f"{self.path.rstrip('/')}/manifests")
+        return json.loads(text) if text else None
 
-    def read(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.data_path) if self.exists() else None
-
-    def applied(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.applied_path):
+    def read(self, part: str = ROWS, buckets: list[int] | None = None) -> DataFrame | None:
+        """The rows or a summary, of some buckets or of all; None before the first merge."""
+        manifest = self.manifest()
+        if manifest is None:
             return None
-        return self.spark.read.parquet(self.applied_path)
-
-    def record(self, files: DataFrame) -> None:
-        files.select("file_name").distinct().coalesce(1).write.mode("append").parquet(self.applied_path)
-
-    @property
-    def layout_path(self) -> str:
-        return f"{self.path.rstrip('/')}/_layout"
-
-    def buckets(self) -> int:
-        text = read_text_file(self.spark, self.layout_path)
-        return int(text.strip().split("=")[1]) if text else 1
-
-    def set_buckets(self, n: int) -> None:
-        write_text_file(self.spark, self.layout_path, f"buckets={n}")
-
-
-def choose_buckets(rows: int, months: int) -> int:
-    """Buckets per month so that a partition holds about ROWS_PER_BUCKET rows."""
-    per_month = rows / max(months, 1)
-    return int(min(MAX_BUCKETS, max(1, -(-per_month // ROWS_PER_BUCKET))))
-
-
-def _with_part(versions: DataFrame, month_of: Column, key: str, buckets: int) -> DataFrame:
-    """Add the partition month (of the version's date, else of its version time) and key bucket."""
-    month = F.coalesce(month_start(month_of), month_start(F.col("version_time")))
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int") if buckets > 1 else F.lit(0)
-    return versions.withColumn(PART_COLUMN, month).withColumn(BUCKET_COLUMN, bucket)
-
-
-@dataclass
-class MergeResult:
-    pairs: list  # (month, bucket) partitions rewritten
-    previous: DataFrame  # the replaced versions of the incoming keys (before the merge)
-
-
-def merge_into(table: PartitionedTable, incoming: DataFrame, key: str, month_of: Column,
-               before_overwrite=None) -> MergeResult:
-    """Merge versioned rows into an existing table, rewriting only the partitions they touch.
-
-    ``before_overwrite(previous)`` runs after the previous versions of the
-    incoming keys are known and before any partition is rewritten, so callers
-    can record what the merge replaces.
-    """
-    spark = table.spark
-    buckets = table.buckets()
-    latest_in = _with_part(merge.latest_versions(incoming, key), month_of, key, buckets)
-    current = table.read()
-    # Partitions holding the current versions of incoming keys (key and partition columns only),
-    # and the partitions the incoming versions go to.
-    located = current.select(key, *PARTITION_COLUMNS).join(latest_in.select(key), key, "left_semi")
-    pairs = located.select(*PARTITION_COLUMNS).union(latest_in.select(*PARTITION_COLUMNS)).distinct().collect()
-    pair_df = spark.createDataFrame([tuple(r) for r in pairs], f"{PART_COLUMN} date, {BUCKET_COLUMN} int")
-    # A broadcast semi-join on the partition columns lets dynamic partition pruning skip the rest.
-    touched = current.join(F.broadcast(pair_df), PARTITION_COLUMNS, "left_semi")
-    previous = touched.join(latest_in.select(key), key, "left_semi").drop(*PARTITION_COLUMNS)
-    if before_overwrite is not None:
-        before_overwrite(previous)
-    merged = _with_part(
-        merge.latest_versions(touched.drop(*PARTITION_COLUMNS).unionByName(latest_in.drop(*PARTITION_COLUMNS)), key),
-        month_of, key, buckets,
-    )
-    staging = f"{table.path.rstrip('/')}/_staging/run-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS).parquet(table.data_path)
-    )
-    _remove_own_folder(spark, staging)
-    return MergeResult(pairs=[tuple(r) for r in pairs], previous=previous)
-
-
-def create(table: PartitionedTable, versions: DataFrame, key: str, month_of: Column) -> None:
-    """Fill a new table with the winning versions of ``versions``, choosing its bucket count."""
-    latest = merge.latest_versions(versions, key).persist()
-    stats = latest.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct(F.coalesce(month_start(month_of), month_start(F.col("version_time")))).alias("months"),
-    ).collect()[0]
-    buckets = choose_buckets(int(stats["rows"]), int(stats["months"]))
-    table.set_buckets(buckets)
-    _with_part(latest, month_of, key, buckets).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(
-        table.data_path
-    )
-    latest.unpersist()
-
-
-def upsert_versions(table: PartitionedTable, seed: DataFrame, landed: DataFrame, key: str,
-                    month_of: Column) -> DataFrame:
-    """Merge the candidates of landed files not yet applied into the table.
-
-    ``seed`` gives the versioned export rows that fill a new table.  Returns
-    the table's winning versions as written.
-    """
-    applied = table.applied()
-    fresh = landed if applied is None else landed.join(F.broadcast(applied.distinct()), "file_name", "left_anti")
-    new_files = fresh.select("file_name").distinct()
-    if not table.exists():
-        create(table, seed.unionByName(fresh), key, month_of)
-        table.record(new_files)
-        return table.read()
-    if new_files.limit(1).count() == 0:
-        return table.read()
-    merge_into(table, fresh, key, month_of)
-    table.record(new_files)
-    return table.read()
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created (never a caller's path)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+        schema = StructType.fromJson(manifest["schemas"][part])
+        out = self.spark.createDataFrame([], schema)
+        for run in sorted(set(manifest["runs"].values())):
+            live = [int(b) for b, r in manifest["runs"].items() if r == run and (buckets is None or int(b) in buckets)]
+            if live:
+                out = out.unionByName(self.spark.read.schema(schema).parquet(f"{run}/{part}").where(F.col(BUCKET).isin(live)))
+        return out
+
+    def merge(self, incoming: DataFrame) -> None:
+        """Take over the rows of ``incoming`` that are newer than the table's version of their key."""
+        latest = merge.latest_versions(incoming, self.key)
+        current, manifest = self.read(), self.manifest()
+        if current is None:
+            self._publish(latest, max(1, -(-latest.count() // ROWS_PER_BUCKET)), {})
+            return
+        known = current.select(F.col(self.key).alias("_key"), merge.version_order().alias("_known"))
+        newer = latest.join(known, F.col(self.key) == F.col("_key"), "left").where(
+            F.col("_known").isNull() | (merge.version_order() > F.col("_known"))).drop("_key", "_known")
+        n, rows = manifest["buckets"], current.count()
+        if rows > 2 * n * ROWS_PER_BUCKET:
+            self._publish(merge.latest_versions(current.drop(BUCKET).unionByName(newer), self.key),
+                          -(-rows // ROWS_PER_BUCKET), {})
+            return
+        touched = [r[0] for r in newer.select(self._bucket(n)).distinct().collect()]
+        if touched:
+            old = self.read(buckets=touched).drop(BUCKET)
+            self._publish(merge.latest_versions(old.unionByName(newer), self.key), n, manifest["runs"])
+
+    def _bucket(self, n: int):
+        return F.pmod(F.xxhash64(self.key), F.lit(n)).cast("int").alias(BUCKET)
+
+    def _publish(self, rows: DataFrame, n: int, runs: dict[str, str]) -> None:
+        """Write the buckets of ``rows`` and a manifest that adds them to those of ``runs``."""
+        run = f"{self.path.rstrip('/')}/runs/{uuid.uuid4().hex}"
+        parts = {ROWS: rows.select("*", self._bucket(n))}
+        parts[ROWS].write.partitionBy(BUCKET).parquet(f"{run}/{ROWS}")
+        written = self.spark.read.schema(parts[ROWS].schema).parquet(f"{run}/{ROWS}")
+        for name, summary in self.summaries.items():
+            parts[name] = summary(written)
+            parts[name].write.partitionBy(BUCKET).parquet(f"{run}/{name}")
+        own = [r[0] for r in written.select(BUCKET).distinct().collect()]
+        publish_text_file(self.spark, f"{self.path.rstrip('/')}/manifests", json.dumps({
+            "buckets": n, "runs": {**runs, **{str(b): run for b in own}},
+            "schemas": {name: df.schema.jsonValue() for name, df in parts.items()}}))
 
 
 def upsert_orders(spark: SparkSession, table_path: str, purchases: DataFrame, landed: DataFrame) -> DataFrame:
-    """Upsert accepted landed orders into the order table at ``table_path``.
+    """Upsert export rows and accepted landed orders into the order table at ``table_path``.
 
-    Partitioned by the month of transaction_date.  Returns the published
-    order table (complete orders, cleaned categories).
+    Returns the published order table (complete orders, cleaned categories).
     """
-    table = PartitionedTable(spark, table_path)
-    versions = upsert_versions(
-        table, merge.order_versions_from_export(purchases), merge.order_versions_from_landed(landed),
-        "transaction_id", F.col("transaction_date"),
-    )
-    return merge.published_orders(versions)
+    table = BucketedTable(spark, table_path, "transaction_id")
+    table.merge(merge.order_versions_from_export(purchases).unionByName(merge.order_versions_from_landed(landed)))
+    return merge.published_orders(table.read())
 
 
 def upsert_customers(spark: SparkSession, table_path: str, shoppers: DataFrame, landed: DataFrame) -> DataFrame:
-    """Upsert accepted landed customer records into the customer table at ``table_path``.
-
-    Partitioned by the month of signup_date.
-    """
-    table = PartitionedTable(spark, table_path)
-    versions = upsert_versions(
-        table, merge.customer_versions_from_export(shoppers), merge.customer_versions_from_landed(landed),
-        "customer_id", F.col("signup_date"),
-    )
-    return merge.published_customers(versions)
+    """Upsert export rows and accepted landed customer records into the customer table at ``table_path``."""
+    table = BucketedTable(spark, table_path, "customer_id")
+    table.merge(merge.customer_versions_from_export(shoppers).unionByName(merge.customer_versions_from_landed(landed)))
+    return merge.published_customers(table.read())

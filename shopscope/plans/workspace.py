@@ -38,7 +38,8 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, folder: str, clean: DataFrame | None = None,
-                 current: DataFrame | None = None, kmeans_method: str = "fixed"):
+                 current: DataFrame | None = None, kmeans_method: str = "fixed",
+                 ref: dt.datetime | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.kmeans_method = kmeans_method
@@ -46,6 +47,8 @@ class Workspace:
             self.__dict__["clean"] = clean
         if current is not None:
             self.__dict__["current"] = current
+        if ref is not None:
+            self.__dict__["ref"] = ref
         checkpoint_root(spark)
 
     def table(self, name: str) -> DataFrame:

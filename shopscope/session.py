@@ -3,8 +3,8 @@
 Jobs that write tables (exports, staging, quarantine, layouts, checkpoints)
 write below the folder the cluster names in ``spark.checkpoint.dir``.  That
 folder is shared by all executors, so a lost executor never loses a written
-table.  Only when the setting is missing (a laptop or a test) is a fresh
-temporary folder created and registered as the checkpoint folder.
+table.  Only in local mode may the setting be missing: a fresh temporary folder
+is then registered as the checkpoint folder.  On a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="shopscope-ckpt-")
     sc.setCheckpointDir(configured)
@@ -54,43 +56,49 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/shopscope-work/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path class, its file system for ``path`` and the path itself."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make, make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make(path)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when the path exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    _, fs, jpath = _file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
+def publish_text_file(spark: SparkSession, folder: str, text: str) -> None:
+    """Add the next numbered file to ``folder``; it appears complete or not at all.
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or manifest) through Hadoop's file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(jpath, True)
+    If another run published at the same time, this one fails instead of hiding it.
+    """
+    make, fs, jfolder = _file_system(spark, folder)
+    fs.mkdirs(jfolder)
+    number = max([int(n) for n in _numbered(fs, jfolder)], default=0) + 1
+    draft = make(jfolder, f".draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    target = make(jfolder, f"{number:012d}")
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"{target} was published by another run")
 
 
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file written by ``write_text_file``; None if missing."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
+def latest_text_file(spark: SparkSession, folder: str) -> str | None:
+    """The text of the highest numbered file in ``folder``; None if there is none."""
+    make, fs, jfolder = _file_system(spark, folder)
+    names = _numbered(fs, jfolder) if fs.exists(jfolder) else []
+    if not names:
         return None
-    stream = fs.open(jpath)
+    stream = fs.open(make(jfolder, max(names)))
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
+        return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+def _numbered(fs, folder) -> list[str]:
+    return [n for n in (status.getPath().getName() for status in fs.listStatus(folder)) if n.isdigit()]

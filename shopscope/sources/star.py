@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopscope.operators.reports import segment_profiles
 from shopscope.operators.skew import split_join
 from shopscope.sources.schemas import CUSTOMER_SEGMENTS, DIM_MAX_LENGTHS, FACT_MAX_LENGTHS
 
@@ -124,7 +125,8 @@ def load_star_schema(spark: SparkSession, segments: DataFrame, clean: DataFrame,
 
     The dimension is written first, since the fact table's foreign key refers
     to it; orders are then checked against the dimension as written.  Returns
-    the three tables read back.
+    the three tables read back.  The first two can also be queried in SQL by
+    their names, dim_customers_processed and fact_transactions.
     """
     base = target.rstrip("/")
     dimension, dim_rejects = check_dimension(segments)
@@ -133,13 +135,32 @@ def load_star_schema(spark: SparkSession, segments: DataFrame, clean: DataFrame,
     fact, fact_rejects = check_fact(clean, written_dim, hot)
     fact.write.mode("overwrite").parquet(f"{base}/{FACT_NAME}")
     dim_rejects.unionByName(fact_rejects).write.mode("overwrite").parquet(f"{base}/{REJECT_NAME}")
+    written_fact = spark.read.parquet(f"{base}/{FACT_NAME}")
+    written_dim.createOrReplaceTempView(DIM_NAME)
+    written_fact.createOrReplaceTempView(FACT_NAME)
     return StarLoad(
         dimension=written_dim,
-        fact=spark.read.parquet(f"{base}/{FACT_NAME}"),
+        fact=written_fact,
         rejects=spark.read.parquet(f"{base}/{REJECT_NAME}"),
     )
 
 
+SEGMENT_ORDERS_SQL = f"""
+SELECT d.customer_segment, coalesce(sum(f.orders), 0) AS fact_orders,
+       CAST(coalesce(sum(f.revenue), 0) AS DECIMAL(22, 2)) AS fact_revenue
+FROM {DIM_NAME} d
+LEFT JOIN (SELECT customer_id, count(*) AS orders, sum(order_value) AS revenue
+           FROM {FACT_NAME} GROUP BY customer_id) f ON f.customer_id = d.customer_id
+GROUP BY d.customer_segment
+"""
+
+
+def segment_report(spark: SparkSession, loaded: StarLoad) -> DataFrame:
+    """The segment profile of the loaded customers with the loaded orders of each segment."""
+    return segment_profiles(loaded.dimension).join(spark.sql(SEGMENT_ORDERS_SQL), "customer_segment").orderBy(
+        F.desc("avg_spend_per_customer"))
+
+
 def write_layout(spark: SparkSession, dimension: DataFrame, fact: DataFrame, target: str,
                  partitions: int | None = None) -> DataFrame:
     """Lay the tables out for reads by segment, cluster, customer, month and category.
@@ -160,7 +181,7 @@ def write_layout(spark: SparkSession, dimension: DataFrame, fact: DataFrame, tar
     )
     with_month = fact.withColumn("transaction_month", F.trunc(F.to_date("transaction_date"), "month"))
     (
-        with_month.repartitionByRange(parts, "transaction_month", "customer_id")
+        with_month.repartitionByRange(parts, "transaction_month", "customer_id", "transaction_id")
         .sortWithinPartitions("transaction_month", "customer_id", "category")
         .write.mode("overwrite").partitionBy("transaction_month").parquet(f"{base}/{FACT_NAME}")
     )

@@ -1,22 +1,17 @@
 """Streaming upsert of raw order rows, with running aggregates.
 
 Raw order rows stream in from a file source over the export folder.  Each
-micro-batch is merged into the order table partitioned by month and key bucket (see
-``shopscope.plans.upsert``): the latest ``loaded_at`` version of an order
-wins, so exact repeats and stale rows change nothing and late rows are never
-dropped.  Only the (month, bucket) partitions that hold the batch's keys are read and
-rewritten.  After each batch the sink publishes:
-
-- ``monthly``: partial spend and order counts per (month, bucket, category),
-  recomputed for the touched partitions only and summed over buckets when
-  read;
-- ``customers``: signed per-customer order counts and spend of the batch (new
-  versions +1, the versions they replace -1), written once per batch id.
-
-Restarts are safe: the query checkpoint records which files were read; the
-order merge and the monthly recomputation are idempotent; and a batch's
-customer contributions are computed from the table before the batch is
-merged and written only once, so a replayed batch never counts twice.
+micro-batch is merged into a bucketed order table (see ``shopscope.plans.upsert``):
+the latest ``loaded_at`` version of an order wins, so exact repeats and stale
+rows change nothing and late rows are never dropped.  Two summaries are kept
+for each bucket and published together with its orders:
+
+- spend and orders per month and category;
+- spend, orders and latest order per customer.
+
+They are recomputed from the bucket's rows, so a corrected or withdrawn order
+needs no bookkeeping, and they are summed over the buckets when read.  A
+micro-batch that runs again after a stop finds nothing newer and changes nothing.
 """
 
 from __future__ import annotations
@@ -30,92 +25,33 @@ from pyspark.sql.streaming import StreamingQuery
 from shopscope.functions.text import clean_category
 from shopscope.functions.time import month_start, ntz_literal, whole_days
 from shopscope.operators import merge
-from shopscope.plans.upsert import BUCKET_COLUMN, PART_COLUMN, PARTITION_COLUMNS, PartitionedTable, create, merge_into
-from shopscope.session import path_exists
+from shopscope.plans.upsert import BUCKET, BucketedTable
 from shopscope.sources.schemas import PURCHASES
 
-_MONTHLY_SCHEMA = "month_start date, category string, total_spend decimal(22,2), total_orders long"
-_CUSTOMER_SCHEMA = "customer_id string, spend decimal(22,2), orders long, batch_id int"
 
+def _totals():
+    return (F.sum("order_value").cast("decimal(22,2)").alias("total_spend"),
+            F.count(F.lit(1)).cast("long").alias("total_orders"))
 
-def _complete(df: DataFrame) -> DataFrame:
-    return df.where(
-        F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull() & F.col("order_value").isNotNull()
-    )
 
+def _published(rows: DataFrame) -> DataFrame:
+    complete = rows.where("customer_id is not null and transaction_date is not null and order_value is not null")
+    return complete.withColumn("category", clean_category(F.col("category")))
 
-def _signed(versions: DataFrame, sign: int) -> DataFrame:
-    return _complete(versions).select(
-        "customer_id", F.col("order_value").alias("value"), F.lit(sign).alias("sign")
-    )
 
+def _monthly(rows: DataFrame) -> DataFrame:
+    month = month_start(F.col("transaction_date")).alias("month_start")
+    return _published(rows).groupBy(BUCKET, month, "category").agg(*_totals())
 
-def _partial_totals(versions: DataFrame) -> DataFrame:
-    """Spend and orders per (partition month, bucket, category) of complete versions.
 
-    A complete version's partition month is the month of its transaction
-    date, so summing the partials over buckets gives the monthly totals.
-    """
-    return _complete(versions).groupBy(
-        PART_COLUMN, BUCKET_COLUMN, clean_category(F.col("category")).alias("category")
-    ).agg(
-        F.sum("order_value").cast("decimal(22,2)").alias("total_spend"),
-        F.count(F.lit(1)).cast("long").alias("total_orders"),
-    )
+def _customers(rows: DataFrame) -> DataFrame:
+    return _published(rows).groupBy(BUCKET, "customer_id").agg(*_totals(), F.max("transaction_date").alias("last_order"))
 
 
-def _sink(spark: SparkSession, target: str):
-    base = target.rstrip("/")
-    table = PartitionedTable(spark, f"{base}/orders")
-    monthly_path = f"{base}/monthly"
-
-    def write_batch(raw: DataFrame, batch_id: int) -> None:
-        incoming = merge.order_versions_from_export(raw)
-        delta_path = f"{base}/customers/batch_id={batch_id}"
-        if not table.exists():
-            # Contributions first: a replay after a crash finds them and never recounts.
-            if not path_exists(spark, f"{delta_path}/_SUCCESS"):
-                first = merge.latest_versions(incoming, "transaction_id")
-                _customer_delta(_signed(first, 1)).write.mode("overwrite").parquet(delta_path)
-            create(table, incoming, "transaction_id", F.col("transaction_date"))
-            _partial_totals(table.read()).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(monthly_path)
-            return
-
-        def record_previous(previous: DataFrame) -> None:
-            if path_exists(spark, f"{delta_path}/_SUCCESS"):
-                return
-            new = merge.latest_versions(incoming, "transaction_id")
-            old_versions = previous.select(*[c for c in previous.columns if c not in PARTITION_COLUMNS])
-            # Only keys whose version actually changes contribute.
-            changed = new.join(
-                old_versions.select("transaction_id", F.col("version_time").alias("_old_time")),
-                "transaction_id", "left",
-            ).where(F.col("_old_time").isNull() | (F.col("version_time") > F.col("_old_time"))).drop("_old_time")
-            replaced = old_versions.join(changed.select("transaction_id"), "transaction_id", "left_semi")
-            signed = _signed(changed, 1).unionByName(_signed(replaced, -1))
-            _customer_delta(signed).write.mode("overwrite").parquet(delta_path)
-
-        pairs = merge_into(table, incoming, "transaction_id", F.col("transaction_date"),
-                           before_overwrite=record_previous).pairs
-        pair_df = spark.createDataFrame(pairs, f"{PART_COLUMN} date, {BUCKET_COLUMN} int")
-        touched = table.read().join(F.broadcast(pair_df), PARTITION_COLUMNS, "left_semi")
-        partials = _partial_totals(touched)
-        # A touched partition left without complete orders is cleared by a zero row.
-        zero = pair_df.join(partials.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti").select(
-            *PARTITION_COLUMNS, F.lit(None).cast("string").alias("category"),
-            F.lit(None).cast("decimal(22,2)").alias("total_spend"), F.lit(0).cast("long").alias("total_orders"),
-        )
-        (partials.unionByName(zero).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION_COLUMNS).parquet(monthly_path))
-
-    return write_batch
-
-
-def _customer_delta(signed: DataFrame) -> DataFrame:
-    return signed.groupBy("customer_id").agg(
-        F.sum(F.col("value") * F.col("sign")).cast("decimal(22,2)").alias("spend"),
-        F.sum("sign").cast("long").alias("orders"),
-    )
+def order_table(spark: SparkSession, target: str) -> BucketedTable:
+    """The order table below ``target`` with its two summaries."""
+    return BucketedTable(spark, f"{target.rstrip('/')}/orders", "transaction_id",
+                         {"monthly": _monthly, "customers": _customers})
 
 
 def start_order_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -130,55 +66,44 @@ def start_order_stream(spark: SparkSession, source: str, target: str, checkpoint
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.parquet(source)
-    writer = raw.writeStream.foreachBatch(_sink(spark, target)).option("checkpointLocation", checkpoint)
+    table = order_table(spark, target)
+
+    def merge_batch(rows: DataFrame, batch_id: int) -> None:
+        table.merge(merge.order_versions_from_export(rows))
+
+    writer = raw.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def _current(spark: SparkSession, target: str, part: str = "rows") -> DataFrame:
+    """A part of the order table; an empty one before the first batch."""
+    found = order_table(spark, target).read(part)
+    if found is None:
+        rows = merge.order_versions_from_export(spark.createDataFrame([], PURCHASES)).withColumn(BUCKET, F.lit(0))
+        return {"monthly": _monthly, "customers": _customers}.get(part, lambda x: x)(rows)
+    return found
+
+
 def current_orders(spark: SparkSession, target: str) -> DataFrame:
     """The order table kept by the stream: latest complete version per order, cleaned."""
-    table = PartitionedTable(spark, f"{target.rstrip('/')}/orders")
-    if not table.exists():
-        return spark.createDataFrame([], "transaction_id string, customer_id string, transaction_date timestamp_ntz, "
-                                         "order_value decimal(10,2), items_count int, category string, loaded_at timestamp_ntz")
-    return merge.published_orders(table.read())
+    return merge.published_orders(_current(spark, target))
 
 
 def monthly_spend(spark: SparkSession, target: str) -> DataFrame:
     """Spend and order count per (month, category), as published after the last batch."""
-    path = f"{target.rstrip('/')}/monthly"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], _MONTHLY_SCHEMA)
-    partials = spark.read.parquet(path).where(F.col("category").isNotNull())
-    totals = partials.groupBy(F.col(PART_COLUMN).alias("month_start"), "category").agg(
-        F.sum("total_spend").cast("decimal(22,2)").alias("total_spend"),
-        F.sum("total_orders").cast("long").alias("total_orders"),
-    )
-    return totals.where(F.col("total_orders") > 0)
+    return _current(spark, target, "monthly").groupBy("month_start", "category").agg(
+        F.sum("total_spend").cast("decimal(22,2)").alias("total_spend"), F.sum("total_orders").alias("total_orders"))
 
 
 def customer_rfm(spark: SparkSession, target: str) -> DataFrame:
-    """Per-customer recency, frequency and spend from the streamed order state.
-
-    Counts and spend are sums of the per-batch contributions; recency needs
-    the customer's latest current order (a maximum cannot be taken back when
-    an order is corrected), so it reads the current order table.  R is one
-    day after the latest current order.
-    """
-    path = f"{target.rstrip('/')}/customers"
-    log = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], _CUSTOMER_SCHEMA)
-    sums = log.groupBy("customer_id").agg(F.sum("spend").alias("spend"), F.sum("orders").alias("orders"))
-    orders = current_orders(spark, target)
-    last = orders.groupBy("customer_id").agg(F.max("transaction_date").alias("last_order"))
-    ref = orders.agg(F.max("transaction_date")).collect()[0][0]
-    if ref is None:
-        return spark.createDataFrame(
-            [], "customer_id string, recency_days int, frequency_orders int, monetary_spend decimal(12,2)"
-        )
-    ref_lit = ntz_literal(ref + dt.timedelta(days=1))
-    return sums.where(F.col("orders") > 0).join(last, "customer_id", "inner").select(
+    """Per-customer recency, frequency and spend as of one day after the latest current order."""
+    customers = _current(spark, target, "customers").groupBy("customer_id").agg(
+        F.sum("total_spend").alias("spend"), F.sum("total_orders").alias("orders"), F.max("last_order").alias("last_order"))
+    latest = customers.agg(F.max("last_order")).first()[0] or dt.datetime(1970, 1, 1)
+    return customers.select(
         "customer_id",
-        whole_days(F.col("last_order"), ref_lit).alias("recency_days"),
+        whole_days(F.col("last_order"), ntz_literal(latest + dt.timedelta(days=1))).alias("recency_days"),
         F.col("orders").cast("int").alias("frequency_orders"),
         F.col("spend").cast("decimal(12,2)").alias("monetary_spend"),
     )

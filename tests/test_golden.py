@@ -130,7 +130,7 @@ def test_month_over_month_growth_over_gap(spark, golden):
         "SELECT explode(sequence(DATE'2025-01-01', DATE'2026-12-01', INTERVAL 1 MONTH)) AS month_start"
     )
     rows = [(r.month_start.isoformat(), r.total_spend, r.previous_spend, round(r.mom_spend_growth, 6))
-            for r in kpis.kpi_mom_growth(golden["clean"], calendar).orderBy("month_start").collect()]
+            for r in kpis.kpi_mom_growth(golden["clean"]).orderBy("month_start").collect()]
     D = Decimal
     assert rows == [
         ("2025-11-01", D("460.00"), None, 0.0),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
-import pathlib
 from decimal import Decimal
 
 import pytest
@@ -148,27 +147,13 @@ def test_customer_merge_prefers_landed_rows_at_equal_times(spark):
     assert len(merged) == 3
 
 
-def test_upsert_is_rerunnable_and_applies_files_once(spark, scratch):
+def test_upsert_is_rerunnable(spark, scratch):
     table = f"{scratch}/customers"
     first = upsert.upsert_customers(spark, table, _shoppers(spark), _landed_customers(spark))
     expected = sorted(map(tuple, first.collect()))
     again = upsert.upsert_customers(spark, table, _shoppers(spark), _landed_customers(spark))
     assert sorted(map(tuple, again.collect())) == expected
-    applied = upsert.PartitionedTable(spark, table).applied()
-    assert sorted(r.file_name for r in applied.collect()) == ["f0.csv", "f1.csv"]
-
-
-def test_incremental_upsert_rewrites_only_touched_months(spark, scratch):
-    table = f"{scratch}/customers"
-    landed = _landed_customers(spark)
-    upsert.upsert_customers(spark, table, _shoppers(spark), landed.where("file_name = 'f0.csv'"))
-    before = {p.name for p in pathlib.Path(f"{table}/data").iterdir() if p.name.startswith("part_month=")}
-    result = upsert.upsert_customers(spark, table, _shoppers(spark), landed)
-    expected = merge.merge_customers(_shoppers(spark), landed)
-    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
-    after = {p.name for p in pathlib.Path(f"{table}/data").iterdir() if p.name.startswith("part_month=")}
-    assert before == after
-    assert not os.path.exists(f"{table}/_staging") or not os.listdir(f"{table}/_staging")
+    assert len(os.listdir(f"{table}/runs")) == 1  # nothing newer, nothing written
 
 
 def test_order_merge_keeps_incomplete_latest_as_removal(spark):
@@ -192,12 +177,37 @@ def test_order_merge_keeps_incomplete_latest_as_removal(spark):
     assert without == {"T2": "UNKNOWN"}
 
 
-def test_bucketed_upsert_equals_plain_merge(spark, scratch, monkeypatch):
-    monkeypatch.setattr(upsert, "ROWS_PER_BUCKET", 1)
-    table = f"{scratch}/customers"
-    landed = _landed_customers(spark)
-    upsert.upsert_customers(spark, table, _shoppers(spark), landed.where("file_name = 'f0.csv'"))
-    assert upsert.PartitionedTable(spark, table).buckets() > 1
-    result = upsert.upsert_customers(spark, table, _shoppers(spark), landed)
-    expected = merge.merge_customers(_shoppers(spark), landed)
-    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
+@pytest.mark.parametrize("rows_per_bucket", [1, 2, 100])
+def test_upserts_equal_the_plain_merge_of_all_rows(spark, scratch, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(upsert, "ROWS_PER_BUCKET", rows_per_bucket)
+    table, landed, shoppers = f"{scratch}/customers", _landed_customers(spark), _shoppers(spark)
+    upsert.upsert_customers(spark, table, shoppers.limit(1), landed.where("file_name = 'f0.csv'"))
+    later = shoppers.where("customer_id = 'C2'").selectExpr(
+        "'C9' AS customer_id", *[c for c in shoppers.columns if c != "customer_id"]).select(shoppers.columns)
+    result = upsert.upsert_customers(spark, table, shoppers.union(later), landed)  # export rows that are new on day two
+    expected = merge.merge_customers(shoppers.union(later), landed)
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def _order(transaction_id, date, value, loaded):
+    return (transaction_id, "C1", _ts(date), Decimal(value), 1, "Books", _ts(loaded), "a")
+
+
+def test_a_corrected_order_leaves_its_old_month_and_a_stop_changes_nothing(spark, scratch, monkeypatch):
+    schema = ("transaction_id string, customer_id string, transaction_date timestamp_ntz, order_value decimal(10,2), "
+              "items_count int, category string, loaded_at timestamp_ntz, source_file string")
+    first = spark.createDataFrame([_order("T1", "2026-01-05 00:00:00", "5.00", "2026-01-06 01:00:00")], schema)
+    second = spark.createDataFrame([_order("T1", "2026-02-05 00:00:00", "6.00", "2026-02-06 01:00:00")], schema)
+    none = spark.createDataFrame([], "file_name string, line_number bigint, transaction_id string, customer_id string, "
+                                 "transaction_date timestamp_ntz, order_value decimal(10,2), items_count int, "
+                                 "category string, received_at timestamp_ntz")
+    table = f"{scratch}/orders"
+    before = upsert.upsert_orders(spark, table, first, none).collect()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(upsert, "publish_text_file", lambda *a: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            upsert.upsert_orders(spark, table, second, none)
+    read = upsert.BucketedTable(spark, table, "transaction_id").read
+    assert merge.published_orders(read()).collect() == before
+    after = upsert.upsert_orders(spark, table, second, none).collect()
+    assert [(r.transaction_id, r.transaction_date.month, r.order_value) for r in after] == [("T1", 2, Decimal("6.00"))]

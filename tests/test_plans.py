@@ -58,7 +58,8 @@ def test_ranking_never_gathers_customers_into_one_task(spark, folder):
 def test_orders_are_reduced_per_customer_before_joining_customers(spark, folder):
     plan = _plan(Q.category_affinity(spark, folder))
     # The aggregation by (customer_id, category) sits below the join with the customer table.
-    assert plan.index("HashAggregate") < plan.rindex("Join") or "BroadcastHashJoin" in plan
+    # Nodes are printed from the top down, so an aggregation below the join follows it.
+    assert "HashAggregate" in plan[plan.index("Join"):]
 
 
 def test_month_partition_holds_exactly_that_months_rows(spark, folder, scratch):

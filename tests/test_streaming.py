@@ -8,7 +8,7 @@ import os
 import shutil
 from decimal import Decimal
 
-from shopscope.operators import cleaning, rfm
+from shopscope.operators import cleaning, merge, rfm
 from shopscope.plans import upsert
 from shopscope.sources import landing
 from shopscope.sources.schemas import LANDING_LINES, PURCHASES
@@ -78,11 +78,11 @@ def test_landing_stream_decides_whole_files(spark, scratch):
 
 
 def test_replayed_micro_batch_counts_once(spark, scratch):
-    sink = order_stream._sink(spark, f"{scratch}/out")
+    table = order_stream.order_table(spark, f"{scratch}/out")
     first, second = _raw(spark, RAW[:4]), _raw(spark, RAW[4:])
-    sink(first, 0)
-    sink(second, 1)
-    sink(second, 1)  # the same batch again, as after a crash before the checkpoint commit
+    table.merge(merge.order_versions_from_export(first))
+    table.merge(merge.order_versions_from_export(second))
+    table.merge(merge.order_versions_from_export(second))  # the same batch again, as after a crash before the checkpoint commit
     batch = cleaning.clean_purchases(_raw(spark, RAW))
     expected = rfm.rfm_metrics(batch, rfm.reference_time(batch))
     got = order_stream.customer_rfm(spark, f"{scratch}/out")
@@ -92,10 +92,10 @@ def test_replayed_micro_batch_counts_once(spark, scratch):
 
 
 def test_first_batch_replay_after_table_creation(spark, scratch):
-    sink = order_stream._sink(spark, f"{scratch}/out")
+    table = order_stream.order_table(spark, f"{scratch}/out")
     first = _raw(spark, RAW)
-    sink(first, 0)
-    sink(first, 0)  # replayed after the table already exists
+    table.merge(merge.order_versions_from_export(first))
+    table.merge(merge.order_versions_from_export(first))  # replayed after the table already exists
     batch = cleaning.clean_purchases(first)
     expected = rfm.rfm_metrics(batch, rfm.reference_time(batch))
     got = order_stream.customer_rfm(spark, f"{scratch}/out")
@@ -104,9 +104,9 @@ def test_first_batch_replay_after_table_creation(spark, scratch):
 
 def test_bucketed_stream_state(spark, scratch, monkeypatch):
     monkeypatch.setattr(upsert, "ROWS_PER_BUCKET", 1)
-    sink = order_stream._sink(spark, f"{scratch}/out")
-    sink(_raw(spark, RAW[:3]), 0)
-    sink(_raw(spark, RAW[3:]), 1)
+    table = order_stream.order_table(spark, f"{scratch}/out")
+    table.merge(merge.order_versions_from_export(_raw(spark, RAW[:3])))
+    table.merge(merge.order_versions_from_export(_raw(spark, RAW[3:])))
     batch = cleaning.clean_purchases(_raw(spark, RAW))
     got = order_stream.current_orders(spark, f"{scratch}/out")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
