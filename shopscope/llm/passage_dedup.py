@@ -35,9 +35,9 @@ TRIGGER = 8
 
 #: Text bytes worked on at once, bytes whose phrases are sent off together, per deal, and per block of texts.
 STEP_BYTES = 1 << 20
-DICTIONARY_BYTES = 16 << 20
-DEAL_BYTES = 2 << 20
-BLOCK_BYTES = 16 << 20
+DICTIONARY_BYTES = 8 << 20
+DEAL_BYTES = 1 << 20
+BLOCK_BYTES = 8 << 20
 
 _BASE = 0x9E3779B97F4A7C17
 _POSITION = np.uint64((1 << 26) - 1)
@@ -58,7 +58,9 @@ class RollingHash:
     def windows(self, length: int) -> np.ndarray:
         """The hash of the ``length`` bytes from each position on."""
         n = max(0, len(self.total) - length)
-        return mix((self.total[length:] - self.total[:n]) * self._downs[:n])
+        out = self.total[length:] - self.total[:n]
+        out *= self._downs[:n]
+        return mix(out)
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.total[ends] - self.total[starts]) * self._downs[starts] + (ends - starts).astype(np.uint64))
@@ -106,7 +108,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _pack(*arrays: np.ndarray) -> list[bytes]:
-    return [zstandard.compress(np.ascontiguousarray(a).tobytes(), 1) for a in arrays]
+    return [zstandard.compress(np.ascontiguousarray(a).tobytes(), 3) for a in arrays]
 
 
 def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:

@@ -51,9 +51,9 @@ def source_targets(sources: DataFrame, budget_share: float = BUDGET_SHARE, most_
     level = (F.sum("source_size").over(everything) * budget_share
              - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum("weight").over(
         fill.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    levelled = weighted.withColumn("level", level).withColumn(
+    levelled = weighted.withColumn("turn", F.row_number().over(fill)).withColumn("level", level).withColumn(
         "fits", F.col("level") * F.col("weight") <= F.col("limit"))
-    common = F.min(F.when(F.col("fits"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(everything)["level"]
+    common = F.min(F.when(F.col("fits"), F.struct("turn", "level"))).over(everything)["level"]
     return levelled.select("source", "source_size", F.least(
         F.col("limit"), F.coalesce(common * F.col("weight"), F.col("limit"))).alias("target"))
 

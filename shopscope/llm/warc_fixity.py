@@ -81,10 +81,11 @@ def audit_replicas(left: DataFrame, right: DataFrame, leaf_bytes: int = LEAF_BYT
     """
     sides = [written(record_digests(x.where("archive is not null and offset is not null")), "fixity") for x in (left, right)]
     end = max((x.agg(F.max("offset")).first()[0] or 0) for x in sides)
-    levels = [[merkle_level(x.select("archive", "offset", "digest"), F.floor(F.col("offset") / leaf_bytes)) for x in sides]]
+    levels = [[written(merkle_level(x.select("archive", "offset", "digest"), F.floor(F.col("offset") / leaf_bytes)), "fixity")
+               for x in sides]]
     ranges = end // leaf_bytes + 1
     while ranges > 1:
-        levels.append([merkle_level(x, F.floor(F.col("range") / fan_out)) for x in levels[-1]])
+        levels.append([written(merkle_level(x, F.floor(F.col("range") / fan_out)), "fixity") for x in levels[-1]])
         ranges = -(-ranges // fan_out)
 
     damaged = _differing(*levels[-1], ["archive", "range"])
@@ -92,7 +93,7 @@ def audit_replicas(left: DataFrame, right: DataFrame, leaf_bytes: int = LEAF_BYT
         parents = damaged.select("archive", F.col("range").alias("parent"))
         below = [x.withColumn("parent", F.floor(F.col("range") / fan_out)).join(
             parents, ["archive", "parent"], "left_semi") for x in level]
-        damaged = _differing(*below, ["archive", "range"])
+        damaged = written(_differing(*below, ["archive", "range"]), "fixity")
 
     places = damaged.select("archive", "range")
     suspects = [x.withColumn("range", F.floor(F.col("offset") / leaf_bytes)).join(
