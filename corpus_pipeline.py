@@ -19,7 +19,7 @@ from shopscope.llm.tables import read, word_count, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; documents whose language cannot be told go.
+    """Set ``lang`` to the predicted language; documents without any letter, so without a language, go.
 
     The model learns from the documents that come with a language.  If none
     does, there is nothing to judge by and all documents stay as they are.
@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return docs
     others = tuple(c for c in docs.columns if c != "lang")
     told = identify_languages(docs, train_language_model(labelled), carry=others)
-    return told.where(~F.col("ambiguous")).withColumnRenamed("lang_pred", "lang").select(docs.columns)
+    return told.where("lang_pred <> 'und'").withColumnRenamed("lang_pred", "lang").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
