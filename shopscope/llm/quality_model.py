@@ -1,35 +1,49 @@
 """Quality filter by the perplexity of an n-gram model of trusted text.
 
 An interpolated modified Kneser-Ney model over characters is trained on all
-trusted texts.  Characters fall into 32 classes, so an n-gram is a short
-integer and the finished model has one entry for every possible n-gram: its
-size is fixed, while its counts come from every trusted text.  Counts are kept
-in shards by n-gram and joined order by order.  A text's perplexity is then
-compared with a high quantile of the trusted texts of its language.
+trusted texts.  Characters fall into 32 classes, so an n-gram is one integer.
+The n-gram counts grow with the trusted texts and never leave the cluster: they
+are tables, joined order by order with the n-grams that occur in the documents.
+
+Documents are kept in blocks of coded text.  A block asks for each of its
+n-grams once, however often it occurs there, and gets the probabilities back to
+add up the perplexity of its documents.  A text's perplexity is then compared
+with a high quantile of the trusted texts of its language.
+
+A model finds the texts that it was trained on less surprising than others like
+them.  So documents are dealt into two halves by id, and each half is judged by
+the model of the trusted texts in the other half.
 """
 
 from __future__ import annotations
 
+import functools
 import math
+import secrets
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.llm.byte_arrays import LOWER, WHITESPACE, text_chunks
 from shopscope.llm.tables import read, written
 
-ORDER = 4
+ORDER = 6
 CLASS_BITS = 5
 
+#: Bytes of text in a block; a longer text is a block by itself.
+BLOCK_BYTES = 32 << 20
+
 #: A text is kept up to this quantile of its language's trusted perplexities, times the slack.
 QUANTILE = 0.99
 SLACK = 1.15
 
 #: Class of each byte: 0 white space, 1-26 letters, 27 digits, 28 punctuation, 29 other ASCII, 30-31 other characters.
-CLASSES = np.full(256, 29, np.uint32)
+CLASSES = np.full(256, 29, np.uint8)
 CLASSES[list(WHITESPACE)] = 0
 CLASSES[ord("a"):ord("z") + 1] = np.arange(1, 27)
 CLASSES[ord("0"):ord("9") + 1] = 27
@@ -38,82 +52,147 @@ CLASSES[0x80:0xC0] = 31
 CLASSES[0xC0:] = 30
 
 
-def gram_codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each byte; what lies before a text counts as white space."""
-    classes = CLASSES[LOWER[data]]
-    codes = classes.copy()
-    position = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+def gram_codes(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each character; what lies before a text counts as white space."""
+    codes = classes.astype(np.uint32)
     for back in range(1, ORDER):
-        codes[back:] |= np.where(position[back:] >= back, classes[:-back], 0) << np.uint32(CLASS_BITS * back)
+        codes[back:] |= classes[:-back].astype(np.uint32) << np.uint32(CLASS_BITS * back)
+    for i in range(ORDER - 1):
+        near_start = offsets[:-1] + i
+        codes[near_start[near_start < offsets[1:]]] &= np.uint32((1 << (CLASS_BITS * (i + 1))) - 1)
     return codes
 
 
+def half_of(id_col: str = "doc_id") -> Column:
+    """0 or 1: the half of the documents that an id belongs to."""
+    return F.pmod(F.xxhash64(id_col), F.lit(2)).cast("int")
+
+
+def by_half(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each half, told by the first column, and their other columns."""
+    for batch in batches:
+        for half in (0, 1):
+            yield half, batch.filter(pc.equal(batch.column(0), half)).select(range(1, batch.num_columns))
+
+
 def count_grams(texts: DataFrame) -> DataFrame:
-    """``gram, n``: how often each n-gram of the highest order occurs in the first column."""
+    """``half, gram, n``: how often each n-gram of the highest order occurs in ``texts`` (``half, text``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (CLASS_BITS * ORDER), np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
-                total += np.bincount(gram_codes(data, offsets), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
+        for half, batch in by_half(batches):
+            for _, _, data, offsets in text_chunks(batch.column(0), BLOCK_BYTES):
+                grams, n = np.unique(gram_codes(CLASSES[LOWER[data]], offsets), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(grams), half, np.int32)), pa.array(grams.astype(np.int64)), pa.array(n)],
+                    ["half", "gram", "n"])
 
-    return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select("half", "text").mapInArrow(count, "half int, gram long, n long").groupBy("half", "gram").agg(
+        F.sum("n").alias("n"))
 
 
-def kneser_ney(counts: DataFrame) -> DataFrame:
-    """``gram, p``: the probability of the last character of every possible n-gram given the others.
+def kneser_ney(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``half, gram, p``: the probability of the last character of each ``wanted`` n-gram (``half, gram``) given the others.
 
-    The highest order uses counts, each lower one the number of different
-    characters seen before the n-gram.
+    There is one model for each ``half`` of ``counts``.  The highest order uses
+    counts, each lower one the number of different characters seen before the
+    n-gram.  An n-gram that was never counted gets what its context holds back
+    for the next lower order.
     """
-    spark = counts.sparkSession
+    def shortened(order: int) -> Column:
+        return F.col("gram").bitwiseAND((1 << (CLASS_BITS * order)) - 1).alias("gram")
+
+    wanted = written(wanted.select("half", "gram").distinct(), "wanted_grams")
     tables = [counts]
     for order in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND((1 << (CLASS_BITS * order)) - 1).alias("gram")
-        tables.append(written(tables[-1].groupBy(shorter).agg(F.count("*").alias("n")), "gram_counts"))
-
-    model = spark.range(1 << CLASS_BITS).select(F.col("id").alias("gram"), F.lit(1.0 / (1 << CLASS_BITS)).alias("p"))
-    for order, table in enumerate(reversed(tables), start=1):
-        n1, n2, n3, n4 = (max(1, x) for x in table.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first())
+        tables.append(written(tables[-1].groupBy("half", shortened(order)).agg(F.count("*").alias("n")), "gram_counts"))
+    tables.reverse()
+    rare = functools.reduce(DataFrame.union, [
+        t.groupBy(F.lit(order).alias("order")).agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)])
+        for order, t in enumerate(tables, start=1)])
+    how_many = {order: [max(1, x) for x in found] for order, *found in rare.collect()}
+
+    model = wanted.select("half", shortened(1)).distinct().withColumn("p", F.lit(1.0 / (1 << CLASS_BITS)))
+    for order, table in enumerate(tables, start=1):
+        n1, n2, n3, n4 = how_many.get(order, [1] * 4)
         y = n1 / (n1 + 2 * n2)
         steps = [min(i, max(0.0, i - (i + 1) * y * b / a)) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
         discount = F.when(F.col("n") == 1, steps[0]).when(F.col("n") == 2, steps[1]).otherwise(steps[2])
         context = F.shiftright("gram", CLASS_BITS)
-        contexts = table.groupBy(context.alias("context")).agg(
+        contexts = table.groupBy("half", context.alias("context")).agg(
             F.sum("n").alias("total"), F.sum(discount).alias("held_back"))
-        grams = spark.range(1 << (CLASS_BITS * order)).withColumnRenamed("id", "gram")
-        lower = model.select(F.col("gram").alias("shorter"), F.col("p").alias("lower"))
+        lower = model.select("half", F.col("gram").alias("shorter"), F.col("p").alias("lower"))
         shorter = F.col("gram").bitwiseAND((1 << (CLASS_BITS * max(1, order - 1))) - 1)
-        joined = grams.join(table, "gram", "left").withColumn("context", context).join(
-            contexts, "context", "left").withColumn("shorter", shorter).join(lower, "shorter")
+        joined = wanted.select("half", shortened(order)).distinct().join(table, ["half", "gram"], "left").withColumn(
+            "context", context).join(contexts, ["half", "context"], "left").withColumn("shorter", shorter).join(
+            lower, ["half", "shorter"])
         own = F.coalesce((F.col("n") - discount) / F.col("total"), F.lit(0.0))
-        model = written(joined.select("gram", (own + F.coalesce(
-            F.col("held_back") / F.col("total"), F.lit(1.0)) * F.col("lower")).alias("p")), "gram_model")
+        model = joined.select("half", "gram", (own + F.coalesce(
+            F.col("held_back") / F.col("total"), F.lit(1.0)) * F.col("lower")).alias("p"))
     return model
 
 
-def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` and others) with ``perplexity`` instead of ``text``; null without any character."""
-    table = model.toArrow()
-    surprise = np.zeros(1 << (CLASS_BITS * ORDER), np.float32)
-    surprise[table["gram"].to_numpy()] = -np.log(np.maximum(table["p"].to_numpy(), 1e-12))
-    shared = docs.sparkSession.sparkContext.broadcast(surprise)
-    others = docs.drop("text")
-    names = [*others.columns, "perplexity"]
+def coded_blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id, lang, text``) in blocks of one half: ``half, block, ids, langs, sizes, codes``, with the texts as classes."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for half, batch in by_half(batches):
+            for a, b, data, offsets in text_chunks(batch.column(2), BLOCK_BYTES):
+                lists = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), c) for c in (
+                    batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(np.diff(offsets)))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([half], pa.int32()), pa.array([secrets.randbits(62)]), *lists,
+                     pa.array([zstandard.compress(CLASSES[LOWER[data]].tobytes(), 3)])],
+                    ["half", "block", "ids", "langs", "sizes", "codes"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select(half_of().alias("half"), "doc_id", F.col("lang").cast("string"), "text").mapInArrow(
+        code, f"half int, block long, ids array<{id_type}>, langs array<string>, sizes array<bigint>, codes binary")
+
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_grams(codes: bytes, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a block's texts and where each text starts and ends."""
+    offsets = np.concatenate(([0], np.cumsum(np.array(sizes, np.int64))))
+    return gram_codes(np.frombuffer(zstandard.decompress(codes), np.uint8), offsets), offsets
+
+
+def block_grams(blocks: DataFrame) -> DataFrame:
+    """``half, block, gram``: the distinct n-grams of each block."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in text_chunks(batch.column(0)):
-                running = np.concatenate(([0.0], np.cumsum(shared.value[gram_codes(data, offsets)], dtype=np.float64)))
-                size = np.diff(offsets)
-                mean = (running[offsets[1:]] - running[offsets[:-1]]) / np.maximum(1, size)
+            for half, block, sizes, codes in zip(*batch.columns):
+                grams = np.unique(_block_grams(codes.as_py(), sizes.as_py())[0]).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(a, b - a) for c in batch.columns[1:]), pa.array(np.exp(mean), mask=size == 0)],
-                    names)
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema)
-    return docs.select("text", *others.columns).mapInArrow(score, f"{fields}, perplexity double")
+                    [pa.array(np.full(len(grams), half.as_py(), np.int32)), pa.array(np.full(len(grams), block.as_py())),
+                     pa.array(grams)], ["half", "block", "gram"])
+
+    return blocks.select("half", "block", "sizes", "codes").mapInArrow(ask, "half int, block long, gram long")
+
+
+def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``doc_id, lang, perplexity`` of ``docs`` under the model of its half in ``counts``; null without any character."""
+    blocks = written(coded_blocks(docs), "coded_texts")
+    asked = written(block_grams(blocks), "block_grams")
+    answers = asked.join(kneser_ney(counts, asked), ["half", "gram"]).select(
+        "block", F.col("gram").cast("int"), (-F.log(F.greatest("p", F.lit(1e-12)))).cast("float").alias("surprise"))
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        grams, surprise = known["gram"].to_numpy(), known["surprise"].to_numpy()
+        order = np.argsort(grams)
+        grams, surprise = grams[order].astype(np.uint32), surprise[order]
+        parts = []
+        for ids, langs, sizes, codes in zip(*(texts[c].combine_chunks() for c in ("ids", "langs", "sizes", "codes"))):
+            own, offsets = _block_grams(codes.as_py(), sizes.as_py())
+            running = np.zeros(len(own) + 1)
+            for a in range(0, len(own), 1 << 20):
+                running[a + 1:a + 1 + (1 << 20)] = surprise[np.searchsorted(grams, own[a:a + (1 << 20)])]
+            np.cumsum(running, out=running)
+            size = np.diff(offsets)
+            mean = (running[offsets[1:]] - running[offsets[:-1]]) / np.maximum(1, size)
+            parts.append(pa.table([ids.values, langs.values, pa.array(np.exp(mean), mask=size == 0)],
+                                  ["doc_id", "lang", "perplexity"]))
+        return pa.concat_tables(parts)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, f"doc_id {id_type}, lang string, perplexity double")
 
 
 def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, slack: float = SLACK) -> DataFrame:
@@ -127,8 +206,9 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     a character is kept.
     """
     trusted = trusted_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
-    model = kneser_ney(written(count_grams(docs.join(trusted, "doc_id", "left_semi").select("text")), "gram_counts"))
-    scored = written(perplexities(docs.select("text", "doc_id", "lang"), model), "perplexities")
+    lessons = docs.join(trusted, "doc_id", "left_semi").select((1 - half_of()).alias("half"), "text")
+    counts = written(count_grams(lessons), "gram_counts")
+    scored = written(perplexities(docs, counts), "perplexities")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold")
     known = scored.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
     by_language = known.where("lang is not null").groupBy("lang").agg(limit)

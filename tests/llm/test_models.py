@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopscope.llm import byte_bpe
 from shopscope.llm.language_id import codewords, document_languages, identify_languages, train_language_model
-from shopscope.llm.quality_model import count_grams, kneser_ney, score_document_quality, score_quality
+from shopscope.llm.quality_model import count_grams, half_of, kneser_ney, score_document_quality, score_quality
 from shopscope.llm.source_mixing import mix_sources, source_targets
 from tests.llm.texts import documents, nothing
 
@@ -50,8 +50,10 @@ def test_quality_keeps_trusted_texts_and_rejects_noise(spark, data_root):
 
 def test_next_character_probabilities_sum_to_one(spark):
     docs, _ = documents(spark)
-    model = kneser_ney(count_grams(docs.select("text")))
-    sums = model.groupBy(F.shiftright("gram", 5)).agg(F.sum("p").alias("p")).agg(F.min("p"), F.max("p")).first()
+    counts = count_grams(docs.select(half_of().alias("half"), "text"))
+    every_next = F.explode(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: F.shiftleft(F.shiftright("gram", 5), 5) + i))
+    model = kneser_ney(counts, counts.select("half", every_next.alias("gram")))
+    sums = model.groupBy("half", F.shiftright("gram", 5)).agg(F.sum("p").alias("p")).agg(F.min("p"), F.max("p")).first()
     assert sums[0] == pytest.approx(1) and sums[1] == pytest.approx(1)
 
 
