@@ -3,10 +3,11 @@
 An interpolated modified Kneser-Ney model over characters is trained on all
 trusted texts.  Characters fall into 32 classes, so an n-gram is one integer.
 The n-gram counts grow with the trusted texts and never leave the cluster: they
-are tables, joined order by order with the n-grams that occur in the documents.
+are dealt into shards by the two characters before the last.  All that the
+orders from three up need to know about an n-gram lies in its shard.
 
-Documents are kept in blocks of coded text.  A block asks for each of its
-n-grams once, however often it occurs there, and gets the probabilities back to
+Documents are kept in blocks of coded text.  A block asks each shard for its
+n-grams once, however often they occur there, and gets the probabilities back to
 add up the perplexity of its documents.  A text's perplexity is then compared
 with a high quantile of the trusted texts of its language.
 
@@ -17,7 +18,6 @@ the model of the trusted texts in the other half.
 
 from __future__ import annotations
 
-import functools
 import math
 import secrets
 from collections.abc import Iterator
@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.llm.byte_arrays import LOWER, WHITESPACE, text_chunks
+from shopscope.llm.byte_arrays import LOWER, WHITESPACE, concatenated, text_chunks
 from shopscope.llm.tables import read, written
 
 ORDER = 6
@@ -38,6 +38,13 @@ CLASS_BITS = 5
 #: Bytes of text in a block; a longer text is a block by itself.
 BLOCK_BYTES = 32 << 20
 
+#: Shards of the n-gram counts of each half.
+SHARDS = 127
+
+#: Partial counts that are added up at once, and blocks that ask one copy of a shard.
+ADDED = 64
+ASKING = 512
+
 #: A text is kept up to this quantile of its language's trusted perplexities, times the slack.
 QUANTILE = 0.99
 SLACK = 1.15
@@ -75,59 +82,161 @@ def by_half(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
             yield half, batch.filter(pc.equal(batch.column(0), half)).select(range(1, batch.num_columns))
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """``half, gram, n``: how often each n-gram of the highest order occurs in ``texts`` (``half, text``)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for half, batch in by_half(batches):
-            for _, _, data, offsets in text_chunks(batch.column(0), BLOCK_BYTES):
-                grams, n = np.unique(gram_codes(CLASSES[LOWER[data]], offsets), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(grams), half, np.int32)), pa.array(grams.astype(np.int64)), pa.array(n)],
-                    ["half", "gram", "n"])
+def packed(values: np.ndarray) -> bytes:
+    """Compressed numbers, with their first bytes together, then their second bytes, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 3)
+
+
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(dtype).ravel()
+
+
+def packed_grams(grams: np.ndarray) -> bytes:
+    """Sorted n-grams as the steps from one to the next."""
+    return packed(np.diff(grams, prepend=grams.dtype.type(0)))
+
+
+def unpacked_grams(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint32), dtype=np.uint32)
+
+
+def by_shard(grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The shards that ``grams`` belong to, each with the places of its n-grams."""
+    shard = (((grams >> np.uint32(CLASS_BITS)) & np.uint32((1 << 2 * CLASS_BITS) - 1)) % np.uint32(SHARDS)).astype(np.uint8)
+    order = np.argsort(shard, kind="stable")
+    edges = np.searchsorted(shard[order], np.arange(SHARDS + 1))
+    for i, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
+        if b > a:
+            yield i, order[a:b]
+
+
+def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
+    """What is held back of an n-gram counted 0, 1, 2 and 3 or more times, given how many were counted 1, 2, 3 and 4 times."""
+    n = np.maximum(1, counts_of_counts)
+    y = n[0] / (n[0] + 2 * n[1])
+    return np.array([0.0] + [min(i, max(0.0, i - (i + 1) * y * n[i] / n[i - 1])) for i in (1, 2, 3)])
+
 
-    return texts.select("half", "text").mapInArrow(count, "half int, gram long, n long").groupBy("half", "gram").agg(
-        F.sum("n").alias("n"))
+def counts_of_counts(n: np.ndarray) -> np.ndarray:
+    return np.array([np.count_nonzero(n == i) for i in range(1, 5)])
 
 
-def kneser_ney(counts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``half, gram, p``: the probability of the last character of each ``wanted`` n-gram (``half, gram``) given the others.
+def shortened(grams: np.ndarray, n: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of a shard and their counts by order, from the highest down to 3.
 
-    There is one model for each ``half`` of ``counts``.  The highest order uses
-    counts, each lower one the number of different characters seen before the
-    n-gram.  An n-gram that was never counted gets what its context holds back
-    for the next lower order.
+    The highest order has the counts themselves, each lower one the number of
+    different characters seen before the n-gram.
     """
-    def shortened(order: int) -> Column:
-        return F.col("gram").bitwiseAND((1 << (CLASS_BITS * order)) - 1).alias("gram")
-
-    wanted = written(wanted.select("half", "gram").distinct(), "wanted_grams")
-    tables = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        tables.append(written(tables[-1].groupBy("half", shortened(order)).agg(F.count("*").alias("n")), "gram_counts"))
-    tables.reverse()
-    rare = functools.reduce(DataFrame.union, [
-        t.groupBy(F.lit(order).alias("order")).agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)])
-        for order, t in enumerate(tables, start=1)])
-    how_many = {order: [max(1, x) for x in found] for order, *found in rare.collect()}
-
-    model = wanted.select("half", shortened(1)).distinct().withColumn("p", F.lit(1.0 / (1 << CLASS_BITS)))
-    for order, table in enumerate(tables, start=1):
-        n1, n2, n3, n4 = how_many.get(order, [1] * 4)
-        y = n1 / (n1 + 2 * n2)
-        steps = [min(i, max(0.0, i - (i + 1) * y * b / a)) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        discount = F.when(F.col("n") == 1, steps[0]).when(F.col("n") == 2, steps[1]).otherwise(steps[2])
-        context = F.shiftright("gram", CLASS_BITS)
-        contexts = table.groupBy("half", context.alias("context")).agg(
-            F.sum("n").alias("total"), F.sum(discount).alias("held_back"))
-        lower = model.select("half", F.col("gram").alias("shorter"), F.col("p").alias("lower"))
-        shorter = F.col("gram").bitwiseAND((1 << (CLASS_BITS * max(1, order - 1))) - 1)
-        joined = wanted.select("half", shortened(order)).distinct().join(table, ["half", "gram"], "left").withColumn(
-            "context", context).join(contexts, ["half", "context"], "left").withColumn("shorter", shorter).join(
-            lower, ["half", "shorter"])
-        own = F.coalesce((F.col("n") - discount) / F.col("total"), F.lit(0.0))
-        model = joined.select("half", "gram", (own + F.coalesce(
-            F.col("held_back") / F.col("total"), F.lit(1.0)) * F.col("lower")).alias("p"))
-    return model
+    orders = {ORDER: (grams, n)}
+    for order in range(ORDER - 1, 2, -1):
+        orders[order] = np.unique(orders[order + 1][0] & np.uint32((1 << CLASS_BITS * order) - 1), return_counts=True)
+    return orders
+
+
+def found_in(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` stand in the sorted ``keys``, and whether they do."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class Basis:
+    """What all shards of a half's model share: the discounts of each order and the probabilities of pairs."""
+
+    def __init__(self, rare: np.ndarray, pairs: np.ndarray):
+        self.held_back = {order: discounts(n) for order, n in zip(range(3, ORDER + 1), rare)}
+        pairs = pairs.reshape(1 << CLASS_BITS, -1)
+        single = self._dense(np.count_nonzero(pairs, axis=0)[None], np.full(1, 1.0 / (1 << CLASS_BITS)))
+        self.pairs = self._dense(pairs, single).ravel()
+
+    @staticmethod
+    def _dense(n: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        held = discounts(counts_of_counts(n))[np.minimum(n, 3)]
+        total = n.sum(axis=1, keepdims=True)
+        return np.where(total > 0, (n - held + held.sum(axis=1, keepdims=True) * lower) / np.maximum(1, total), lower)
+
+    def probabilities(self, asked: np.ndarray, grams: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """The probability of the last character of each n-gram in ``asked`` given the others, from its shard's counts.
+
+        An n-gram that was never counted gets what its context holds back for
+        the next lower order.
+        """
+        p = self.pairs[asked & np.uint32((1 << 2 * CLASS_BITS) - 1)]
+        if not len(grams):
+            return p
+        orders = shortened(grams, n)
+        for order in range(3, ORDER + 1):
+            keys, n = orders[order]
+            held = self.held_back[order][np.minimum(n, 3)]
+            contexts, first = np.unique(keys >> np.uint32(CLASS_BITS), return_index=True)
+            total, rest = np.add.reduceat(n, first), np.add.reduceat(held, first)
+            own = asked & np.uint32((1 << CLASS_BITS * order) - 1)
+            at, counted = found_in(keys, own)
+            context, known = found_in(contexts, own >> np.uint32(CLASS_BITS))
+            p = np.where(known, (np.where(counted, n[at] - held[at], 0.0) + rest[context] * p) / total[context], p)
+        return p
+
+
+def count_grams(blocks: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``half, shard, grams, counts``: the n-grams of the highest order in the trusted texts, one row per shard.
+
+    ``half`` is the half of the documents that these counts judge: the one that
+    the texts are not in.
+    """
+    places = blocks.select("block", F.posexplode("ids").alias("place", "doc_id")).join(trusted, "doc_id").groupBy(
+        "block").agg(F.collect_list("place").alias("places"))
+    lessons = blocks.select("half", "block", "sizes", "codes").join(places, "block")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, half, sizes, codes, chosen in zip(*batch.columns):
+                own, offsets = _block_grams(codes.as_py(), sizes.as_py())
+                taken = np.zeros(len(offsets) - 1, bool)
+                taken[chosen.values.to_numpy()] = True
+                grams, n = np.unique(own[np.repeat(taken, np.diff(offsets))], return_counts=True)
+                rows = [(1 - half.as_py(), shard, block.as_py(), packed_grams(grams[at]), packed(n[at]))
+                        for shard, at in by_shard(grams)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (
+                        pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))], names)
+
+    def add(parts: pa.Table) -> pa.Table:
+        grams = np.concatenate([unpacked_grams(x) for x in parts["grams"].to_pylist()])
+        n = np.concatenate([unpacked(x, np.int64) for x in parts["counts"].to_pylist()])
+        order = np.argsort(grams, kind="stable")
+        grams, n = grams[order], n[order]
+        first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
+        return pa.table([parts[c].slice(0, 1) for c in names[:3]] + [
+            pa.array([packed_grams(grams[first])]), pa.array([packed(np.add.reduceat(n, first))])], names)
+
+    names = ["half", "shard", "part", "grams", "counts"]
+    schema = "half int, shard int, part long, grams binary, counts binary"
+    counts = lessons.select("block", "half", "sizes", "codes", "places").mapInArrow(count, schema)
+    parts = blocks.count()
+    while True:  # a few parts at a time, so that a task never holds more than some copies of a shard
+        parts = max(1, math.ceil(parts / ADDED))
+        counts = counts.withColumn("part", F.pmod("part", F.lit(parts))).groupBy("half", "shard", "part").applyInArrow(add, schema)
+        if parts == 1:
+            return counts.drop("part")
+
+
+def model_basis(counts: DataFrame) -> dict[int, Basis]:
+    """The common part of each half's model; it takes one small row of fixed size per shard."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for half, grams, n in zip(*batch.columns):
+                orders = shortened(unpacked_grams(grams.as_py()), unpacked(n.as_py(), np.int64))
+                rare = np.stack([counts_of_counts(orders[order][1]) for order in range(3, ORDER + 1)])
+                pairs = np.bincount(orders[3][0] & np.uint32((1 << 2 * CLASS_BITS) - 1), minlength=1 << 2 * CLASS_BITS)
+                yield pa.RecordBatch.from_arrays([pa.array([half.as_py()], pa.int32()), pa.array([rare.tobytes()]),
+                                                  pa.array([pairs.tobytes()])], ["half", "rare", "pairs"])
+
+    rare = {half: np.zeros((ORDER - 2, 4), np.int64) for half in (0, 1)}
+    pairs = {half: np.zeros(1 << 2 * CLASS_BITS, np.int64) for half in (0, 1)}
+    for row in counts.select("half", "grams", "counts").mapInArrow(describe, "half int, rare binary, pairs binary").collect():
+        rare[row.half] += np.frombuffer(row.rare, np.int64).reshape(-1, 4)
+        pairs[row.half] += np.frombuffer(row.pairs, np.int64)
+    return {half: Basis(rare[half], pairs[half]) for half in (0, 1)}
 
 
 def coded_blocks(docs: DataFrame) -> DataFrame:
@@ -153,33 +262,47 @@ def _block_grams(codes: bytes, sizes: list[int]) -> tuple[np.ndarray, np.ndarray
     return gram_codes(np.frombuffer(zstandard.decompress(codes), np.uint8), offsets), offsets
 
 
-def block_grams(blocks: DataFrame) -> DataFrame:
-    """``half, block, gram``: the distinct n-grams of each block."""
+def surprises(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """``block, shard, surprise``: minus the log probability of each distinct n-gram of a block, in order, by shard."""
+    shares = max(1, math.ceil(blocks.count() / ASKING))
+    basis = model_basis(counts)
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for half, block, sizes, codes in zip(*batch.columns):
-                grams = np.unique(_block_grams(codes.as_py(), sizes.as_py())[0]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(grams), half.as_py(), np.int32)), pa.array(np.full(len(grams), block.as_py())),
-                     pa.array(grams)], ["half", "block", "gram"])
-
-    return blocks.select("half", "block", "sizes", "codes").mapInArrow(ask, "half int, block long, gram long")
-
-
-def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """``doc_id, lang, perplexity`` of ``docs`` under the model of its half in ``counts``; null without any character."""
-    blocks = written(coded_blocks(docs), "coded_texts")
-    asked = written(block_grams(blocks), "block_grams")
-    answers = asked.join(kneser_ney(counts, asked), ["half", "gram"]).select(
-        "block", F.col("gram").cast("int"), (-F.log(F.greatest("p", F.lit(1e-12)))).cast("float").alias("surprise"))
-
+                grams = np.unique(_block_grams(codes.as_py(), sizes.as_py())[0])
+                rows = [(half.as_py(), block.as_py(), shard, packed_grams(grams[at])) for shard, at in by_shard(grams)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (
+                        pa.int32(), pa.int64(), pa.int32(), pa.binary()))], ["half", "block", "shard", "grams"])
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        grams = concatenated((unpacked_grams(x) for x in shard["grams"].to_pylist()), np.uint32)
+        n = concatenated((unpacked(x, np.int64) for x in shard["counts"].to_pylist()), np.int64)
+        found = []
+        for half, wanted in zip(asked["half"].to_pylist(), asked["grams"].to_pylist()):
+            p = basis[half].probabilities(unpacked_grams(wanted), grams, n)
+            found.append(packed(-np.log(np.maximum(p, 1e-12)).astype(np.float16)))
+        return pa.table([asked["block"], asked["shard"], pa.array(found, pa.binary())], ["block", "shard", "surprise"])
+
+    asked = blocks.select("half", "block", "sizes", "codes").mapInArrow(
+        ask, "half int, block long, shard int, grams binary").withColumn("share", F.pmod("block", F.lit(shares)))
+    copies = counts.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
+    keys = ["half", "shard", "share"]
+    return asked.groupBy(keys).cogroup(copies.groupBy(keys)).applyInArrow(answer, "block long, shard int, surprise binary")
+
+
+def perplexities(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """``doc_id, lang, perplexity`` of the documents in ``blocks`` under the model of their half; null without any character."""
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        grams, surprise = known["gram"].to_numpy(), known["surprise"].to_numpy()
-        order = np.argsort(grams)
-        grams, surprise = grams[order].astype(np.uint32), surprise[order]
+        answers = dict(zip(known["shard"].to_pylist(), known["surprise"].to_pylist()))
         parts = []
         for ids, langs, sizes, codes in zip(*(texts[c].combine_chunks() for c in ("ids", "langs", "sizes", "codes"))):
             own, offsets = _block_grams(codes.as_py(), sizes.as_py())
+            grams = np.unique(own)
+            surprise = np.zeros(len(grams), np.float32)
+            for shard, at in by_shard(grams):
+                surprise[at] = unpacked(answers[shard], np.float16)
             running = np.zeros(len(own) + 1)
             for a in range(0, len(own), 1 << 20):
                 running[a + 1:a + 1 + (1 << 20)] = surprise[np.searchsorted(grams, own[a:a + (1 << 20)])]
@@ -190,8 +313,9 @@ def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
                                   ["doc_id", "lang", "perplexity"]))
         return pa.concat_tables(parts)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    id_type = blocks.schema["ids"].dataType.elementType.simpleString()
+    texts = blocks.select("block", "ids", "langs", "sizes", "codes")
+    return texts.groupBy("block").cogroup(surprises(blocks, counts).groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, lang string, perplexity double")
 
 
@@ -206,9 +330,9 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     a character is kept.
     """
     trusted = trusted_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
-    lessons = docs.join(trusted, "doc_id", "left_semi").select((1 - half_of()).alias("half"), "text")
-    counts = written(count_grams(lessons), "gram_counts")
-    scored = written(perplexities(docs, counts), "perplexities")
+    blocks = written(coded_blocks(docs), "coded_texts")
+    counts = written(count_grams(blocks, trusted.select("doc_id")), "gram_counts")
+    scored = written(perplexities(blocks, counts), "perplexities")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold")
     known = scored.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
     by_language = known.where("lang is not null").groupBy("lang").agg(limit)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +13,16 @@ from pyspark.sql import functions as F
 
 from shopscope.llm import byte_bpe
 from shopscope.llm.language_id import codewords, document_languages, identify_languages, train_language_model
-from shopscope.llm.quality_model import count_grams, half_of, kneser_ney, score_document_quality, score_quality
+from shopscope.llm.quality_model import (
+    by_shard,
+    coded_blocks,
+    count_grams,
+    model_basis,
+    score_document_quality,
+    score_quality,
+    unpacked,
+    unpacked_grams,
+)
 from shopscope.llm.source_mixing import mix_sources, source_targets
 from tests.llm.texts import documents, nothing
 
@@ -48,13 +58,46 @@ def test_quality_keeps_trusted_texts_and_rejects_noise(spark, data_root):
     assert kept[1] > 0.97 and kept[0] < 0.5
 
 
-def test_next_character_probabilities_sum_to_one(spark):
+def test_next_character_probabilities(spark):
+    """They sum to one in every context and equal those worked out from the definition, n-gram by n-gram."""
     docs, _ = documents(spark)
-    counts = count_grams(docs.select(half_of().alias("half"), "text"))
-    every_next = F.explode(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: F.shiftleft(F.shiftright("gram", 5), 5) + i))
-    model = kneser_ney(counts, counts.select("half", every_next.alias("gram")))
-    sums = model.groupBy("half", F.shiftright("gram", 5)).agg(F.sum("p").alias("p")).agg(F.min("p"), F.max("p")).first()
-    assert sums[0] == pytest.approx(1) and sums[1] == pytest.approx(1)
+    blocks = coded_blocks(docs).cache()
+    counts = count_grams(blocks, docs.select("doc_id")).cache()
+    basis = model_basis(counts)
+    shards = {(r.half, r.shard): (unpacked_grams(r.grams), unpacked(r.counts, np.int64)) for r in counts.collect()}
+    assert {half for half, _ in shards} == {0, 1}
+    for half in (0, 1):
+        tables = {6: Counter()}
+        for (of, _), (grams, n) in shards.items():
+            tables[6].update(dict(zip(grams.tolist(), n.tolist())) if of == half else {})
+        for order in range(5, 0, -1):
+            tables[order] = Counter(gram & ((1 << 5 * order) - 1) for gram in tables[order + 1])
+        held, sums = {}, {}
+        for order, table in tables.items():
+            a, b, c, d = (max(1, sum(n == i for n in table.values())) for i in (1, 2, 3, 4))
+            y = a / (a + 2 * b)
+            held[order] = [0, *(max(0, x) for x in (1 - 2 * y * b / a, 2 - 3 * y * c / b, 3 - 4 * y * d / c))]
+            sums[order] = defaultdict(lambda: [0, 0.0])
+            for gram, n in table.items():
+                sums[order][gram >> 5][0] += n
+                sums[order][gram >> 5][1] += held[order][min(n, 3)]
+
+        def expected(gram, order):
+            if order == 0:
+                return 1 / 32
+            gram &= (1 << 5 * order) - 1
+            lower, n = expected(gram, order - 1), tables[order][gram]
+            total, rest = sums[order].get(gram >> 5, (0, 0))
+            return (n - held[order][min(n, 3)] + rest * lower) / total if total else lower
+
+        contexts = np.unique(np.array([g >> 5 for g in tables[6]] + [7, 12345, 1 << 24], np.uint32))
+        asked = ((contexts << np.uint32(5))[:, None] + np.arange(32, dtype=np.uint32)).ravel()
+        p = np.zeros(len(asked))
+        for shard, at in by_shard(asked):
+            p[at] = basis[half].probabilities(asked[at], *shards.get((half, shard), (np.zeros(0, np.uint32), np.zeros(0, np.int64))))
+        assert p.reshape(-1, 32).sum(axis=1) == pytest.approx(1)
+        some = slice(None, None, 17)
+        assert p[some] == pytest.approx([expected(g, 6) for g in asked[some].tolist()])
 
 
 def test_quality_without_trusted_texts(spark):
