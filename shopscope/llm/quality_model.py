@@ -101,6 +101,30 @@ def unpacked_grams(data: bytes) -> np.ndarray:
     return np.cumsum(unpacked(data, np.uint32), dtype=np.uint32)
 
 
+def counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct n-grams and how often each occurs."""
+    grams = np.sort(grams)
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(grams)), bool), grams[1:] != grams[:-1])))
+    return grams[first], np.diff(first, append=len(grams))
+
+
+class Places:
+    """Tells where n-grams stand in a sorted array that holds them all, by a bitmap of all possible n-grams."""
+
+    def __init__(self, grams: np.ndarray):
+        words, first = np.unique(grams >> np.uint32(6), return_index=True)
+        self.before = np.zeros(1 << (CLASS_BITS * ORDER - 6), np.int32)
+        self.bits = np.zeros(len(self.before), np.uint64)
+        if len(grams):
+            self.before[words] = first
+            self.bits[words] = np.bitwise_or.reduceat(np.uint64(1) << (grams & np.uint32(63)).astype(np.uint64), first)
+
+    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
+        words = grams >> np.uint32(6)
+        lower = (np.uint64(1) << (grams & np.uint32(63)).astype(np.uint64)) - np.uint64(1)
+        return self.before[words] + np.bitwise_count(self.bits[words] & lower)
+
+
 def by_shard(grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The shards that ``grams`` belong to, each with the places of its n-grams."""
     shard = (((grams >> np.uint32(CLASS_BITS)) & np.uint32((1 << 2 * CLASS_BITS) - 1)) % np.uint32(SHARDS)).astype(np.uint8)
@@ -183,17 +207,23 @@ def count_grams(blocks: DataFrame, trusted: DataFrame) -> DataFrame:
     ``half`` is the half of the documents that these counts judge: the one that
     the texts are not in.
     """
-    places = blocks.select("block", F.posexplode("ids").alias("place", "doc_id")).join(trusted, "doc_id").groupBy(
-        "block").agg(F.collect_list("place").alias("places"))
+    def mark(places: pa.Table) -> pa.Table:
+        chosen = places["place"].to_numpy()
+        taken = np.zeros(chosen.max() + 1, bool)
+        taken[chosen] = True
+        return pa.table([places["block"].slice(0, 1), pa.array([np.packbits(taken).tobytes()])], ["block", "places"])
+
+    # One bit per text: small enough to go to the blocks, up to the session's limit for broadcast joins.
+    places = written(blocks.select("block", F.posexplode("ids").alias("place", "doc_id")).join(trusted, "doc_id").select(
+        "block", "place").groupBy("block").applyInArrow(mark, "block long, places binary"), "trusted_places")
     lessons = blocks.select("half", "block", "sizes", "codes").join(places, "block")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, half, sizes, codes, chosen in zip(*batch.columns):
                 own, offsets = _block_grams(codes.as_py(), sizes.as_py())
-                taken = np.zeros(len(offsets) - 1, bool)
-                taken[chosen.values.to_numpy()] = True
-                grams, n = np.unique(own[np.repeat(taken, np.diff(offsets))], return_counts=True)
+                taken = np.unpackbits(np.frombuffer(chosen.as_py(), np.uint8), count=len(offsets) - 1).view(bool)
+                grams, n = counted(own[np.repeat(taken, np.diff(offsets))])
                 rows = [(1 - half.as_py(), shard, block.as_py(), packed_grams(grams[at]), packed(n[at]))
                         for shard, at in by_shard(grams)]
                 if rows:
@@ -270,7 +300,7 @@ def surprises(blocks: DataFrame, counts: DataFrame) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for half, block, sizes, codes in zip(*batch.columns):
-                grams = np.unique(_block_grams(codes.as_py(), sizes.as_py())[0])
+                grams, _ = counted(_block_grams(codes.as_py(), sizes.as_py())[0])
                 rows = [(half.as_py(), block.as_py(), shard, packed_grams(grams[at])) for shard, at in by_shard(grams)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (
@@ -299,13 +329,13 @@ def perplexities(blocks: DataFrame, counts: DataFrame) -> DataFrame:
         parts = []
         for ids, langs, sizes, codes in zip(*(texts[c].combine_chunks() for c in ("ids", "langs", "sizes", "codes"))):
             own, offsets = _block_grams(codes.as_py(), sizes.as_py())
-            grams = np.unique(own)
+            grams, _ = counted(own)
             surprise = np.zeros(len(grams), np.float32)
             for shard, at in by_shard(grams):
                 surprise[at] = unpacked(answers[shard], np.float16)
-            running = np.zeros(len(own) + 1)
+            place, running = Places(grams), np.zeros(len(own) + 1)
             for a in range(0, len(own), 1 << 20):
-                running[a + 1:a + 1 + (1 << 20)] = surprise[np.searchsorted(grams, own[a:a + (1 << 20)])]
+                running[a + 1:a + 1 + (1 << 20)] = surprise[place[own[a:a + (1 << 20)]]]
             np.cumsum(running, out=running)
             size = np.diff(offsets)
             mean = (running[offsets[1:]] - running[offsets[:-1]]) / np.maximum(1, size)
