@@ -108,23 +108,6 @@ def counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[first], np.diff(first, append=len(grams))
 
 
-class Places:
-    """Tells where n-grams stand in a sorted array that holds them all, by a bitmap of all possible n-grams."""
-
-    def __init__(self, grams: np.ndarray):
-        words, first = np.unique(grams >> np.uint32(6), return_index=True)
-        self.before = np.zeros(1 << (CLASS_BITS * ORDER - 6), np.int32)
-        self.bits = np.zeros(len(self.before), np.uint64)
-        if len(grams):
-            self.before[words] = first
-            self.bits[words] = np.bitwise_or.reduceat(np.uint64(1) << (grams & np.uint32(63)).astype(np.uint64), first)
-
-    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
-        words = grams >> np.uint32(6)
-        lower = (np.uint64(1) << (grams & np.uint32(63)).astype(np.uint64)) - np.uint64(1)
-        return self.before[words] + np.bitwise_count(self.bits[words] & lower)
-
-
 def by_shard(grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The shards that ``grams`` belong to, each with the places of its n-grams."""
     shard = (((grams >> np.uint32(CLASS_BITS)) & np.uint32((1 << 2 * CLASS_BITS) - 1)) % np.uint32(SHARDS)).astype(np.uint8)
@@ -333,9 +316,11 @@ def perplexities(blocks: DataFrame, counts: DataFrame) -> DataFrame:
             surprise = np.zeros(len(grams), np.float32)
             for shard, at in by_shard(grams):
                 surprise[at] = unpacked(answers[shard], np.float16)
-            place, running = Places(grams), np.zeros(len(own) + 1)
+            running = np.zeros(len(own) + 1)
             for a in range(0, len(own), 1 << 20):
-                running[a + 1:a + 1 + (1 << 20)] = surprise[place[own[a:a + (1 << 20)]]]
+                part = own[a:a + (1 << 20)]
+                order = np.argsort(part)  # looking up neighbours one after the other is several times faster
+                running[a + 1 + order] = surprise[np.searchsorted(grams, part[order])]
             np.cumsum(running, out=running)
             size = np.diff(offsets)
             mean = (running[offsets[1:]] - running[offsets[:-1]]) / np.maximum(1, size)
