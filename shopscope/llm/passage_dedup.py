@@ -108,7 +108,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _pack(*arrays: np.ndarray) -> list[bytes]:
-    return [zstandard.compress(np.ascontiguousarray(a).tobytes(), 3) for a in arrays]
+    return [zstandard.compress(np.ascontiguousarray(a).tobytes(), 6) for a in arrays]
 
 
 def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
