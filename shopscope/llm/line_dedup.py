@@ -1,12 +1,11 @@
-"""Removing runs of lines that repeat earlier ones, found by winnowing.
-
-Every ``RUN`` consecutive lines of a document form a gram.  Of each ``WINDOW``
-consecutive grams the one with the least hash is a fingerprint, so two copies
-of a run of ``RUN + WINDOW - 1`` lines always share one.  A long line is a
-fingerprint by itself.  Each fingerprint is joined with its earliest occurrence
-in the corpus only, which keeps the join linear however often a run repeats.
-The match is then extended both ways over the lines next to the fingerprint;
-beyond them the next fingerprint takes over.  Later copies are deleted.
+"""Removing runs of lines that repeat earlier ones.
+
+A run of lines repeats exactly when each pair of neighbouring lines in it does.
+So every such pair gets a hash, and a long line gets one by itself.  Each hash is
+joined with its earliest place in the corpus only, which keeps the join linear
+however often a run repeats: any later place has an earlier copy.  The lines of
+later places are deleted.  No choice among the hashes is made, so it does not
+matter which documents share which part of a run.
 """
 
 from __future__ import annotations
@@ -16,44 +15,17 @@ from pyspark.sql import functions as F
 
 from shopscope.llm.tables import read, written
 
-#: Lines of a gram, and grams of a window.
-RUN = 2
-WINDOW = 2
-
 #: A line with this many characters is long enough to count as a repeated passage alone.
 LONG_LINE = 200
 
 
-def _fingerprints(lines: Column) -> Column:
-    """The fingerprints of a document's lines as structs of hash, first line and number of lines."""
-    n = F.size(lines)
-
-    def gram(i: Column) -> Column:
-        return F.xxhash64(F.transform(F.slice(lines, i, F.lit(RUN)), lambda x: x["hash"]))
-
-    grams = F.when(n >= RUN, F.transform(F.sequence(F.lit(1), n - RUN + 1), gram)).otherwise(F.array().cast("array<bigint>"))
-
-    def chosen(hashes: Column) -> Column:
-        last = F.greatest(F.lit(1), F.size(hashes) - WINDOW + 1)
-        minima = F.transform(F.sequence(F.lit(1), last), lambda j: F.struct(
-            F.array_min(F.slice(hashes, j, F.lit(WINDOW))).alias("least"), j.alias("from")))
-        places = F.transform(minima, lambda m: m["from"] + F.array_position(
-            F.slice(hashes, m["from"], F.lit(WINDOW)), m["least"]).cast("int") - 1)
-        return F.transform(F.array_distinct(places), lambda i: F.struct(
-            F.element_at(hashes, i).alias("hash"), i.alias("at"), F.lit(RUN).alias("n")))
-
-    runs = F.transform(F.filter(F.array(grams), lambda g: F.size(g) > 0), chosen)
-    alone = F.filter(F.transform(lines, lambda x, i: F.struct(
-        F.when(x["size"] >= LONG_LINE, x["hash"]).alias("hash"), (i + 1).alias("at"), F.lit(1).alias("n"))),
-        lambda f: f["hash"].isNotNull())
-    return F.concat(F.flatten(runs), alone)
-
-
-def _agreeing(a: Column, b: Column) -> Column:
-    """How many elements two arrays have in common before they first differ."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    first_difference = F.array_position(same, F.lit(False))
-    return F.when(first_difference == 0, F.size(same)).otherwise(first_difference - 1).cast("int")
+def _passages(lines: Column) -> Column:
+    """The pairs of neighbouring lines and the long lines of a document as structs of hash, first and last line."""
+    pairs = F.zip_with(lines, F.slice(lines, F.lit(2), F.size(lines)), lambda x, y: F.struct(
+        F.xxhash64(x["hash"], y["hash"]).alias("hash"), x["line"].alias("first"), y["line"].alias("last")))
+    alone = F.transform(F.filter(lines, lambda x: x["size"] >= LONG_LINE), lambda x: F.struct(
+        x["hash"].alias("hash"), x["line"].alias("first"), x["line"].alias("last")))
+    return F.concat(F.filter(pairs, lambda p: p["last"].isNotNull()), alone)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -65,29 +37,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         i.alias("line"), F.length(x).alias("size"), F.trim(F.regexp_replace(x, r"[\x09-\x0D]", " ")).alias("body")))
     lines = F.transform(F.filter(split, lambda x: x["body"] != ""), lambda x: F.struct(
         x["line"].alias("line"), x["size"].alias("size"), F.xxhash64(x["body"]).alias("hash")))
-    reach = RUN + WINDOW - 2
-
-    def hashes(start: Column, length: Column | int) -> Column:
-        return F.transform(F.slice("lines", start, length), lambda x: x["hash"])
-
-    found = docs.select("doc_id", F.xxhash64("text").alias("body"), lines.alias("lines")).withColumn(
-        "print", F.explode(_fingerprints(F.col("lines"))))
-    start, length = F.col("print")["at"], F.col("print")["n"]
-    before = F.least(F.lit(reach), start - 1)
-    prints = written(found.select(
-        F.col("print")["hash"].alias("hash"), length.alias("n"), "doc_id", "body", start.alias("at"),
-        F.reverse(hashes(start - before, before)).alias("before"), hashes(start + length, reach).alias("after"),
-        F.transform(F.slice("lines", start - before, before + length + reach), lambda x: x["line"]).alias("numbers"),
-    ), "line_prints")
-
-    place = F.struct("doc_id", "body", "at", "before", "after")
-    first = written(prints.groupBy("hash", "n").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where(
-        "copies > 1").drop("copies"), "first_lines")
-    later = prints.join(first, ["hash", "n"]).where(
-        F.struct("doc_id", "body", "at") > F.struct("first.doc_id", "first.body", "first.at"))
-    back, ahead = _agreeing(F.col("before"), F.col("first.before")), _agreeing(F.col("after"), F.col("first.after"))
-    matched = F.slice("numbers", F.size("before") - back + 1, back + F.col("n") + ahead)
-    return later.select("doc_id", "body", F.explode(matched).alias("line")).groupBy("doc_id", "body").agg(
+    passages = written(docs.select("doc_id", F.xxhash64("text").alias("body"), lines.alias("lines")).select(
+        "doc_id", "body", F.inline(_passages(F.col("lines")))), "line_passages")
+
+    place = F.struct("doc_id", "body", "first")
+    earliest = written(passages.groupBy("hash").agg(F.min(place).alias("earliest"), F.count("*").alias("copies")).where(
+        "copies > 1").drop("copies"), "earliest_passages")
+    later = passages.join(earliest, "hash").where(place > F.col("earliest"))
+    return later.select("doc_id", "body", F.explode(F.array("first", "last")).alias("line")).groupBy("doc_id", "body").agg(
         F.collect_set("line").alias("lines"))
 
 

@@ -83,6 +83,15 @@ def test_repeated_runs_of_lines_are_cut(spark):
                    6: (rows[5][1], 0), 7: ("other", 1), 8: ("p\nq\nr\ns", 3), 9: ("", 4)}
 
 
+def test_a_run_is_cut_whole_if_its_parts_are_older(spark):
+    rows = []
+    for i in range(40):  # the middle of each run also stands in a document before the first whole copy
+        a, b, c, d = (f"{x}{i}" for x in "abcd")
+        rows += [(i, f"x{i}\n{b}\n{c}\ny{i}"), (100 + i, "\n".join((a, b, c, d))), (200 + i, "\n".join((a, b, c, d)))]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: t if i < 100 else f"a{i - 100}\nd{i - 100}" if i < 200 else "" for i, t in rows}
+
+
 def test_empty_tables(spark):
     for work in (exact_duplicates, remove_repeated_lines, passage_dedup.remove_repeated_passages, near_duplicates.near_duplicates):
         assert work(nothing(spark)).collect() == []
