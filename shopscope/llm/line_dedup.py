@@ -51,7 +51,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated runs of lines cut from ``text``, and two more columns.
 
-    ``n_lines`` counts the lines and ``n_removed`` those that were cut.  A run
+    ``n_lines`` counts the lines and ``n_removed`` those that were cut.  The
+    shortest run that is cut has two lines, of any length, or is a single line of
+    ``LONG_LINE`` characters; a shorter line that repeats alone stays.  A run
     repeats when its lines follow each other in the same way in a document with
     a smaller ``doc_id``, or further up in the same one; white space around a
     line does not matter, and blank lines are neither compared nor cut.  A null

@@ -92,6 +92,13 @@ def test_a_run_is_cut_whole_if_its_parts_are_older(spark):
     assert got == {i: t if i < 100 else f"a{i - 100}\nd{i - 100}" if i < 200 else "" for i, t in rows}
 
 
+def test_two_repeated_lines_are_always_cut(spark):
+    rows = [(i, f"a{i}\nb{i}\nc{i}\nd{i}") for i in range(40)] + [(100 + i, f"e{i}\nb{i}\nc{i}\nf{i}") for i in range(40)]
+    rows += [(200 + i, f"g{i}\nb{i}\nh{i}") for i in range(40)]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: f"e{i - 100}\nf{i - 100}" if 100 <= i < 200 else t for i, t in rows}
+
+
 def test_empty_tables(spark):
     for work in (exact_duplicates, remove_repeated_lines, passage_dedup.remove_repeated_passages, near_duplicates.near_duplicates):
         assert work(nothing(spark)).collect() == []
