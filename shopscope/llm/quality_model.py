@@ -1,8 +1,9 @@
 """Quality filter by the perplexity of an n-gram model of trusted text.
 
 An interpolated modified Kneser-Ney model over characters is trained on all
-trusted texts.  Characters fall into 32 classes, so an n-gram is one integer.
-The n-gram counts grow with the trusted texts and never leave the cluster: they
+trusted texts.  A letter of the common alphabets is one symbol, any other
+character two or four, and no two characters are written alike; only case and the
+kind of white space are ignored.  Six symbols fit one integer.  The n-gram counts grow with the trusted texts and never leave the cluster: they
 are dealt into shards by the two characters before the last.  All that the
 orders from three up need to know about an n-gram lies in its shard.
 
@@ -29,17 +30,18 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.llm.byte_arrays import LOWER, WHITESPACE, concatenated, text_chunks
+from shopscope.llm.byte_arrays import WHITESPACE, concatenated, mix, text_chunks
 from shopscope.llm.tables import read, written
 
 ORDER = 6
-CLASS_BITS = 5
+SYMBOL_BITS = 10
 
 #: Bytes of text in a block; a longer text is a block by itself.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 
-#: Shards of the n-gram counts of each half.
+#: Least number of shards of the n-gram counts of each half, and the blocks of text for which there is one shard more.
 SHARDS = 127
+SHARD_BLOCKS = 32
 
 #: Partial counts that are added up at once, and blocks that ask one copy of a shard.
 ADDED = 64
@@ -49,24 +51,54 @@ ASKING = 512
 QUANTILE = 0.99
 SLACK = 1.15
 
-#: Class of each byte: 0 white space, 1-26 letters, 27 digits, 28 punctuation, 29 other ASCII, 30-31 other characters.
-CLASSES = np.full(256, 29, np.uint8)
-CLASSES[list(WHITESPACE)] = 0
-CLASSES[ord("a"):ord("z") + 1] = np.arange(1, 27)
-CLASSES[ord("0"):ord("9") + 1] = 27
-CLASSES[list(b".,;:!?'\"()-")] = 28
-CLASSES[0x80:0xC0] = 31
-CLASSES[0xC0:] = 30
+#: Characters with a symbol of their own: Latin, Greek and Cyrillic, Hebrew, Arabic, Devanagari, Thai, dashes and quotes.
+ALPHABETS = ((0, 0x180), (0x370, 0x460), (0x5D0, 0x5EB), (0x620, 0x660), (0x900, 0x970), (0xE00, 0xE5C), (0x2010, 0x2028))
 
+#: The first symbol of UTF-16 units without a symbol of their own is this plus their upper 6 bits; the second is the lower 10.
+PAIRED = (1 << SYMBOL_BITS) - 64
 
-def gram_codes(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each character; what lies before a text counts as white space."""
-    codes = classes.astype(np.uint32)
+
+def _first_symbols() -> np.ndarray:
+    """The first symbol of each UTF-16 unit; white space is 0, and capital letters are as small ones."""
+    units = np.arange(1 << 16)
+    symbols = PAIRED + (units >> SYMBOL_BITS)
+    alone = np.concatenate([np.arange(a, b) for a, b in ALPHABETS])
+    symbols[alone] = np.arange(1, len(alone) + 1)
+    symbols[list(WHITESPACE)] = 0
+    return symbols[SMALL].astype(np.uint16)
+
+
+#: The small letter of each UTF-16 unit, or the unit itself.
+SMALL = np.array([ord(x) if len(x := chr(i).lower()) == 1 else i for i in range(1 << 16)], np.uint16)
+FIRST_SYMBOL = _first_symbols()
+
+
+def symbols_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of texts that lie end to end in ``data``, and how many each text has."""
+    texts = [data[a:b].tobytes().decode("utf-8", "replace").encode("utf-16-le")
+             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+    units = np.frombuffer(b"".join(texts), np.uint16)
+    first = FIRST_SYMBOL[units]
+    ends = np.concatenate(([0], np.cumsum(1 + (first >= PAIRED))))
+    symbols = np.empty(ends[-1], np.uint16)
+    symbols[ends[1:] - 1] = SMALL[units] & np.uint16((1 << SYMBOL_BITS) - 1)
+    symbols[ends[:-1]] = first
+    return symbols, np.diff(ends[np.concatenate(([0], np.cumsum([len(x) // 2 for x in texts], dtype=np.int64)))])
+
+
+def low_bits(symbols: int) -> np.uint64:
+    """The mask of the last ``symbols`` symbols of an n-gram."""
+    return np.uint64((1 << SYMBOL_BITS * symbols) - 1)
+
+
+def gram_codes(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each symbol; what lies before a text counts as white space."""
+    codes = symbols.astype(np.uint64)
     for back in range(1, ORDER):
-        codes[back:] |= classes[:-back].astype(np.uint32) << np.uint32(CLASS_BITS * back)
+        codes[back:] |= symbols[:-back].astype(np.uint64) << np.uint64(SYMBOL_BITS * back)
     for i in range(ORDER - 1):
         near_start = offsets[:-1] + i
-        codes[near_start[near_start < offsets[1:]]] &= np.uint32((1 << (CLASS_BITS * (i + 1))) - 1)
+        codes[near_start[near_start < offsets[1:]]] &= low_bits(i + 1)
     return codes
 
 
@@ -82,9 +114,9 @@ def by_half(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
             yield half, batch.filter(pc.equal(batch.column(0), half)).select(range(1, batch.num_columns))
 
 
-def packed(values: np.ndarray) -> bytes:
+def packed(values: np.ndarray, level: int = 3) -> bytes:
     """Compressed numbers, with their first bytes together, then their second bytes, and so on."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 3)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), level)
 
 
 def unpacked(data: bytes, dtype: type) -> np.ndarray:
@@ -98,7 +130,7 @@ def packed_grams(grams: np.ndarray) -> bytes:
 
 
 def unpacked_grams(data: bytes) -> np.ndarray:
-    return np.cumsum(unpacked(data, np.uint32), dtype=np.uint32)
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
 
 
 def counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +140,16 @@ def counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[first], np.diff(first, append=len(grams))
 
 
-def by_shard(grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def shard_count(blocks: int) -> int:
+    """How many shards the n-gram counts of a half have, given the blocks of text."""
+    return max(SHARDS, math.ceil(blocks / SHARD_BLOCKS))
+
+
+def by_shard(grams: np.ndarray, shards: int = SHARDS) -> Iterator[tuple[int, np.ndarray]]:
     """The shards that ``grams`` belong to, each with the places of its n-grams."""
-    shard = (((grams >> np.uint32(CLASS_BITS)) & np.uint32((1 << 2 * CLASS_BITS) - 1)) % np.uint32(SHARDS)).astype(np.uint8)
+    shard = (mix((grams >> np.uint64(SYMBOL_BITS)) & low_bits(2)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
-    edges = np.searchsorted(shard[order], np.arange(SHARDS + 1))
+    edges = np.searchsorted(shard[order], np.arange(shards + 1))
     for i, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
         if b > a:
             yield i, order[a:b]
@@ -137,7 +174,7 @@ def shortened(grams: np.ndarray, n: np.ndarray) -> dict[int, tuple[np.ndarray, n
     """
     orders = {ORDER: (grams, n)}
     for order in range(ORDER - 1, 2, -1):
-        orders[order] = np.unique(orders[order + 1][0] & np.uint32((1 << CLASS_BITS * order) - 1), return_counts=True)
+        orders[order] = counted(orders[order + 1][0] & low_bits(order))
     return orders
 
 
@@ -148,38 +185,33 @@ def found_in(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Basis:
-    """What all shards of a half's model share: the discounts of each order and the probabilities of pairs."""
+    """What all shards of a half's model share: the discounts of each order, the counts of pairs and the single probabilities."""
 
     def __init__(self, rare: np.ndarray, pairs: np.ndarray):
-        self.held_back = {order: discounts(n) for order, n in zip(range(3, ORDER + 1), rare)}
-        pairs = pairs.reshape(1 << CLASS_BITS, -1)
-        single = self._dense(np.count_nonzero(pairs, axis=0)[None], np.full(1, 1.0 / (1 << CLASS_BITS)))
-        self.pairs = self._dense(pairs, single).ravel()
-
-    @staticmethod
-    def _dense(n: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        self.pairs = np.flatnonzero(pairs).astype(np.uint64), pairs[pairs > 0]
+        self.held_back = {order: discounts(n) for order, n in zip(range(2, ORDER + 1), [counts_of_counts(self.pairs[1]), *rare])}
+        n = np.count_nonzero(pairs.reshape(1 << SYMBOL_BITS, -1), axis=0)
         held = discounts(counts_of_counts(n))[np.minimum(n, 3)]
-        total = n.sum(axis=1, keepdims=True)
-        return np.where(total > 0, (n - held + held.sum(axis=1, keepdims=True) * lower) / np.maximum(1, total), lower)
+        self.single = (n - held + held.sum() / len(n)) / n.sum() if n.any() else np.full(len(n), 1 / len(n))
 
     def probabilities(self, asked: np.ndarray, grams: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """The probability of the last character of each n-gram in ``asked`` given the others, from its shard's counts.
+        """The probability of the last symbol of each n-gram in ``asked`` given the others, from its shard's counts.
 
         An n-gram that was never counted gets what its context holds back for
         the next lower order.
         """
-        p = self.pairs[asked & np.uint32((1 << 2 * CLASS_BITS) - 1)]
-        if not len(grams):
-            return p
-        orders = shortened(grams, n)
-        for order in range(3, ORDER + 1):
+        p = self.single[asked & low_bits(1)]
+        orders = {2: self.pairs} | shortened(grams, n)
+        for order in range(2, ORDER + 1):
             keys, n = orders[order]
+            if not len(keys):
+                continue
             held = self.held_back[order][np.minimum(n, 3)]
-            contexts, first = np.unique(keys >> np.uint32(CLASS_BITS), return_index=True)
+            contexts, first = np.unique(keys >> np.uint64(SYMBOL_BITS), return_index=True)
             total, rest = np.add.reduceat(n, first), np.add.reduceat(held, first)
-            own = asked & np.uint32((1 << CLASS_BITS * order) - 1)
+            own = asked & low_bits(order)
             at, counted = found_in(keys, own)
-            context, known = found_in(contexts, own >> np.uint32(CLASS_BITS))
+            context, known = found_in(contexts, own >> np.uint64(SYMBOL_BITS))
             p = np.where(known, (np.where(counted, n[at] - held[at], 0.0) + rest[context] * p) / total[context], p)
         return p
 
@@ -208,7 +240,7 @@ def count_grams(blocks: DataFrame, trusted: DataFrame) -> DataFrame:
                 taken = np.unpackbits(np.frombuffer(chosen.as_py(), np.uint8), count=len(offsets) - 1).view(bool)
                 grams, n = counted(own[np.repeat(taken, np.diff(offsets))])
                 rows = [(1 - half.as_py(), shard, block.as_py(), packed_grams(grams[at]), packed(n[at]))
-                        for shard, at in by_shard(grams)]
+                        for shard, at in by_shard(grams, shards)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (
                         pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))], names)
@@ -224,8 +256,9 @@ def count_grams(blocks: DataFrame, trusted: DataFrame) -> DataFrame:
 
     names = ["half", "shard", "part", "grams", "counts"]
     schema = "half int, shard int, part long, grams binary, counts binary"
-    counts = lessons.select("block", "half", "sizes", "codes", "places").mapInArrow(count, schema)
     parts = blocks.count()
+    shards = shard_count(parts)
+    counts = lessons.select("block", "half", "sizes", "codes", "places").mapInArrow(count, schema)
     while True:  # a few parts at a time, so that a task never holds more than some copies of a shard
         parts = max(1, math.ceil(parts / ADDED))
         counts = counts.withColumn("part", F.pmod("part", F.lit(parts))).groupBy("half", "shard", "part").applyInArrow(add, schema)
@@ -234,34 +267,37 @@ def count_grams(blocks: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def model_basis(counts: DataFrame) -> dict[int, Basis]:
-    """The common part of each half's model; it takes one small row of fixed size per shard."""
+    """The common part of each half's model; it takes one small row per shard."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for half, grams, n in zip(*batch.columns):
                 orders = shortened(unpacked_grams(grams.as_py()), unpacked(n.as_py(), np.int64))
                 rare = np.stack([counts_of_counts(orders[order][1]) for order in range(3, ORDER + 1)])
-                pairs = np.bincount(orders[3][0] & np.uint32((1 << 2 * CLASS_BITS) - 1), minlength=1 << 2 * CLASS_BITS)
-                yield pa.RecordBatch.from_arrays([pa.array([half.as_py()], pa.int32()), pa.array([rare.tobytes()]),
-                                                  pa.array([pairs.tobytes()])], ["half", "rare", "pairs"])
+                pairs, before = counted(orders[3][0] & low_bits(2))
+                yield pa.RecordBatch.from_arrays([pa.array([half.as_py()], pa.int32()), *(pa.array([x]) for x in (
+                    rare.tobytes(), packed_grams(pairs), packed(before)))], ["half", "rare", "pairs", "before"])
 
     rare = {half: np.zeros((ORDER - 2, 4), np.int64) for half in (0, 1)}
-    pairs = {half: np.zeros(1 << 2 * CLASS_BITS, np.int64) for half in (0, 1)}
-    for row in counts.select("half", "grams", "counts").mapInArrow(describe, "half int, rare binary, pairs binary").collect():
+    pairs = {half: np.zeros(1 << 2 * SYMBOL_BITS, np.int64) for half in (0, 1)}
+    for row in counts.select("half", "grams", "counts").mapInArrow(
+            describe, "half int, rare binary, pairs binary, before binary").collect():
         rare[row.half] += np.frombuffer(row.rare, np.int64).reshape(-1, 4)
-        pairs[row.half] += np.frombuffer(row.pairs, np.int64)
+        pairs[row.half][unpacked_grams(row.pairs)] += unpacked(row.before, np.int64)
     return {half: Basis(rare[half], pairs[half]) for half in (0, 1)}
 
 
 def coded_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id, lang, text``) in blocks of one half: ``half, block, ids, langs, sizes, codes``, with the texts as classes."""
+    """``docs`` (``doc_id, lang, text``) in blocks of one half: ``half, block, ids, langs, sizes, codes``, with the texts as symbols."""
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for half, batch in by_half(batches):
-            for a, b, data, offsets in text_chunks(batch.column(2), BLOCK_BYTES):
+            for a, b, _, _ in text_chunks(batch.column(2), BLOCK_BYTES):
+                symbols, sizes = map(np.concatenate, zip(*(
+                    symbols_of(data, offsets) for _, _, data, offsets in text_chunks(batch.column(2).slice(a, b - a)))))
                 lists = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), c) for c in (
-                    batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(np.diff(offsets)))]
+                    batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(sizes))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([half], pa.int32()), pa.array([secrets.randbits(62)]), *lists,
-                     pa.array([zstandard.compress(CLASSES[LOWER[data]].tobytes(), 3)])],
+                     pa.array([packed(symbols, 9)])],
                     ["half", "block", "ids", "langs", "sizes", "codes"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -272,25 +308,26 @@ def coded_blocks(docs: DataFrame) -> DataFrame:
 def _block_grams(codes: bytes, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a block's texts and where each text starts and ends."""
     offsets = np.concatenate(([0], np.cumsum(np.array(sizes, np.int64))))
-    return gram_codes(np.frombuffer(zstandard.decompress(codes), np.uint8), offsets), offsets
+    return gram_codes(unpacked(codes, np.uint16), offsets), offsets
 
 
 def surprises(blocks: DataFrame, counts: DataFrame) -> DataFrame:
     """``block, shard, surprise``: minus the log probability of each distinct n-gram of a block, in order, by shard."""
-    shares = max(1, math.ceil(blocks.count() / ASKING))
+    n_blocks = blocks.count()
+    shares, shards = max(1, math.ceil(n_blocks / ASKING)), shard_count(n_blocks)
     basis = model_basis(counts)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for half, block, sizes, codes in zip(*batch.columns):
                 grams, _ = counted(_block_grams(codes.as_py(), sizes.as_py())[0])
-                rows = [(half.as_py(), block.as_py(), shard, packed_grams(grams[at])) for shard, at in by_shard(grams)]
+                rows = [(half.as_py(), block.as_py(), shard, packed_grams(grams[at])) for shard, at in by_shard(grams, shards)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (
                         pa.int32(), pa.int64(), pa.int32(), pa.binary()))], ["half", "block", "shard", "grams"])
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        grams = concatenated((unpacked_grams(x) for x in shard["grams"].to_pylist()), np.uint32)
+        grams = concatenated((unpacked_grams(x) for x in shard["grams"].to_pylist()))
         n = concatenated((unpacked(x, np.int64) for x in shard["counts"].to_pylist()), np.int64)
         found = []
         for half, wanted in zip(asked["half"].to_pylist(), asked["grams"].to_pylist()):
@@ -307,6 +344,8 @@ def surprises(blocks: DataFrame, counts: DataFrame) -> DataFrame:
 
 def perplexities(blocks: DataFrame, counts: DataFrame) -> DataFrame:
     """``doc_id, lang, perplexity`` of the documents in ``blocks`` under the model of their half; null without any character."""
+    shards = shard_count(blocks.count())
+
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         answers = dict(zip(known["shard"].to_pylist(), known["surprise"].to_pylist()))
         parts = []
@@ -314,7 +353,7 @@ def perplexities(blocks: DataFrame, counts: DataFrame) -> DataFrame:
             own, offsets = _block_grams(codes.as_py(), sizes.as_py())
             grams, _ = counted(own)
             surprise = np.zeros(len(grams), np.float32)
-            for shard, at in by_shard(grams):
+            for shard, at in by_shard(grams, shards):
                 surprise[at] = unpacked(answers[shard], np.float16)
             running = np.zeros(len(own) + 1)
             for a in range(0, len(own), 1 << 20):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -20,6 +21,7 @@ from shopscope.llm.quality_model import (
     model_basis,
     score_document_quality,
     score_quality,
+    symbols_of,
     unpacked,
     unpacked_grams,
 )
@@ -58,6 +60,30 @@ def test_quality_keeps_trusted_texts_and_rejects_noise(spark, data_root):
     assert kept[1] > 0.97 and kept[0] < 0.5
 
 
+@pytest.mark.parametrize("letters", ["абвгдежзиклмнопрстуфхцчшы", "αβγδεζηθικλμνξοπρστυφχψω", "的一是不了人我在有他这为之大来以个中上们"])
+def test_random_letters_of_any_script_are_rejected(spark, letters):
+    rng = random.Random(3)  # made-up words; the noise has words of the same lengths
+    words = ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(60)]
+    good = [" ".join(rng.choices(words, k=150)) for _ in range(200)]
+    noise = [" ".join("".join(rng.choices(letters, k=len(w))) for w in text.split()) for text in good[:40]]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(good + noise)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in score_quality(docs, docs.where("doc_id < 150").select("doc_id")).where("kept").collect()}
+    assert len(kept & set(range(150, 200))) >= 48 and not kept & set(range(200, 240))
+
+
+def test_characters_are_told_apart():
+    texts = ["aB é1", "", "\u0416ж中国😀", "\t-2"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    symbols, sizes = symbols_of(data, np.cumsum([0] + [len(t.encode()) for t in texts]))
+    assert sizes.tolist() == [5, 0, 10, 3]
+    parts = np.split(symbols, np.cumsum(sizes)[:-1])
+    assert parts[0][2] == parts[3][0] == 0 and parts[2][0] == parts[2][1]
+    every = [c for c in map(chr, range(0x21, 0x30000)) if c == c.lower() and not 0xD800 <= ord(c) < 0xE000]
+    data = np.frombuffer("".join(every).encode(), np.uint8)
+    symbols, sizes = symbols_of(data, np.cumsum([0] + [len(c.encode()) for c in every]))
+    assert len({x.tobytes() for x in np.split(symbols, np.cumsum(sizes)[:-1])}) == len(every)
+
+
 def test_next_character_probabilities(spark):
     """They sum to one in every context and equal those worked out from the definition, n-gram by n-gram."""
     docs, _ = documents(spark)
@@ -71,7 +97,7 @@ def test_next_character_probabilities(spark):
         for (of, _), (grams, n) in shards.items():
             tables[6].update(dict(zip(grams.tolist(), n.tolist())) if of == half else {})
         for order in range(5, 0, -1):
-            tables[order] = Counter(gram & ((1 << 5 * order) - 1) for gram in tables[order + 1])
+            tables[order] = Counter(gram & ((1 << 10 * order) - 1) for gram in tables[order + 1])
         held, sums = {}, {}
         for order, table in tables.items():
             a, b, c, d = (max(1, sum(n == i for n in table.values())) for i in (1, 2, 3, 4))
@@ -79,24 +105,24 @@ def test_next_character_probabilities(spark):
             held[order] = [0, *(max(0, x) for x in (1 - 2 * y * b / a, 2 - 3 * y * c / b, 3 - 4 * y * d / c))]
             sums[order] = defaultdict(lambda: [0, 0.0])
             for gram, n in table.items():
-                sums[order][gram >> 5][0] += n
-                sums[order][gram >> 5][1] += held[order][min(n, 3)]
+                sums[order][gram >> 10][0] += n
+                sums[order][gram >> 10][1] += held[order][min(n, 3)]
 
         def expected(gram, order):
             if order == 0:
-                return 1 / 32
-            gram &= (1 << 5 * order) - 1
+                return 1 / 1024
+            gram &= (1 << 10 * order) - 1
             lower, n = expected(gram, order - 1), tables[order][gram]
-            total, rest = sums[order].get(gram >> 5, (0, 0))
+            total, rest = sums[order].get(gram >> 10, (0, 0))
             return (n - held[order][min(n, 3)] + rest * lower) / total if total else lower
 
-        contexts = np.unique(np.array([g >> 5 for g in tables[6]] + [7, 12345, 1 << 24], np.uint32))
-        asked = ((contexts << np.uint32(5))[:, None] + np.arange(32, dtype=np.uint32)).ravel()
+        contexts = np.unique(np.array([g >> 10 for g in tables[6]] + [7, 12345, 1 << 48], np.uint64))
+        asked = ((contexts << np.uint64(10))[:, None] + np.arange(1024, dtype=np.uint64)).ravel()
         p = np.zeros(len(asked))
         for shard, at in by_shard(asked):
-            p[at] = basis[half].probabilities(asked[at], *shards.get((half, shard), (np.zeros(0, np.uint32), np.zeros(0, np.int64))))
-        assert p.reshape(-1, 32).sum(axis=1) == pytest.approx(1)
-        some = slice(None, None, 17)
+            p[at] = basis[half].probabilities(asked[at], *shards.get((half, shard), (np.zeros(0, np.uint64), np.zeros(0, np.int64))))
+        assert p.reshape(-1, 1024).sum(axis=1) == pytest.approx(1)
+        some = np.union1d(np.arange(0, len(asked), 541), np.flatnonzero(np.isin(asked, np.array(list(tables[6]), np.uint64)))[::5])
         assert p[some] == pytest.approx([expected(g, 6) for g in asked[some].tolist()])
 
 
