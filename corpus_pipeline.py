@@ -49,10 +49,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Repeat or leave out whole documents as the mix of sources asks for.
 
     The last document that a source takes counts if at least half of it is taken.
+    Rows are told apart by a number of their own, so null and repeated ids do no harm.
     """
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", copies.alias("_copies")).where("_copies > 0")
-    return docs.where(word_count(F.col("text")) > 0).join(taken, "doc_id").withColumn(
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    taken = mix_sources(numbered, carry=("_row",)).where("taken > 0").select("_row", copies.alias("_copies")).where("_copies > 0")
+    return numbered.where(word_count(F.col("text")) > 0).join(taken, "_row").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 

@@ -59,7 +59,8 @@ def source_targets(sources: DataFrame, budget_share: float = BUDGET_SHARE, most_
 
 
 def mix_sources(docs: DataFrame, quality: Column | None = None, budget_share: float = BUDGET_SHARE,
-                most_epochs: int = MOST_EPOCHS, weights: tuple[float, ...] = SOURCE_WEIGHTS, seed: int = 0) -> DataFrame:
+                most_epochs: int = MOST_EPOCHS, weights: tuple[float, ...] = SOURCE_WEIGHTS, seed: int = 0,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """How many words the mix takes of each document.
 
     ``docs`` needs ``doc_id, text, source``; ``quality`` is a positive weight per
@@ -69,12 +70,13 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, budget_share: fl
     a source of its own.  ``taken`` counts repeats; the last document that a
     source takes may be taken in part, so the sum meets the target to the word.
     Rows that repeat an id share its key and are taken one after the other.
+    The columns named in ``carry`` come along, for instance to tell such rows apart.
     """
     weight = F.greatest(F.coalesce(quality if quality is not None else letter_share(F.col("text")), F.lit(0.0)),
                         F.lit(1e-6))
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / float(1 << 52)
     sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                                (-F.log(uniform) / weight).alias("key")), "source_mixing")
+                                (-F.log(uniform) / weight).alias("key"), *carry), "source_mixing")
 
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = source_targets(totals.select("source", "source_size"), budget_share, most_epochs, weights).join(
@@ -95,7 +97,7 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, budget_share: fl
     rest = F.round(F.col("target")).cast("long") - epochs * F.col("source_size")
     part = F.least(F.col("size"), F.greatest(F.lit(0), rest - F.col("offset") - F.col("inside")))
     return placed.select("doc_id", "source", "size", "source_size", "target",
-                         (epochs * F.col("size") + part).cast("long").alias("taken"))
+                         (epochs * F.col("size") + part).cast("long").alias("taken"), *carry)
 
 
 def mix_all_documents(spark: SparkSession, folder: str) -> DataFrame:
