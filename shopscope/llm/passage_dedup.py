@@ -1,4 +1,4 @@
-"""Removing every byte of a passage that an earlier document has, by prefix-free parsing.
+"""Removing every byte of a passage that an earlier document has, by phrases that the text itself delimits.
 
 A passage is a string of ``length`` bytes.  Rolling hashes of short byte
 strings act as triggers: the least one in a passage decides to which phrase the
