@@ -2,8 +2,8 @@
 
 A document is the set of its distinct shingles (runs of five words).  Documents
 with equal sets are one from the start.  Two sets with a Jaccard similarity of
-75 % have, but for a chance below 2 ** -64, an element in common among the 32
-least hashes of each, so sets are brought together by these elements only.
+75 % have, but for a chance of 2 ** -64, an element in common among the 32 least
+hashes of each; for other similarities the number is chosen alike.  So sets are brought together by these elements only.
 There, signature trees leave the sets that may be similar enough.  Those
 loosely connected groups get their whole shingle sets and go through the trees
 again, now with an exact check of each pair that stays open.
@@ -30,16 +30,20 @@ from shopscope.llm.tables import read, written
 WORDS = 5
 PERCENT = 75
 
-#: Least hashes by which sets are brought together: 0.25 ** 32 == 2 ** -64.
-MEETING_POINTS = 32
-
 #: Sets in a block of a large group, and bytes that a task takes at once.
 BLOCK_SETS = 2048
 DEAL_BYTES = 8 << 20
 
 
-def document_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n, digest, least, bits``: size, identity, least hashes and signature of each shingle set."""
+def meeting_points(percent: int) -> int:
+    """How many least hashes bring two sets of this similarity together but for a chance of at most 2 ** -64."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    return 1 if percent == 100 else math.ceil(-64 / math.log2((100 - percent) / 100))
+
+
+def document_sets(docs: DataFrame, words: int, points: int) -> DataFrame:
+    """``doc_id, n, digest, least, bits``: size, identity, ``points`` least hashes and signature of each shingle set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in text_chunks(batch.column(1)):
@@ -47,7 +51,7 @@ def document_sets(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
-                    pa.array([s[:MEETING_POINTS].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([s[:points].view(np.int64) for s in sets], pa.list_(pa.int64())),
                     pa.array([signature(s) for s in sets])], ["doc_id", "n", "digest", "least", "bits"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -164,7 +168,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     reach, the document's own if there is none.  Ids should be unique; rows
     that repeat one give a row each.  A null id joins no component but its copies'.
     """
-    described = written(document_sets(docs, words), "document_sets")
+    described = written(document_sets(docs, words, meeting_points(percent)), "document_sets")
     sets = written(described.where("n > 0").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("least").alias("least"), F.first("bits").alias("bits")),
         "distinct_sets")

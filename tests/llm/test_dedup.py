@@ -73,6 +73,17 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert got == _components(pairs, 5, 75)
 
 
+def test_slightly_similar_documents_are_linked(spark):
+    assert near_duplicates.meeting_points(75) == 32
+    rows = []
+    for i in range(400):  # 37 of 363 shingles in common
+        common = [f"c{i}x{j}" for j in range(41)]
+        rows += [(2 * i + k, " ".join([f"{'ab'[k]}{i}x{j}" for j in range(163)] + common)) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, percent=10).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_repeated_runs_of_lines_are_cut(spark):
     long_line = "a passage that is long enough to count alone " * 6
     rows = [(1, "one\ntwo\nthree\nfour"), (2, "zero\none\ntwo\n\n three \nfive"), (3, "one\nsix\ntwo"), (4, None), (5, ""),
