@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopscope.llm.byte_bpe import Memo
 from shopscope.llm.checksums import crc32c, masked
 from shopscope.llm.tables import read
 from shopscope.session import work_dir
@@ -38,7 +37,10 @@ from shopscope.session import work_dir
 FILE_BYTES = 256 << 20
 
 #: Text that is encoded, and records that are read, at a time.
-PART_BYTES = 4 << 20
+PART_BYTES = 16 << 20
+
+#: Distinct words that are encoded in one call.
+JOINED_WORDS = 2000
 
 _FRAME = np.dtype([("length", "<u8"), ("length_crc", "<u4")])
 
@@ -48,12 +50,35 @@ _VISIBLE[0x21:0x7F] = _VISIBLE[0xC3:0xE0] = True
 
 
 class Codec:
-    """Encodes many texts at once; every distinct word is encoded once."""
+    """Encodes many texts at once; every distinct word among them is encoded once."""
 
     def __init__(self, tokenizer: str):
-        encoder = Tokenizer.from_str(tokenizer)
-        encoder.encode_special_tokens = True
-        self.words = Memo(lambda w: np.array(encoder.encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes())
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one character for each byte
+
+    def _encode_words(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and where each word's begin and how many they are.
+
+        Words that start with a space are encoded many together: each starts a new part of the text anyway.
+        The bytes that the tokens stand for tell where a word ends.
+        """
+        spaced = pc.match_substring_regex(words, r"^ [!-~\x{C0}-\x{7FF}]").to_numpy(zero_copy_only=False)
+        order = np.append(np.flatnonzero(spaced), np.flatnonzero(~spaced))
+        joined, data = int(spaced.sum()), words.take(pa.array(order))
+        ends = np.cumsum(pc.binary_length(data).to_numpy())
+        cuts = np.append(ends[:joined][JOINED_WORDS - 1::JOINED_WORDS], ends[max(joined - 1, 0):]).tolist()
+        text = b"".join(data.cast(pa.large_binary()).to_pylist())
+        encoded = self.tokenizer.encode_batch_fast(
+            [text[a:b].decode() for a, b in zip([0, *cuts], cuts)], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in encoded])
+        stops = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1
+        first, sizes = np.empty_like(stops), np.empty_like(stops)
+        sizes[order] = np.diff(stops, prepend=0)
+        first[order] = stops - sizes[order]
+        return ids, first, sizes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text's ids end."""
@@ -68,28 +93,28 @@ class Codec:
         starts[ends[:-1][np.diff(ends) > 0]] = True
         starts = np.append(np.flatnonzero(starts), len(data))
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()
-        ids = [self.words[w] for w in words.dictionary.to_pylist()]
-        sizes = np.array([len(x) // 4 for x in ids])
-        first = np.cumsum(sizes) - sizes
+        ids, first, sizes = self._encode_words(words.dictionary)
         codes = words.indices.to_numpy()
-        done = np.cumsum(sizes[codes])
-        at = np.repeat(first[codes] - done + sizes[codes], sizes[codes]) + np.arange(done[-1])
-        words_before = np.searchsorted(starts, ends[1:])
-        return np.frombuffer(b"".join(ids), dtype="<u4")[at], np.append(0, done)[words_before]
+        counts = sizes[codes]
+        done = np.cumsum(counts)
+        at = np.repeat(first[codes] - done + counts, counts)
+        at += np.arange(done[-1])
+        return ids[at], np.append(0, done)[np.searchsorted(starts, ends[1:])]
 
 
 @functools.lru_cache(maxsize=2)
 def _codec(tokenizer: str) -> Codec:
     """One codec for each vocabulary in a worker process, kept from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     return Codec(tokenizer)
 
 
-def _parts(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of neighbours whose sizes add up to about PART_BYTES; a larger one stands alone."""
+def _parts(sizes: np.ndarray, limit: int = PART_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbours whose sizes add up to ``limit`` at most; a larger one stands alone."""
     start = 0
     ends = np.cumsum(sizes)
     while start < len(sizes):
-        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PART_BYTES, "right")))
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + limit, "right")))
         yield start, end
         start = end
 
@@ -112,7 +137,8 @@ def _records(ids: np.ndarray, ends: np.ndarray, end_id: int, width: int) -> tupl
 
 
 def write_token_records(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0,
-                        id_col: str = "doc_id", text_col: str = "text", file_bytes: int = FILE_BYTES) -> DataFrame:
+                        id_col: str = "doc_id", text_col: str = "text", file_bytes: int = FILE_BYTES,
+                        part_bytes: int = PART_BYTES) -> DataFrame:
     """Write every text's token ids and ``end_id`` to ``folder`` and return the index.
 
     The index has one row per document, ``doc_id, file, offset, n_tokens, start``:
@@ -141,7 +167,7 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, folder: str, end_i
         try:
             for batch in batches:
                 sizes = pc.binary_length(batch.column(1).fill_null("")).to_numpy(zero_copy_only=False)
-                for start, end in _parts(sizes):
+                for start, end in _parts(sizes, part_bytes):
                     if out is None or offset >= file_bytes:
                         if out is not None:
                             out.close()

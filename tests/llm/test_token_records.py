@@ -18,7 +18,7 @@ from tests.llm.texts import SCHEMA, documents, nothing
 
 # Made-up texts with white space of all kinds before and after words, and the name of a special token.
 ODD = ["a  b", " a", "a ", "  ", "x  y  z", "a 　b \u0085c", "<|endoftext|> hi<|endoftext|>", "it's we'll 's", "日本 語 тест ёж",
-       "tab \t x\n\n y \r\n z", "é ́", "\U0001f600 \U0001f600", "1 22 333 ٣٤ ²", "word " * 900_000, "word " * 900_001]
+       "tab \t x\n\n y \r\n z", "é ́", "\U0001f600 \U0001f600", "1 22 333 ٣٤ ²", "word " * 100_000]
 
 
 def test_checksum_equals_bitwise_one():
@@ -50,7 +50,7 @@ def made(spark, tmp_path_factory):
     rows = [(i, t, None, "a", 1, "1", "h", "d") for i, t in zip([None, 3000, 3000, *range(4000, 5000)], ODD)]
     docs = docs.unionByName(spark.createDataFrame(rows, SCHEMA)).withColumn("start", F.lit(1)).withColumn("part", F.lit(1))
     folder = f"file:{tmp_path_factory.mktemp('records')}"
-    return write_token_records(docs, tokenizer_path(), folder, file_bytes=20_000), pairs + [(r[0], r[1]) for r in rows]
+    return write_token_records(docs, tokenizer_path(), folder, file_bytes=20_000, part_bytes=50_000), pairs + [(r[0], r[1]) for r in rows]
 
 
 def test_ids_equal_those_of_the_tokenizer(made):
