@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.operators import approx, cleaning, kpis, quality, reports, rfm, segmentation
-from shopscope.plans import jobs, upsert
+from shopscope.plans import jobs, sql_reports, upsert
 from shopscope.functions.time import month_start, ntz_literal
 from shopscope.plans.workspace import Workspace, workspace
 from shopscope.session import work_dir
@@ -250,6 +250,12 @@ def kpi_overall(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.kpi_overall(ws.segments, ws.clean)
 
 
+def dashboard_measure_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """All measures for every month, segment and category and their totals."""
+    ws = workspace(spark, folder)
+    return kpis.measure_cube(ws.segments, ws.clean)
+
+
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows breaking each declared constraint, before loading."""
     ws = workspace(spark, folder)
@@ -308,6 +314,13 @@ def loaded_tables_sql_report(spark: SparkSession, folder: str) -> DataFrame:
     return star.segment_report(spark, loaded)
 
 
+def loaded_tables_report_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star tables and run the five SQL reports on them; lists each report's rows and main figure."""
+    ws = workspace(spark, folder)
+    star.load_star_schema(spark, ws.segments, ws.clean, work_dir(spark, "star"), ws.hot_customers)
+    return sql_reports.write_sql_reports(spark, work_dir(spark, "sql_reports"))
+
+
 def table_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Lay out the loaded star tables by segment and by transaction month."""
     ws = workspace(spark, folder)
