@@ -328,6 +328,16 @@ def table_layout(spark: SparkSession, folder: str) -> DataFrame:
     return star.write_layout(spark, loaded.dimension, loaded.fact, work_dir(spark, "layout"))
 
 
+def country_category_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per customer country and category, over tables laid out in customer buckets."""
+    ws = workspace(spark, folder)
+    loaded = star.load_star_schema(spark, ws.segments, ws.clean, work_dir(spark, "star"), ws.hot_customers)
+    dimension, fact = star.write_customer_buckets(
+        spark, loaded.dimension, loaded.fact, work_dir(spark, "customer_buckets"), ws.hot_customers,
+        int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return star.category_spend_by_country(dimension, fact, ws.hot_customers)
+
+
 def _ingest(spark: SparkSession, folder: str, kind: landing.FileKind, label: str) -> DataFrame:
     base = work_dir(spark, f"ingest-{label}")
     return landing.ingest_landed_files(

@@ -4,11 +4,14 @@ Files are UTF-8 with one header row per file, timestamps written
 ``yyyy-MM-dd HH:mm:ss``, nulls and empty strings as empty fields, and fields
 holding the delimiter, a quote or a line break quoted with inner quotes
 doubled.  Leading and trailing spaces are kept.  Readers always use the fixed
-schema, check the header names and fail on a malformed row.
+schema, check the header names and fail on a malformed row.  Files are split over
+several tasks, except those with a line break inside a field.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +44,6 @@ _READ_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
     "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
@@ -56,11 +58,31 @@ def write_csv(df: DataFrame, columns, path: str) -> None:
     out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
+def files_by_line_breaks(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The CSV files below ``path`` without and with line breaks inside quoted fields.
+
+    Quotes come in pairs in every record, so a line with an odd number of them is
+    not a whole one.  The lines are counted where they lie; only file names are
+    returned.
+    """
+    odd = F.regexp_count("value", F.lit('"')) % 2
+    files = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), odd.alias("odd")).groupBy(
+        "file").agg(F.max("odd").alias("odd")).collect()
+    return tuple(sorted(unquote(r.file) for r in files if r.odd == broken) for broken in (0, 1))
+
+
 def read_csv(spark: SparkSession, columns, path: str) -> DataFrame:
     """Read headered CSV files with the fixed schema; our column names in the result."""
     if not path_exists(spark, path):
         raise MissingInputError(f"CSV input not found: {path}")
-    raw = spark.read.schema(csv_schema(columns)).options(**_READ_OPTIONS).csv(path)
+
+    def rows(paths, whole_files: bool) -> DataFrame:
+        return spark.read.schema(csv_schema(columns)).options(**_READ_OPTIONS, multiLine=whole_files).csv(paths)
+
+    whole, broken = files_by_line_breaks(spark, path)
+    raw = rows(whole if broken and whole else path, bool(broken) and not whole)
+    if broken and whole:
+        raw = raw.unionByName(rows(broken, True))
     return raw.select([F.col(header).alias(name) for header, name, _ in columns])
 
 

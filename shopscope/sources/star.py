@@ -187,3 +187,36 @@ def write_layout(spark: SparkSession, dimension: DataFrame, fact: DataFrame, tar
     )
     schema = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField("transaction_month", T.DateType())])
     return spark.read.schema(schema).parquet(f"{base}/{FACT_NAME}")
+
+
+BY_CUSTOMER = "_by_customer"
+
+
+def write_customer_buckets(spark: SparkSession, dimension: DataFrame, fact: DataFrame, target: str, hot: list,
+                           buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Write both tables below ``target`` in the same ``buckets`` of customer ids, sorted by id.
+
+    Joins and groupings by customer_id then need no shuffle.  The tables are
+    registered in the session's catalog under their names with ``_by_customer``
+    added; a catalog that outlives the session keeps them.  Orders of the ``hot``
+    customers are written by many tasks; join them with ``split_join`` and the same
+    ids, so that they are not read by one.  Returns the dimension and the fact table.
+    """
+    def save(df: DataFrame, name: str, mode: str) -> None:
+        df.write.mode(mode).format("parquet").bucketBy(buckets, "customer_id").sortBy("customer_id").option(
+            "path", f"{target.rstrip('/')}/{name}").saveAsTable(f"{name}{BY_CUSTOMER}")
+
+    is_hot = F.col("customer_id").isin(hot)
+    # Spark deals rows by the same hash as buckets, so every task writes one file.
+    save(dimension.repartition(buckets, "customer_id"), DIM_NAME, "overwrite")
+    save(fact.where(~is_hot).repartition(buckets, "customer_id"), FACT_NAME, "overwrite")
+    if hot:
+        save(fact.where(is_hot), FACT_NAME, "append")
+    return spark.table(f"{DIM_NAME}{BY_CUSTOMER}"), spark.table(f"{FACT_NAME}{BY_CUSTOMER}")
+
+
+def category_spend_by_country(dimension: DataFrame, fact: DataFrame, hot: list) -> DataFrame:
+    """Orders and revenue per customer country and category, from tables in customer buckets."""
+    joined = split_join(fact, dimension.select("customer_id", "country"), "customer_id", "inner", hot)
+    return joined.groupBy("country", "category").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_value").cast("decimal(22,2)").alias("revenue"))
