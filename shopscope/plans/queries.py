@@ -6,15 +6,14 @@ common intermediates are built once per session) and runs the operators.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import approx, cleaning, kpis, quality, reports, rfm, segmentation
+from shopscope.operators import approx, cleaning, kpis, offers, quality, reports, restatements, rfm, segmentation
+from shopscope.operators.segment_model import SegmentModel, segment_history, won_back
 from shopscope.plans import jobs, sql_reports, upsert
-from shopscope.functions.time import month_start, ntz_literal
-from shopscope.plans.workspace import Workspace, workspace
+from shopscope.functions.time import month_start
+from shopscope.plans.workspace import workspace
 from shopscope.session import work_dir
 from shopscope.sources import csv_io, landing, star
 from shopscope.sources.tables import table_path
@@ -423,23 +422,42 @@ def cohort_retention_cumulative(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_retention_cumulative(ws.current, ws.clean, last)
 
 
-MIGRATION_LOOKBACK_DAYS = 90
-
-
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     """How customers moved between segments over the last 90 days.
 
-    The whole segmentation is run a second time as of a cutoff 90 days
-    before the as-of time (orders before the cutoff, customers signed up
-    before it), and the two segmentations are compared customer by customer.
+    The whole segmentation is run a second time as of 90 days before the as-of
+    time, and the two segmentations are compared customer by customer.
     """
     ws = workspace(spark, folder)
-    cutoff = ws.ref - dt.timedelta(days=MIGRATION_LOOKBACK_DAYS)
-    cut = ntz_literal(cutoff)
-    earlier = Workspace(
-        spark, folder,
-        clean=ws.clean.where(F.col("transaction_date") < cut),
-        current=ws.current.where(F.col("signup_date").isNull() | (F.col("signup_date") < cut)),
-        ref=cutoff,
-    )
-    return reports.segment_migration(earlier.segments, ws.segments)
+    return reports.segment_migration(ws.quarter_ago.segments, ws.segments)
+
+
+def score_with_saved_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's customers in the segments of a model fitted as of 90 days ago, saved and read back."""
+    ws = workspace(spark, folder)
+    path = work_dir(spark, "segment_model")
+    ws.quarter_ago.model.save(spark, path)
+    return SegmentModel.load(spark, path).assign(ws.metrics_all).select("customer_id", "kmeans_cluster", "customer_segment")
+
+
+def segment_history_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and lifetime spend of each segment at every past month end, by today's segmentation."""
+    ws = workspace(spark, folder)
+    return segment_history(ws.model, ws.current, ws.clean, ws.ref)
+
+
+def winback_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Who of the outreach list of 90 days ago bought again within 60 days."""
+    ws = workspace(spark, folder)
+    return won_back(reports.outreach_list(ws.quarter_ago.segments), ws.clean, ws.quarter_ago.ref)
+
+
+def monthly_spend_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's spend and orders have moved since the month was closed."""
+    return restatements.monthly_spend_restatements(workspace(spark, folder).purchases)
+
+
+def loyalist_bundle_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each Loyalist, the category to offer next to one they already buy."""
+    ws = workspace(spark, folder)
+    return offers.bundle_offers(ws.segments, ws.clean)

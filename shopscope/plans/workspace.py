@@ -23,8 +23,11 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopscope.functions.time import ntz_literal
 from shopscope.operators import cleaning, rfm, segmentation, skew
+from shopscope.operators.segment_model import SegmentModel
 from shopscope.session import checkpoint_root, work_dir
 from shopscope.sources.tables import read_table
 
@@ -62,10 +65,6 @@ class Workspace:
     def shoppers(self) -> DataFrame:
         return self.table("shoppers")
 
-    @cached_property
-    def calendar(self) -> DataFrame:
-        return self.table("calendar_days").persist(StorageLevel.MEMORY_AND_DISK)
-
     @cached_property
     def clean(self) -> DataFrame:
         path = f"{work_dir(self.spark, 'clean_purchases')}/table"
@@ -145,6 +144,21 @@ class Workspace:
             self.current, self.scores_quantile, self.assignment, self.labels
         ).checkpoint(eager=True)
 
+    @cached_property
+    def model(self) -> SegmentModel:
+        """The deterministic segmentation as a model that can be saved and applied to other customers."""
+        return SegmentModel.fitted(self.scaler, self.fixed_kmeans.centres, self.labels)
+
+    @cached_property
+    def quarter_ago(self) -> Workspace:
+        """The same tables as of 90 days before the as-of time: earlier orders, customers signed up by then."""
+        earlier = self.ref - dt.timedelta(days=90)
+        cut = ntz_literal(earlier)
+        return Workspace(
+            self.spark, self.folder, ref=earlier,
+            clean=self.clean.where(F.col("transaction_date") < cut),
+            current=self.current.where(F.col("signup_date").isNull() | (F.col("signup_date") < cut)))
+
 
 _LOCK = threading.Lock()
 _WORKSPACES: dict = {}
