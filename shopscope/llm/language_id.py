@@ -70,7 +70,7 @@ class LanguageModel:
         """A row per text: the shares of the languages by loss-weighted decoding."""
         n, k = len(offsets) - 1, len(self.languages)
         if self.codes.shape[1] == 0:
-            return np.ones((n, k))
+            return np.ones((n, max(1, k)))
         bins = gram_bins(data)
         first = np.minimum(offsets[:-1], len(bins))
         last = np.clip(offsets[1:] - GRAM + 1, first, len(bins))
@@ -90,8 +90,9 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from all rows of ``labelled`` with a text and a language.
 
-    At least one such row is needed.  What reaches the driver is one count per
-    language and hash bin, whatever the number of texts.
+    Without such a row, the model knows no language and calls every text ``und``.
+    What reaches the driver is one count per language and hash bin, whatever the
+    number of texts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -116,7 +117,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
         F.sum("n").alias("n")).toArrow()
     languages = sorted(set(table["lang"].to_pylist()))
     if not languages:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel((), np.zeros((0, 0), np.float32), np.zeros((0, BINS), np.float32), np.zeros((0, 0)))
     counts = np.zeros((len(languages), BINS))
     rows = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[rows, table["bin"].to_numpy()] = table["n"].to_numpy()
@@ -136,7 +137,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     Returns the columns ``carry`` of ``docs``, then ``lang_pred, score, ambiguous``.  ``score`` is the share of the
     chosen language among all; a small lead over the second makes the
     prediction ambiguous.  A null text or one without any letter gives ``und``
-    with score 0.  Every row gives one row, repeated ones included.
+    with score 0, and so does every text if the model knows no language.  Every row gives one row, repeated ones
+    included.  A very long text is held whole, with arrays several times its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -145,6 +147,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         names = np.array([*own.languages, "und"], dtype=object)
         for batch in batches:
             letters = pc.fill_null(pc.match_substring_regex(batch.column(0), r"\p{L}"), False)
+            if not own.languages:
+                letters = pc.and_(letters, False)
             for a, b, data, offsets in text_chunks(batch.column(0)):
                 shares = own.probabilities(LOWER[data], offsets)
                 known = letters.slice(a, b - a).to_numpy(zero_copy_only=False)
@@ -162,7 +166,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
 
 def held_out(id_col: str = "doc_id"):
-    """True for the quarter of ids that training leaves out."""
+    """True for the quarter of ids that training leaves out; null for a null id, which training leaves out too."""
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(4)) == 2
 
 

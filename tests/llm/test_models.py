@@ -49,8 +49,14 @@ def test_languages_of_odd_texts(spark):
     for i, text in pairs:
         assert (rows[i].lang_pred == "und") == (not any(c.isalpha() for c in text or ""))
         assert 0 <= rows[i].score <= 1
-    with pytest.raises(ValueError):
-        train_language_model(nothing(spark))
+
+
+def test_languages_without_anything_to_learn_from(spark):
+    docs, pairs = documents(spark)
+    unknown = train_language_model(docs.where("lang is not null"))
+    rows = identify_languages(docs, unknown).collect()
+    assert len(rows) == len(pairs) and {(r.lang_pred, r.score, r.ambiguous) for r in rows} == {("und", 0.0, True)}
+    assert identify_languages(nothing(spark), unknown).collect() == []
 
 
 def test_quality_keeps_trusted_texts_and_rejects_noise(spark, data_root):
