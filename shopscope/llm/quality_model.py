@@ -47,6 +47,9 @@ SHARD_BLOCKS = 32
 ADDED = 64
 ASKING = 512
 
+#: Steps in which the logarithm of a probability is sent back.
+STEPS = 64
+
 #: A text is kept up to this quantile of its language's trusted perplexities, times the slack.
 QUANTILE = 0.99
 SLACK = 1.15
@@ -125,12 +128,12 @@ def unpacked(data: bytes, dtype: type) -> np.ndarray:
 
 
 def packed_grams(grams: np.ndarray) -> bytes:
-    """Sorted n-grams as the steps from one to the next."""
-    return packed(np.diff(grams, prepend=grams.dtype.type(0)))
+    """Sorted n-grams as the steps from one to the next; neighbouring steps often repeat as a whole."""
+    return zstandard.compress(np.diff(grams, prepend=np.uint64(0)).tobytes(), 9)
 
 
 def unpacked_grams(data: bytes) -> np.ndarray:
-    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), np.uint64), dtype=np.uint64)
 
 
 def counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -312,7 +315,11 @@ def _block_grams(codes: bytes, sizes: list[int]) -> tuple[np.ndarray, np.ndarray
 
 
 def surprises(blocks: DataFrame, counts: DataFrame) -> DataFrame:
-    """``block, shard, surprise``: minus the log probability of each distinct n-gram of a block, in order, by shard."""
+    """``block, shard, surprise``: minus the log probability of each distinct n-gram of a block, in order, by shard.
+
+    It is in steps of 1 / ``STEPS``.  Over a text the roundings cancel out: they move a perplexity by less than 1 %
+    even for a single character.
+    """
     n_blocks = blocks.count()
     shares, shards = max(1, math.ceil(n_blocks / ASKING)), shard_count(n_blocks)
     basis = model_basis(counts)
@@ -332,7 +339,7 @@ def surprises(blocks: DataFrame, counts: DataFrame) -> DataFrame:
         found = []
         for half, wanted in zip(asked["half"].to_pylist(), asked["grams"].to_pylist()):
             p = basis[half].probabilities(unpacked_grams(wanted), grams, n)
-            found.append(packed(-np.log(np.maximum(p, 1e-12)).astype(np.float16)))
+            found.append(packed(np.round(-np.log(np.maximum(p, 1e-12)) * STEPS).astype(np.uint16)))
         return pa.table([asked["block"], asked["shard"], pa.array(found, pa.binary())], ["block", "shard", "surprise"])
 
     asked = blocks.select("half", "block", "sizes", "codes").mapInArrow(
@@ -354,7 +361,7 @@ def perplexities(blocks: DataFrame, counts: DataFrame) -> DataFrame:
             grams, _ = counted(own)
             surprise = np.zeros(len(grams), np.float32)
             for shard, at in by_shard(grams, shards):
-                surprise[at] = unpacked(answers[shard], np.float16)
+                surprise[at] = unpacked(answers[shard], np.uint16) / np.float32(STEPS)
             running = np.zeros(len(own) + 1)
             for a in range(0, len(own), 1 << 20):
                 part = own[a:a + (1 << 20)]
@@ -392,7 +399,7 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     by_language = known.where("lang is not null").groupBy("lang").agg(limit)
     overall = known.agg(limit).first()[0]
     threshold = F.coalesce("threshold", F.lit(overall).cast("double"))
-    return scored.join(by_language, "lang", "left").select(
+    return scored.join(F.broadcast(by_language), "lang", "left").select(  # one row for each language
         "doc_id", "lang", "perplexity", threshold.alias("threshold"),
         (F.col("perplexity") <= F.coalesce(threshold, F.lit(math.inf))).alias("kept")).fillna({"kept": False})
 
