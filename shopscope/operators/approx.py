@@ -5,18 +5,20 @@
   ``percentile_approx``, merged across tasks, with a rank error of 1/accuracy.
 - Approximate RFM scores compare each customer with four sketch edges per
   metric instead of numbering all customers in order.
-- Heavy hitters keep only each partition's top counters, so the shuffle
-  carries at most ``counters`` rows per task however many customers exist.
+- Heavy hitters come from a frequent-items sketch of fixed size, so a task
+  sends one row however many customers exist.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.functions.scoring import rfm_cell
 from shopscope.functions.time import month_start
+from shopscope.operators.ranking import with_positions
 
 QUINTILE_PROBABILITIES = [0.2, 0.4, 0.6, 0.8]
 SKETCH_ACCURACY = 10_000
@@ -49,25 +51,32 @@ def approx_quantile_edges(metrics: DataFrame, probabilities=QUINTILE_PROBABILITI
     return edges.select(F.explode(F.array(*rows)).alias("e")).select("e.metric", "e.p", "e.edge")
 
 
-def _tie_break_threshold(metrics: DataFrame, col: str, value, wanted: int, tied: int, sample_rows: int) -> str | None:
-    """Approximate customer_id below which ``wanted`` of the ``tied`` rows with col == value fall.
+def _splitting_ids(metrics: DataFrame, splits: list[tuple[str, object, int, int]]) -> dict[tuple[str, object, int], str]:
+    """The customer_id at which each group of tied customers is split.
 
-    Reads a bounded random sample of the tied ids (at most about
-    ``sample_rows``), so the driver never receives an unbounded group.
+    Each split names a metric, the tied value, the number of tied customers and how
+    many of them belong to the lower side.  Only tied customers are put in order,
+    those of all groups at once, whatever their number.
     """
-    if wanted <= 0:
-        return None
-    fraction = min(1.0, sample_rows / max(tied, 1))
-    tied_rows = metrics.where(F.col(col) == F.lit(value)).select("customer_id")
-    sample = tied_rows if fraction >= 1.0 else tied_rows.sample(fraction=fraction, seed=17)
-    ids = sorted(r[0] for r in sample.collect())
-    if not ids:
-        return None
-    index = min(len(ids) - 1, max(0, round(wanted / tied * len(ids)) - 1))
-    return ids[index]
-
-
-def approx_rfm_scores(metrics: DataFrame, accuracy: int = SKETCH_ACCURACY, sample_rows: int = 20_000) -> DataFrame:
+    tied = sorted({(name, value, n) for name, value, n, _ in splits})
+    if not tied:
+        return {}
+    before, starts = 0, {}
+    for name, value, n in tied:
+        starts[name, value] = before
+        before += n
+    wanted = {starts[name, value] + lower: (name, value, lower) for name, value, _, lower in splits}
+    groups = [F.when(F.col(METRIC_COLUMNS[name]) == F.lit(value), F.lit(i)) for i, (name, value, _) in enumerate(tied)]
+    members = metrics.select("customer_id", F.explode(F.array_compact(F.array(*groups))).alias("tie"))
+    held: list = []
+    placed, _ = with_positions(members, ["tie", "customer_id"], "place", held=held)
+    found = {wanted[r.place]: r.customer_id for r in placed.where(F.col("place").isin(list(wanted))).collect()}
+    for df in held:
+        df.unpersist()
+    return found
+
+
+def approx_rfm_scores(metrics: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Quintile scores from sketch edges instead of a global ordering.
 
     For the quintile scores, a customer's bin rises past k exactly when it
@@ -75,8 +84,7 @@ def approx_rfm_scores(metrics: DataFrame, accuracy: int = SKETCH_ACCURACY, sampl
     at j_k is estimated with a quantile sketch.  Recency ties share a score,
     so its edges are values.  Frequency and spend order ties by customer_id,
     so for them the share of a tied group that falls below an edge is counted
-    exactly, and the customer_id where the group splits is estimated from a
-    bounded sample of the group.  Scores keep the order of their metric.
+    and the group is split at exactly that place.  Scores keep the order of their metric.
     """
     n = metrics.count()
     if n < 2:
@@ -97,19 +105,22 @@ def approx_rfm_scores(metrics: DataFrame, accuracy: int = SKETCH_ACCURACY, sampl
             counts.append(F.sum(F.when(F.col(col) == F.lit(e), 1).otherwise(0)).alias(f"{name}_at_{k}"))
     count_row = metrics.agg(*counts).collect()[0]
 
+    # How many of the customers tied at each edge stay below it; a group is split only if some do and some do not.
+    lower = {(name, k): positions[k] - int(count_row[f"{name}_below_{k}"] or 0)
+             for name in ("frequency", "monetary") for k in range(len(positions))}
+    tied = {key: int(count_row[f"{key[0]}_at_{key[1]}"] or 0) for key in lower}
+    ids = _splitting_ids(metrics, [(name, edges[name][k], tied[name, k], n_lower) for (name, k), n_lower in lower.items()
+                                   if 0 < n_lower < tied[name, k]])
+
     def split_bin(name: str) -> Column:
         col = F.col(METRIC_COLUMNS[name])
         above = []
         for k, e in enumerate(edges[name]):
-            below = int(count_row[f"{name}_below_{k}"] or 0)
-            tied = int(count_row[f"{name}_at_{k}"] or 0)
-            wanted = positions[k] - below
-            threshold = _tie_break_threshold(metrics, METRIC_COLUMNS[name], e, wanted, tied, sample_rows) if tied else None
             past = col > F.lit(e)
-            if threshold is not None:
-                past = past | ((col == F.lit(e)) & (F.col("customer_id") > F.lit(threshold)))
-            elif tied:
-                past = past | (col == F.lit(e))
+            if lower[name, k] <= 0:
+                past = col >= F.lit(e)
+            elif lower[name, k] < tied[name, k]:
+                past = past | ((col == F.lit(e)) & (F.col("customer_id") > F.lit(ids[name, e, lower[name, k]])))
             above.append(F.when(past, 1).otherwise(0))
         return (F.lit(1) + sum(above[1:], above[0])).cast("int")
 
@@ -124,47 +135,23 @@ def approx_rfm_scores(metrics: DataFrame, accuracy: int = SKETCH_ACCURACY, sampl
     )
 
 
-def _partition_top_counts(counters: int):
-    """Per partition: the ``counters`` most frequent ids with their counts, plus the row total."""
-
-    def top(batches):
-        acc = None
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf["customer_id"].value_counts(dropna=True)
-            acc = vc if acc is None else acc.add(vc, fill_value=0)
-        out = []
-        if acc is not None and len(acc):
-            best = acc.nlargest(counters)
-            out.append(pd.DataFrame({"customer_id": best.index.astype(str), "cnt": best.values.astype("int64"),
-                                     "rows": 0}))
-        out.append(pd.DataFrame({"customer_id": [None], "cnt": [0], "rows": [total]}))
-        yield pd.concat(out, ignore_index=True).astype({"cnt": "int64", "rows": "int64"})
-
-    return top
-
-
-def heavy_hitter_customers(clean: DataFrame, min_share: float = 0.01, slack: float = 0.001,
-                           counters: int = 2000) -> DataFrame:
+def heavy_hitter_customers(clean: DataFrame, min_share: float = 0.01, slack: float = 0.001) -> DataFrame:
     """Customer ids holding at least ``min_share`` of all orders, found in one pass.
 
-    Each partition keeps only its ``counters`` most frequent ids; an id's
-    merged count then undercounts by at most N / counters.  Ids whose
-    estimate reaches ``min_share - slack/2`` of N are returned, which keeps
-    every id at ``min_share`` or above and none below ``min_share - slack``.
+    Every id at ``min_share`` or above is returned and none below ``min_share -
+    slack``.  The sketch tracks as many ids as ``slack`` asks for: with room for m
+    ids its counts are off by at most 3.5 / m of all orders, which is kept below half
+    the slack.
     """
-    per_part = clean.select("customer_id").mapInPandas(
-        _partition_top_counts(counters), "customer_id string, cnt long, rows long"
-    )
-    merged = per_part.groupBy("customer_id").agg(F.sum("cnt").alias("cnt"), F.sum("rows").alias("rows"))
-    total = merged.where(F.col("customer_id").isNull()).select(F.sum("rows")).scalar()
-    cut = min_share - slack / 2
-    return merged.where(F.col("customer_id").isNotNull() & (F.col("cnt") >= total * F.lit(cut))).select(
-        "customer_id",
-        F.col("cnt").cast("long").alias("orders_estimate"),
-        (F.col("cnt") / total).cast("double").alias("share_estimate"),
-    )
+    tracked = math.ceil(7 / slack)
+    if not 0 < slack < min_share or tracked > 1_000_000:
+        raise ValueError("slack must be below min_share and at least 0.000007")
+    reported = math.ceil(1 / (min_share - slack)) + 1
+    # A missing customer can be frequent too, so there is room for one more.
+    found = clean.agg(F.expr(f"approx_top_k(customer_id, {reported}, {max(tracked, reported)})").alias("top"), F.count("*").alias("total"))
+    return found.select("total", F.inline("top").alias("customer_id", "n")).where(
+        F.col("customer_id").isNotNull() & (F.col("n") >= F.col("total") * (min_share - slack / 2))).select(
+        "customer_id", F.col("n").alias("orders_estimate"), (F.col("n") / F.col("total")).cast("double").alias("share_estimate"))
 
 
 def approx_order_value_quantiles(clean: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:

@@ -94,14 +94,15 @@ def constraint_audit(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     return out
 
 
-def validate_purchases(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+def validate_purchases(purchases: DataFrame, shoppers: DataFrame, hot: list | None = None) -> DataFrame:
     """Flag each raw order version with every rule it breaks.
 
     A version is a distinct (transaction_id, loaded_at); occurrences is its
     row count.  Output: transaction_id, loaded_at, rule, occurrences, one row
     per version and broken rule.  The rows are hash-partitioned on
     transaction_id once; the version grouping and the superseded check both
-    reuse that partitioning.
+    reuse that partitioning.  ``hot`` are customers with a large share of the
+    rows, as for ``split_join``.
     """
     by_id = purchases.repartition("transaction_id")
     versions = by_id.groupBy("transaction_id", "loaded_at").agg(
@@ -116,7 +117,7 @@ def validate_purchases(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     latest = F.max("loaded_at").over(Window.partitionBy("transaction_id"))
     versions = versions.withColumn("_latest", latest)
     unknown = unknown_customer_rows(purchases, shoppers).select("customer_id", F.lit(True).alias("_unknown"))
-    flagged = split_join(versions, unknown, "customer_id", "left")
+    flagged = split_join(versions, unknown, "customer_id", "left", hot)
     checks = [
         F.col("occurrences") > 1,
         F.col("loaded_at") < F.col("_latest"),

@@ -265,7 +265,7 @@ def validate_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged raw order versions with reasons, written to a quarantine table."""
     ws = workspace(spark, folder)
     target = work_dir(spark, "purchase-quarantine")
-    quality.validate_purchases(ws.purchases, ws.shoppers).write.mode("overwrite").parquet(target)
+    quality.validate_purchases(ws.purchases, ws.shoppers, ws.hot_customers).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shopscope.operators import approx, rfm
 from shopscope.plans.workspace import workspace
@@ -37,6 +38,16 @@ def test_approximate_scores_are_close_and_ordered(ws):
     assert both.sort_values("monetary_spend").m_score.is_monotonic_increasing
 
 
+def test_ties_are_split_where_the_exact_scores_split_them(spark):
+    """All customers tie in frequency and half of them in spend; with an accurate sketch nothing is left to chance."""
+    table = spark.range(1000).selectExpr("concat('C', (id * 7919) % 1000) AS customer_id", "CAST(id % 50 AS INT) AS recency_days",
+                                         "1 AS frequency_orders", "CAST(greatest(id, 500) AS DECIMAL(12, 2)) AS monetary_spend")
+    columns = ["customer_id", "f_score", "m_score"]
+    got, exact = (sorted(map(tuple, df.select(columns).collect())) for df in (
+        approx.approx_rfm_scores(table), rfm.rfm_scores_quantile(table)))
+    assert got == exact
+
+
 def test_heavy_hitters_find_the_guest_account(ws):
     clean = ws.clean.select("customer_id").toPandas()
     n = len(clean)
@@ -49,13 +60,17 @@ def test_heavy_hitters_find_the_guest_account(ws):
         assert abs(r.orders_estimate - counts[r.customer_id]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_few_counters_stay_within_bound(spark):
+def test_heavy_hitters_stay_within_a_wide_slack(spark):
     # Made-up ids: one hot id among many cold ones, spread over several partitions.
     rows = [("HOT",)] * 300 + [(f"C{i}",) for i in range(2700)]
     df = spark.createDataFrame(rows, "customer_id string").repartition(6)
-    got = approx.heavy_hitter_customers(df, counters=50).toPandas()
+    got = approx.heavy_hitter_customers(df, min_share=0.1, slack=0.04).toPandas()
     assert list(got.customer_id) == ["HOT"]
-    assert abs(got.orders_estimate[0] - 300) <= 3000 / 50
+    assert abs(got.orders_estimate[0] - 300) <= 3000 * 0.02
+    with pytest.raises(ValueError):
+        approx.heavy_hitter_customers(df, slack=0.000001)
+    nobody = df.withColumn("customer_id", F.when(F.col("customer_id") != "HOT", F.col("customer_id")))
+    assert approx.heavy_hitter_customers(nobody, min_share=0.05).collect() == []
 
 
 def test_active_customer_estimates_within_five_percent(ws):
