@@ -12,6 +12,7 @@ version.  It works like this:
 Nothing that a reader sees is ever changed or deleted, so a run that stops at
 any point leaves the old table, and running it again gives the same result.
 Folders that no manifest names any more may be removed by a retention job.
+The names of landed files are kept beside the table once their rows are merged.
 Summaries of each bucket can be published together with the rows.
 """
 
@@ -27,10 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopscope.operators import merge
-from shopscope.session import latest_text_file, publish_text_file
+from shopscope.session import latest_text_file, path_exists, publish_text_file
 
 BUCKET = "key_bucket"
 ROWS = "rows"
+APPLIED_FILES = "applied_files"
+_FILES = "file_name string, received_at timestamp_ntz"
 
 #: Rows that a bucket is planned for; a table is dealt anew when it outgrows twice that.
 ROWS_PER_BUCKET = 4_000_000
@@ -71,10 +74,11 @@ class BucketedTable:
         if current is None:
             self._publish(latest, max(1, -(-latest.count() // ROWS_PER_BUCKET)), {})
             return
-        known = current.select(F.col(self.key).alias("_key"), merge.version_order().alias("_known"))
+        n, rows = manifest["buckets"], current.count()
+        asked = [r[0] for r in latest.select(self._bucket(n)).distinct().collect()]
+        known = self.read(buckets=asked).select(F.col(self.key).alias("_key"), merge.version_order().alias("_known"))
         newer = latest.join(known, F.col(self.key) == F.col("_key"), "left").where(
             F.col("_known").isNull() | (merge.version_order() > F.col("_known"))).drop("_key", "_known")
-        n, rows = manifest["buckets"], current.count()
         if rows > 2 * n * ROWS_PER_BUCKET:
             self._publish(merge.latest_versions(current.drop(BUCKET).unionByName(newer), self.key),
                           -(-rows // ROWS_PER_BUCKET), {})
@@ -90,7 +94,8 @@ class BucketedTable:
     def _publish(self, rows: DataFrame, n: int, runs: dict[str, str]) -> None:
         """Write the buckets of ``rows`` and a manifest that adds them to those of ``runs``."""
         run = f"{self.path.rstrip('/')}/runs/{uuid.uuid4().hex}"
-        parts = {ROWS: rows.select("*", self._bucket(n))}
+        # A bucket has a bounded number of rows, so one task can write it, as one file.
+        parts = {ROWS: rows.select("*", self._bucket(n)).repartition(BUCKET)}
         parts[ROWS].write.partitionBy(BUCKET).parquet(f"{run}/{ROWS}")
         written = self.spark.read.schema(parts[ROWS].schema).parquet(f"{run}/{ROWS}")
         for name, summary in self.summaries.items():
@@ -102,6 +107,24 @@ class BucketedTable:
             "schemas": {name: df.schema.jsonValue() for name, df in parts.items()}}))
 
 
+def _record_files(spark: SparkSession, table_path: str, landed: DataFrame) -> None:
+    """Note the landed files that the table has taken over, once each."""
+    files = landed.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    path = f"{table_path.rstrip('/')}/{APPLIED_FILES}"
+    if path_exists(spark, path):
+        files = files.join(spark.read.schema(_FILES).parquet(path).select("file_name"), "file_name", "left_anti")
+    files.write.mode("append").parquet(path)
+
+
+def applied_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """``file_name, received_at`` of every landed file whose rows the table has taken into account.
+
+    A file is listed even if newer versions of all its rows were known already.
+    """
+    return spark.read.schema(_FILES).parquet(f"{table_path.rstrip('/')}/{APPLIED_FILES}").groupBy("file_name").agg(
+        F.min("received_at").alias("received_at"))
+
+
 def upsert_orders(spark: SparkSession, table_path: str, purchases: DataFrame, landed: DataFrame) -> DataFrame:
     """Upsert export rows and accepted landed orders into the order table at ``table_path``.
 
@@ -109,6 +132,7 @@ def upsert_orders(spark: SparkSession, table_path: str, purchases: DataFrame, la
     """
     table = BucketedTable(spark, table_path, "transaction_id")
     table.merge(merge.order_versions_from_export(purchases).unionByName(merge.order_versions_from_landed(landed)))
+    _record_files(spark, table_path, landed)
     return merge.published_orders(table.read())
 
 
@@ -116,4 +140,5 @@ def upsert_customers(spark: SparkSession, table_path: str, shoppers: DataFrame,
     """Upsert export rows and accepted landed customer records into the customer table at ``table_path``."""
     table = BucketedTable(spark, table_path, "customer_id")
     table.merge(merge.customer_versions_from_export(shoppers).unionByName(merge.customer_versions_from_landed(landed)))
+    _record_files(spark, table_path, landed)
     return merge.published_customers(table.read())

@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopscope.operators import merge
 from shopscope.plans import upsert
@@ -156,6 +157,33 @@ def test_upsert_is_rerunnable(spark, scratch):
     assert len(os.listdir(f"{table}/runs")) == 1  # nothing newer, nothing written
 
 
+def test_every_applied_file_is_recorded_once(spark, scratch):
+    table, landed = f"{scratch}/customers", _landed_customers(spark)
+    stale = landed.where("customer_id = 'C1'").withColumns(
+        {"file_name": F.lit("stale.csv"), "received_at": F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")})
+    for files in (landed.where("file_name = 'f0.csv'"), landed, landed.union(stale), landed.limit(0)):
+        upsert.upsert_customers(spark, table, _shoppers(spark), files)
+    assert {tuple(r) for r in upsert.applied_files(spark, table).collect()} == {
+        ("f0.csv", _ts("2026-06-01 01:00:00")), ("f1.csv", _ts("2026-06-02 01:00:00")), ("stale.csv", _ts("2020-01-01 00:00:00"))}
+
+
+def test_a_merge_reads_and_writes_the_buckets_of_its_keys(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_BUCKET", 10)
+    table = upsert.BucketedTable(spark, f"{scratch}/customers", "customer_id")
+    versions = merge.customer_versions_from_export(spark.range(100).selectExpr(
+        "concat('C', id) AS customer_id", "'Ann' AS name", "'a@x.test' AS email", "TIMESTAMP_NTZ'2024-01-01 00:00:00' AS signup_date",
+        "'Peru' AS country", "TIMESTAMP_NTZ'2024-01-01 01:00:00' AS updated_at"))
+    table.merge(versions)
+    files = glob.glob(f"{scratch}/customers/runs/*/rows/*/part-*")
+    assert len(files) == table.manifest()["buckets"] == 10
+    asked, read = [], upsert.BucketedTable.read
+    monkeypatch.setattr(upsert.BucketedTable, "read", lambda self, part="rows", buckets=None: asked.append(buckets) or read(self, part, buckets))
+    newer = versions.where("customer_id = 'C7'").withColumn("version_time", F.lit("2026-01-01 00:00:00").cast("timestamp_ntz"))
+    table.merge(newer)
+    assert [len(b) for b in asked if b is not None] == [1, 1]
+    assert len(glob.glob(f"{scratch}/customers/runs/*/rows/*/part-*")) == 11 and read(table).count() == 100
+
+
 def test_order_merge_keeps_incomplete_latest_as_removal(spark):
     purchases = spark.createDataFrame(
         [("T1", "C1", _ts("2026-06-01 10:00:00"), Decimal("5.00"), 1, " books ", _ts("2026-06-02 01:00:00"), "a"),
