@@ -38,6 +38,9 @@ _FILES = "file_name string, received_at timestamp_ntz"
 #: Rows that a bucket is planned for; a table is dealt anew when it outgrows twice that.
 ROWS_PER_BUCKET = 4_000_000
 
+#: The most files that a bucket is written to.
+FILES_PER_BUCKET = 8
+
 Summary = Callable[[DataFrame], DataFrame]
 
 
@@ -94,8 +97,8 @@ class BucketedTable:
     def _publish(self, rows: DataFrame, n: int, runs: dict[str, str]) -> None:
         """Write the buckets of ``rows`` and a manifest that adds them to those of ``runs``."""
         run = f"{self.path.rstrip('/')}/runs/{uuid.uuid4().hex}"
-        # A bucket has a bounded number of rows, so one task can write it, as one file.
-        parts = {ROWS: rows.select("*", self._bucket(n)).repartition(BUCKET)}
+        # A few tasks write each bucket, so that it has few files and a table of few buckets still uses many cores.
+        parts = {ROWS: rows.select("*", self._bucket(n)).repartition(BUCKET, F.pmod(F.hash(self.key), F.lit(FILES_PER_BUCKET)))}
         parts[ROWS].write.partitionBy(BUCKET).parquet(f"{run}/{ROWS}")
         written = self.spark.read.schema(parts[ROWS].schema).parquet(f"{run}/{ROWS}")
         for name, summary in self.summaries.items():
