@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import approx, cleaning, kpis, offers, quality, reports, restatements, rfm, segmentation
+from shopscope.operators import approx, cleaning, kpis, mailing, net_revenue, offers, quality, reports, restatements, rfm, segmentation
+from shopscope.operators.active_base import active_base_monthly as count_active_base
+from shopscope.operators.forecast import RepurchaseModel
 from shopscope.operators.segment_model import SegmentModel, segment_history, won_back
 from shopscope.plans import jobs, sql_reports, upsert
-from shopscope.functions.time import month_start
+from shopscope.functions.time import month_start, ntz_literal
 from shopscope.plans.workspace import workspace
 from shopscope.session import work_dir
 from shopscope.sources import csv_io, landing, star
@@ -461,3 +463,34 @@ def loyalist_bundle_offers(spark: SparkSession, folder: str) -> DataFrame:
     """For each Loyalist, the category to offer next to one they already buy."""
     ws = workspace(spark, folder)
     return offers.bundle_offers(ws.segments, ws.clean)
+
+
+def net_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue after discounts and refunds per month and category.
+
+    The adjustments that do not count are kept beside the others, each with its reason.
+    """
+    ws = workspace(spark, folder)
+    path = f"{work_dir(spark, 'order_adjustments')}/judged"
+    net_revenue.judge_adjustments(ws.table("order_adjustments"), ws.clean).write.parquet(path)
+    return net_revenue.net_revenue_monthly(ws.clean, spark.read.parquet(path))
+
+
+def active_base_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Active buyers at every month end, with those who came, came back and lapsed."""
+    ws = workspace(spark, folder)
+    return count_active_base(ws.clean, ws.ref)
+
+
+def campaign_mailing_list(spark: SparkSession, folder: str) -> DataFrame:
+    """One customer per email address that campaigns may write to."""
+    ws = workspace(spark, folder)
+    return mailing.campaign_mailing_list(ws.current, ws.segments, ws.table("contact_choices"))
+
+
+def repurchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each customer is to order within 90 days, learned from the last 90."""
+    ws = workspace(spark, folder)
+    then = ws.quarter_ago
+    since = ws.clean.where(F.col("transaction_date") >= ntz_literal(then.ref))
+    return RepurchaseModel.fitted(then.features, then.scaler, since).predict(ws.metrics_all)

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the folder queries return.
 
 Each constant is a complete query over the raw tables registered as views
-under their own names (purchases, shoppers, landing_lines, calendar_days).
+under their own names (purchases, shoppers, order_adjustments and so on).
 Tests run them in DuckDB and compare with the Spark results.  They are
 written for clarity, not speed: global windows, correlated logic and
 unrolled K-Means rounds are fine at test sizes.
@@ -563,3 +563,53 @@ REFERENCE_SQL.update({
     "star_schema_load": STAR_SCHEMA_LOAD,
     "table_layout": TABLE_LAYOUT,
 })
+
+NET_REVENUE_MONTHLY = _with(BASE_CTES + """,
+counted AS (
+  SELECT a.transaction_id, a.kind, a.amount
+  FROM (SELECT transaction_id, lower(regexp_replace(kind, '^\\s+|\\s+$', '', 'g')) AS kind, amount,
+               row_number() OVER (PARTITION BY adjustment_id ORDER BY loaded_at DESC) AS rn FROM order_adjustments) a
+  WHERE rn = 1 AND kind IN ('discount', 'refund') AND amount IS NOT NULL),
+orders AS (
+  SELECT *, (SELECT coalesce(sum(amount), 0) FROM counted c WHERE c.transaction_id = p.transaction_id AND kind = 'discount') AS off,
+         (SELECT coalesce(sum(amount), 0) FROM counted c WHERE c.transaction_id = p.transaction_id AND kind = 'refund') AS back,
+         transaction_id IN (SELECT transaction_id FROM counted WHERE kind = 'refund' AND transaction_id IS NOT NULL) AS refunded
+  FROM clean_purchases p)""", """
+SELECT date_trunc('month', transaction_date)::DATE AS month_start, category, count(*) AS orders,
+       sum(order_value) AS gross_spend, sum(off) AS discounts, sum(back) AS refunds,
+       count(*) FILTER (WHERE refunded) AS refunded_orders, sum(order_value - off - back) AS net_spend
+FROM orders GROUP BY ALL""")
+
+ACTIVE_BASE_MONTHLY = _with(BASE_CTES + """,
+ends AS (
+  SELECT unnest(generate_series(date_trunc('month', min(transaction_date)) + INTERVAL 1 MONTH, (SELECT r FROM ref), INTERVAL 1 MONTH)) AS m
+  FROM clean_purchases),
+states AS (
+  SELECT m, customer_id,
+         bool_or(transaction_date >= m - INTERVAL 2160 HOUR AND transaction_date < m) AS active,
+         bool_or(transaction_date >= m - INTERVAL 1 MONTH - INTERVAL 2160 HOUR AND transaction_date < m - INTERVAL 1 MONTH) AS was_active,
+         bool_or(transaction_date < m - INTERVAL 1 MONTH) AS known
+  FROM ends, clean_purchases GROUP BY ALL)""", """
+SELECT m::DATE AS as_of, count(*) FILTER (WHERE active) AS active_customers,
+       count(*) FILTER (WHERE active AND NOT known) AS first_time,
+       count(*) FILTER (WHERE active AND NOT was_active AND known) AS reactivated,
+       count(*) FILTER (WHERE was_active AND NOT active) AS lapsed
+FROM states GROUP BY m""")
+
+CAMPAIGN_MAILING_LIST = _with(SEGMENT_CTES + """,
+refusing AS (
+  SELECT customer_id FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY chosen_at DESC) AS rn FROM contact_choices)
+  WHERE rn = 1 AND opted_out),
+addresses AS (
+  SELECT customer_id, translate(regexp_replace(email, '^\\s+|\\s+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
+  FROM current_shoppers)""", """
+SELECT address AS email, customer_id, s.name, s.country, customer_segment, monetary_spend
+FROM customer_segments s JOIN addresses USING (customer_id)
+WHERE address <> '' AND address NOT IN (SELECT address FROM addresses JOIN refusing USING (customer_id) WHERE address IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY address ORDER BY monetary_spend DESC, customer_id) = 1""")
+
+REFERENCE_SQL.update({
+    "net_revenue_monthly": NET_REVENUE_MONTHLY,
+    "active_base_monthly": ACTIVE_BASE_MONTHLY,
+    "campaign_mailing_list": CAMPAIGN_MAILING_LIST,
+})

@@ -50,11 +50,31 @@ CALENDAR_DAYS = T.StructType([
     T.StructField("is_weekend", T.BooleanType()),
 ])
 
+# Discounts and refunds on orders.
+ORDER_ADJUSTMENTS = T.StructType([
+    T.StructField("adjustment_id", T.StringType()),
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("amount", T.DecimalType(10, 2)),
+    T.StructField("booked_at", T.TimestampNTZType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+])
+
+# Customers' choices about being contacted.
+CONTACT_CHOICES = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("chosen_at", T.TimestampNTZType()),
+    T.StructField("opted_out", T.BooleanType()),
+    T.StructField("source", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "purchases": PURCHASES,
     "shoppers": SHOPPERS,
     "landing_lines": LANDING_LINES,
     "calendar_days": CALENDAR_DAYS,
+    "order_adjustments": ORDER_ADJUSTMENTS,
+    "contact_choices": CONTACT_CHOICES,
 }
 
 # One current, valid row per order (the order fact table before loading).

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ["purchases", "shoppers", "landing_lines", "calendar_days"]
+RAW_TABLES = ["purchases", "shoppers", "landing_lines", "calendar_days", "order_adjustments", "contact_choices"]
 
 
 def duckdb_for_folder(folder: str) -> duckdb.DuckDBPyConnection:
