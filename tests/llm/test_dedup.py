@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -110,6 +111,44 @@ def test_two_repeated_lines_are_always_cut(spark):
     assert got == {i: f"e{i - 100}\nf{i - 100}" if 100 <= i < 200 else t for i, t in rows}
 
 
+def _without_repeated_runs(pairs):
+    """Compare every pair of neighbouring lines, and every long line, with all places before it."""
+    places, out = {}, {}
+    split = {i: (t or "").split("\n") for i, t in pairs}
+    for i in sorted(split):
+        full = [(n, x.strip()) for n, x in enumerate(split[i]) if x.strip()]
+        for (n, x), (m, y) in zip(full, full[1:]):
+            places.setdefault((x, y), []).append((i, n, m))
+        for n, x in full:
+            if len(split[i][n]) >= 200:
+                places.setdefault(x, []).append((i, n, n))
+    cut = {i: set() for i in split}
+    for (i, _, last), *others in places.values():
+        for j, n, m in others:
+            if j != i or n > last:
+                cut[j] |= {n, m}
+    for i, t in pairs:
+        out[i] = (None if t is None else "\n".join(x for n, x in enumerate(split[i]) if n not in cut[i]), len(cut[i]))
+    return out
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_line_runs_equal_brute_force(spark, ansi):
+    rng = random.Random(4)
+    rows = [(i, "\n".join(rng.choice(["", " a", "b", "c\t", "d", "e" * 210, f"own {i}", *map(str, range(30))]) for _ in range(rng.randrange(12))))
+            for i in range(150)] + [(900, None), (901, "q\nq\nq"), (902, "z\nz\nz\nz"), (903, "v\nw\nv\nw\nv")]
+    docs = spark.createDataFrame([(i, t, *"abcdef") for i, t in rows],
+                                 "doc_id long, text string, _id string, _lines string, row string, lines string, `a.b` string, body string")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = remove_repeated_lines(docs.repartition(5)).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == _without_repeated_runs(rows)
+    assert {tuple(r)[2:8] for r in got} == {tuple("abcdef")}
+    assert {r.doc_id: r.text for r in got if r.doc_id > 900} == {901: "q\nq\nq", 902: "z\nz", 903: "v\nw"}
+
+
 def test_empty_tables(spark):
     for work in (exact_duplicates, remove_repeated_lines, passage_dedup.remove_repeated_passages, near_duplicates.near_duplicates):
         assert work(nothing(spark)).collect() == []
