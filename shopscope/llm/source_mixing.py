@@ -21,6 +21,9 @@ from shopscope.llm.tables import read, word_count, written
 #: Weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 
+#: Steps in which weights are counted for each doubling, to deal the keys into even ranges.
+WEIGHT_STEPS = 8
+
 #: Words of the mix as a share of all words, and the most often that a document may be repeated.
 BUDGET_SHARE = 1.5
 MOST_EPOCHS = 2
@@ -58,6 +61,16 @@ def source_targets(sources: DataFrame, budget_share: float = BUDGET_SHARE, most_
         F.col("limit"), F.coalesce(common * F.col("weight"), F.col("limit"))).alias("target"))
 
 
+def share_below(key: Column, steps: Column, n: Column) -> Column:
+    """About which share of a source's ``n`` documents has a smaller key; never falls as the key grows.
+
+    The keys of weight w are exponential with rate w, so counting the documents of
+    each weight (``steps``, see ``WEIGHT_STEPS``) is enough.
+    """
+    return F.aggregate(steps, F.lit(0.0), lambda total, x: total + x["n"] * (
+        1 - F.exp(-key * F.pow(F.lit(2.0), x["step"] / F.lit(float(WEIGHT_STEPS)))))) / n
+
+
 def mix_sources(docs: DataFrame, quality: Column | None = None, budget_share: float = BUDGET_SHARE,
                 most_epochs: int = MOST_EPOCHS, weights: tuple[float, ...] = SOURCE_WEIGHTS, seed: int = 0,
                 carry: tuple[str, ...] = ()) -> DataFrame:
@@ -75,15 +88,17 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, budget_share: fl
     weight = F.greatest(F.coalesce(quality if quality is not None else letter_share(F.col("text")), F.lit(0.0)),
                         F.lit(1e-6))
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / float(1 << 52)
-    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                                (-F.log(uniform) / weight).alias("key"), *carry), "source_mixing")
+    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(uniform) / weight).alias("key"),
+                                F.round(F.log2(weight) * WEIGHT_STEPS).cast("int").alias("step"), *carry), "source_mixing")
 
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    steps = sized.groupBy("source", "step").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    totals = steps.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("n").alias("n"),
+                                         F.sort_array(F.collect_list(F.struct("step", "n"))).alias("steps"))
     targets = source_targets(totals.select("source", "source_size"), budget_share, most_epochs, weights).join(
-        totals.select(F.col("source").alias("s"), F.ceil(F.sqrt("n")).alias("ranges")),
+        totals.select(F.col("source").alias("s"), "n", "steps"),
         F.col("source").eqNullSafe(F.col("s"))).drop("s").withColumnRenamed("source", "of")
     keyed = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn(
-        "range", F.floor((1 - F.exp(-F.col("key"))) * F.col("ranges")))
+        "range", F.floor(share_below(F.col("key"), F.col("steps"), F.col("n")) * F.ceil(F.sqrt("n")))).drop("steps", "n", "step")
 
     range_totals = keyed.groupBy("source", "range").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

@@ -25,7 +25,7 @@ from shopscope.llm.quality_model import (
     unpacked,
     unpacked_grams,
 )
-from shopscope.llm.source_mixing import mix_sources, source_targets
+from shopscope.llm.source_mixing import WEIGHT_STEPS, mix_sources, share_below, source_targets
 from tests.llm.texts import documents, nothing
 
 
@@ -165,6 +165,31 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(nothing(spark)).collect() == []
 
 
+def test_mix_takes_documents_in_key_order(spark):
+    docs = spark.range(600).selectExpr("id as doc_id", "repeat('w ', cast(id % 7 as int)) as text", "if(id % 3 = 0, 'a', 'b') as source",
+                                       "pow(10, id % 3 - 1) as quality")
+    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(0)), F.lit(1 << 52)) + F.lit(0.5)) / float(1 << 52)
+    keys = {r.doc_id: r.key for r in docs.select("doc_id", (-F.log(uniform) / F.col("quality")).alias("key")).collect()}
+    rows = mix_sources(docs, F.col("quality"), budget_share=0.7).collect()
+    for source in "ab":
+        ordered = sorted((r for r in rows if r.source == source), key=lambda r: (keys[r.doc_id], r.doc_id))
+        epochs, left = divmod(round(ordered[0].target), ordered[0].source_size)
+        for r in ordered:
+            assert r.taken == epochs * r.size + min(r.size, left)
+            left -= min(r.size, left)
+
+
+def test_key_ranges_are_even_at_all_weights(spark):
+    for weights in ("0.1", "10", "pow(10, id % 5 - 2)"):
+        keyed = spark.range(100_000).selectExpr(f"{weights} as w", "(pmod(xxhash64(id), 1000003) + 0.5) / 1000003 as u").selectExpr(
+            "-ln(u) / w as key", f"cast(round(log2(w) * {WEIGHT_STEPS}) as int) as step")
+        steps = sorted((r.step, r["count"]) for r in keyed.groupBy("step").count().collect())
+        counted = F.array(*[F.struct(F.lit(s).alias("step"), F.lit(n).alias("n")) for s, n in steps])
+        share = F.floor(share_below(F.col("key"), counted, F.lit(100_000)) * 100)
+        sizes = [r["count"] for r in keyed.groupBy(share).count().collect()]
+        assert sum(sizes) == 100_000 and max(sizes) < 2_000
+
+
 def test_excess_is_shared_by_weight(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 100), ("c", 200), (None, 0)], "source string, source_size long")
     got = {r.source: r.target for r in source_targets(sources).collect()}
