@@ -28,8 +28,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``: of equal texts
     the smallest id stays.  Null and empty texts are equal.  Rows that repeat an
-    id are separate members of their group, and a null id is never kept while
-    the group has another.  Other columns of ``docs`` are ignored.
+    id are separate members of their group; if they repeat the smallest one, one of
+    them stays.  A null id is never kept while the group has another.  Other columns of ``docs`` are ignored.
     ``content_hash`` maps a text column to its hash.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("body"))
@@ -54,7 +54,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         result = result.unionByName(labelled(
             shared.select("doc_id", "hash", "body", sha256), groups.join(collided, "hash", "left_semi"),
             ["hash", "body"]))
-    return result
+    return keep_one_row(result)
+
+
+def keep_one_row(labelled: DataFrame) -> DataFrame:
+    """Leave ``kept`` set on one row of each text, where several rows have the smallest id."""
+    numbered = written(labelled.withColumn("row", F.monotonically_increasing_id()), "exact_dedup")
+    standing = numbered.where("kept")
+    repeated = written(standing.groupBy("text_sha256").agg(F.min("row").alias("stays"), F.count("*").alias("rows")).where(
+        "rows > 1").drop("rows"), "exact_dedup")
+    if repeated.isEmpty():
+        return numbered.drop("row")
+    single = standing.join(repeated, "text_sha256", "left").withColumn("kept", F.coalesce(F.col("row") == F.col("stays"), F.lit(True)))
+    return numbered.where("not kept").unionByName(single.drop("stays")).select(labelled.columns)
 
 
 def exact_dedup_documents(spark: SparkSession, folder: str) -> DataFrame:

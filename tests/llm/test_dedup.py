@@ -27,6 +27,15 @@ def test_exact_duplicates_survive_hash_collisions(spark, content_hash):
     assert len(got) == len(pairs) and set(got) == expected
 
 
+def test_one_of_repeated_rows_stays(spark):
+    docs = spark.createDataFrame([(3, "a b"), (1, "a  b"), (1, "a b"), (1, "a b"), (None, "a b"), (None, "c"), (None, "c"), (5, "d")],
+                                 "doc_id long, text string")
+    got = sorted((r.text_sha256, r.kept, str(r.doc_id), r.group_size) for r in exact_duplicates(docs).collect())
+    a, c, d = (hashlib.sha256(t.encode()).hexdigest() for t in ("a b", "c", "d"))
+    assert got == sorted([(a, True, "1", 5), (a, False, "1", 5), (a, False, "1", 5), (a, False, "3", 5), (a, False, "None", 5),
+                          (c, True, "None", 2), (c, False, "None", 2), (d, True, "5", 1)])
+
+
 def _without_earlier_passages(pairs, length):
     seen, out = set(), {}
     for i, text in sorted(pairs):
