@@ -52,3 +52,19 @@ def test_audit_finds_exactly_the_damage(spark):
     assert got == expected | {(0, 10 ** 6): "extra"}
     assert audit_replicas(records, records).collect() == []
     assert audit_replicas(records.limit(0), records.limit(0)).collect() == []
+
+
+def test_only_the_record_that_changed_its_length_is_reported(spark):
+    pages = spark.createDataFrame([(i, None, f"<p>{i}</p>" * 9) for i in range(50)] + [(7, None, "again")] * 3, "page_id long, url string, html string")
+    records = warc_records(pages)
+    rows = sorted(records.collect())
+    assert all(b"\r\nWARC-Date: 1970-01-01T00:00:00Z\r\n" in r.record for r in rows)
+    damaged, offset = [], 0
+    for k, r in enumerate(rows):  # the tenth record is a byte longer, the twentieth is gone, and all later ones move
+        record = bytes(r.record) + b"?" * (k == 10)
+        if k != 20:
+            damaged.append((r.archive, offset, record))
+            offset += len(record)
+    found = audit_replicas(records, spark.createDataFrame(damaged, records.schema), leaf_bytes=500, fan_out=3).collect()
+    assert sorted((r.offset, r.status, r.left_bytes, r.right_bytes) for r in found) == [
+        (rows[10].offset, "changed", len(rows[10].record), len(rows[10].record) + 1), (rows[20].offset, "missing", len(rows[20].record), None)]
