@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.llm.byte_arrays import BYTE_CODES, concatenated, mix, powers, utf8_buffers
@@ -34,7 +34,7 @@ PASSAGE = 50
 TRIGGER = 8
 
 #: Text bytes worked on at once, bytes whose phrases are sent off together, per deal, and per block of texts.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 19
 DICTIONARY_BYTES = 8 << 20
 DEAL_BYTES = 1 << 20
 BLOCK_BYTES = 8 << 20
@@ -107,6 +107,23 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(total[-1] if len(total) else 0) + np.repeat(starts - total + sizes, sizes)
 
 
+def spread(ids: np.ndarray) -> np.ndarray:
+    """Scrambled ids (xorshift), so that ids at regular distances fall into all blocks alike."""
+    x = ids.astype(np.uint64)
+    x ^= x << np.uint64(13)
+    x ^= x >> np.uint64(7)
+    x ^= x << np.uint64(17)
+    return (x >> np.uint64(1)).astype(np.int64)
+
+
+def spread_column(ids: Column) -> Column:
+    """``spread`` as a column."""
+    x = ids.bitwiseXOR(F.shiftleft(ids, 13))
+    x = x.bitwiseXOR(F.shiftrightunsigned(x, 7))
+    x = x.bitwiseXOR(F.shiftleft(x, 17))
+    return F.shiftrightunsigned(x, 1)
+
+
 def _pack(*arrays: np.ndarray) -> list[bytes]:
     return [zstandard.compress(np.ascontiguousarray(a).tobytes(), 6) for a in arrays]
 
@@ -115,25 +132,40 @@ def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return concatenated((np.frombuffer(zstandard.decompress(x), dtype) for x in column.to_pylist()), dtype)
 
 
+def passage_hashes(counts: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every passage of these phrases, worked out for ``STEP_BYTES`` of their text at a time."""
+    ends, done = np.cumsum(counts + length - 1), np.cumsum(counts)
+    hashes = np.empty(done[-1] if len(done) else 0, np.uint64)
+    i = 0
+    while i < len(counts):
+        low, filled = (int(ends[i - 1]), int(done[i - 1])) if i else (0, 0)
+        j = max(i + 1, int(np.searchsorted(ends, low + STEP_BYTES, side="right")))
+        begins = ends[i:j] - (counts[i:j] + length - 1) - low
+        hashes[filled:done[j - 1]] = RollingHash(text[low:ends[j - 1]]).windows(length)[ranges(begins, counts[i:j])]
+        i = j
+    return hashes
+
+
 def first_seen(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, text: np.ndarray,
                length: int) -> tuple[np.ndarray, np.ndarray]:
     """(document, start) of every passage in these phrases that a smaller document also has."""
-    order = np.argsort(docs, kind="stable")
-    sizes = counts + length - 1
-    begins = np.cumsum(sizes) - sizes
-    hashes = RollingHash(text).windows(length)[ranges(begins[order], counts[order])]
+    hashes = passage_hashes(counts, text, length)
     ordered = np.sort(hashes)
     repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    del ordered
     seen = np.zeros(1 << 22, bool)
     seen[repeated >> np.uint64(42)] = True
     some = np.flatnonzero(seen[hashes >> np.uint64(42)])  # a first sieve: most passages are unique
-    owner = np.repeat(docs[order], counts[order])[some]
-    place = ranges(starts[order], counts[order])[some]
-    by_hash = np.argsort(hashes[some], kind="stable")  # passages already stand in the order of documents
-    key = hashes[some][by_hash]
+    key = hashes[some]
+    del hashes, repeated
+    done = np.cumsum(counts)
+    phrase = np.searchsorted(done, some, side="right")
+    owner, place = docs[phrase], starts[phrase] + some - (done - counts)[phrase]
+    del some, phrase
+    order = np.lexsort((owner, key))
+    key, owner, place = key[order], owner[order], place[order]
     new = np.concatenate(([True], key[1:] != key[:-1])) if len(key) else np.zeros(0, bool)
-    first = owner[by_hash][new][np.cumsum(new) - 1]
-    later = by_hash[owner[by_hash] > first]
+    later = owner > owner[new][np.cumsum(new) - 1]
     return owner[later], place[later]
 
 
@@ -161,10 +193,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE, keep_text:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last_id)).alias("id"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    deals, blocks = (max(1, math.ceil(total / size)) for size in (DEAL_BYTES, BLOCK_BYTES))
+    deals, blocks = (math.ceil(total / size) | 1 for size in (DEAL_BYTES, BLOCK_BYTES))  # odd: no pattern of powers of two
 
     def spans_by_block(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
-        block = (owners ^ (owners >> 20)) % blocks
+        block = spread(owners) % blocks
         order = np.argsort(block, kind="stable")
         edges = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1))
         for a, b in zip(edges[:-1], edges[1:]):
@@ -258,7 +290,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE, keep_text:
     dealt = texts.mapInArrow(parse, "deal long, ids binary, starts binary, counts binary, text binary, "
                                     "known_ids binary, known_starts binary, known_ends binary")
     spans = dealt.groupBy("deal").applyInArrow(settle, "block long, ids binary, starts binary, ends binary")
-    block = F.pmod(F.col("id").bitwiseXOR(F.shiftright("id", 20)), F.lit(blocks)).alias("block")
+    block = (spread_column(F.col("id")) % F.lit(blocks)).cast("long").alias("block")
     kept = ", kept binary" if keep_text else ""
     return texts.select("id", "text", block).groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
         cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string{kept}")

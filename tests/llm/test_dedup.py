@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +160,28 @@ def test_line_runs_equal_brute_force(spark, ansi):
     assert {r.doc_id: r.text for r in got if r.doc_id > 900} == {901: "q\nq\nq", 902: "z\nz", 903: "v\nw"}
 
 
+def test_passages_of_a_large_deal_take_bounded_memory():
+    rng = np.random.default_rng(5)
+    counts = np.full(60_000, 22)
+    text = rng.integers(97, 123, 60_000 * 71, dtype=np.uint8)
+    text[-71:] = text[:71]
+    tracemalloc.start()
+    owners, places = passage_dedup.first_seen(np.arange(60_000), np.arange(60_000) * 3, counts, text, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(owners) == {59_999} and sorted(places) == list(range(3 * 59_999, 3 * 59_999 + 22))
+    assert peak < 25 * len(text)
+
+
+def test_regular_ids_fill_all_blocks(spark):
+    for step in (1000, 1 << 24, 750 << 20):
+        ids = np.arange(4000) * step
+        got = [r[0] for r in spark.createDataFrame([(int(i),) for i in ids], "id long").select(
+            passage_dedup.spread_column(F.col("id"))).collect()]
+        assert got == passage_dedup.spread(ids).tolist()
+        assert np.bincount(np.array(got) % 75, minlength=75).max() < 3 * 4000 / 75
+
+
 def test_empty_tables(spark):
     for work in (exact_duplicates, remove_repeated_lines, passage_dedup.remove_repeated_passages, near_duplicates.near_duplicates):
         assert work(nothing(spark)).collect() == []
