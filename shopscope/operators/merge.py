@@ -15,11 +15,11 @@ table drops it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.functions.text import clean_category
-from shopscope.operators.cleaning import CLEAN_PURCHASE_COLUMNS, CURRENT_SHOPPER_COLUMNS
+from shopscope.operators.cleaning import CLEAN_PURCHASE_COLUMNS, CURRENT_SHOPPER_COLUMNS, first_of_key
 
 # Source rank at equal times: landed rows win over export rows.
 EXPORT_SOURCE = 0
@@ -76,7 +76,7 @@ def version_order():
     return F.struct("version_time", "source_rank", "file_name", "line_number")
 
 
-def latest_versions(candidates: DataFrame, key: str) -> DataFrame:
+def latest_versions(candidates: DataFrame, key: str | list[str]) -> DataFrame:
     """Keep the winning candidate per key (latest time, then landed, then file and line)."""
     order = [
         F.col("version_time").desc_nulls_last(),
@@ -84,8 +84,7 @@ def latest_versions(candidates: DataFrame, key: str) -> DataFrame:
         F.col("file_name").desc_nulls_last(),
         F.col("line_number").desc_nulls_last(),
     ]
-    w = Window.partitionBy(key).orderBy(*order)
-    return candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return first_of_key(candidates, key, order)
 
 
 def published_orders(versions: DataFrame) -> DataFrame:

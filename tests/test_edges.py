@@ -93,3 +93,11 @@ def test_each_constraint_violation_counts_once(spark):
     flagged = {(r.transaction_id, r.rule) for r in quality.validate_purchases(purchases, shoppers).collect()}
     assert flagged == {("T1", "superseded"), ("T2", "null_value"), ("T3456789012", "id_too_long"),
                        ("T3456789012", "unknown_customer")}
+
+
+def test_latest_orders_are_found_without_sorting_the_input_splits(spark):
+    rows = spark.range(10).selectExpr("string(id % 3) AS k", "id AS v")
+    latest = cleaning.latest_version(rows, "k", "v")
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" not in plan and plan.count("Sort ") == 1
+    assert sorted(map(tuple, latest.collect())) == [("0", 9), ("1", 7), ("2", 8)]
