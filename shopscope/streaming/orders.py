@@ -10,7 +10,9 @@ for each bucket and published together with its orders:
 - spend, orders and latest order per customer.
 
 They are recomputed from the bucket's rows, so a corrected or withdrawn order
-needs no bookkeeping, and they are summed over the buckets when read.  A
+needs no bookkeeping, and they are summed over the buckets when read.  The rows
+of later batches wait beside the buckets until there are three times as many as
+in these; until then, readers work out the summaries of the buckets concerned.  A
 micro-batch that runs again after a stop finds nothing newer and changes nothing.
 """
 
@@ -51,7 +53,7 @@ def _customers(rows: DataFrame) -> DataFrame:
 def order_table(spark: SparkSession, target: str) -> BucketedTable:
     """The order table below ``target`` with its two summaries."""
     return BucketedTable(spark, f"{target.rstrip('/')}/orders", "transaction_id",
-                         {"monthly": _monthly, "customers": _customers})
+                         {"monthly": _monthly, "customers": _customers}, merge_at=3.0)
 
 
 def start_order_stream(spark: SparkSession, source: str, target: str, checkpoint: str,

@@ -114,3 +114,16 @@ def test_bucketed_stream_state(spark, scratch, monkeypatch):
                for r in order_stream.monthly_spend(spark, f"{scratch}/out").collect()}
     assert monthly == {("2026-01-01", "Books"): (Decimal("10.00"), 1), ("2026-01-01", "Sports"): (Decimal("25.00"), 1),
                        ("2025-11-01", "Grocery"): (Decimal("40.00"), 1), ("2026-01-01", "Grocery"): (Decimal("50.00"), 1)}
+
+
+def test_many_batches_rewrite_the_table_a_few_times(spark, scratch):
+    table = order_stream.order_table(spark, f"{scratch}/out")
+    rows = [(f"T{i % 50}", f"C{i % 7}", "2026-01-01 10:00:00", f"{i}.00", 1, "Books", f"2026-01-02 01:00:{i:02d}") for i in range(60)]
+    for i in range(0, 60, 5):
+        table.merge(merge.order_versions_from_export(_raw(spark, rows[i:i + 5])))
+    written = sum(spark.read.parquet(p).count() for p in glob.glob(f"{scratch}/out/orders/runs/*/rows"))
+    assert written <= 3 * len(rows)
+    batch = cleaning.clean_purchases(_raw(spark, rows))
+    assert sorted(map(tuple, order_stream.current_orders(spark, f"{scratch}/out").collect())) == sorted(map(tuple, batch.collect()))
+    expected = rfm.rfm_metrics(batch, rfm.reference_time(batch))
+    assert sorted(map(tuple, order_stream.customer_rfm(spark, f"{scratch}/out").collect())) == sorted(map(tuple, expected.collect()))
