@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from shopscope.operators import segmentation as S
@@ -47,6 +48,14 @@ def test_learned_assignment_is_a_fixed_point(spark):
         assert d[r.kmeans_cluster] <= min(d.values()) + 1e-9
 
 
+def test_each_start_leaves_holding_the_points_to_the_fit(spark, monkeypatch):
+    given, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, points: given.append(points.storageLevel.useMemory) or fit(self, points))
+    pts = _points(spark, [(-3, 3, 3), (3, -3, -3), (3, 3, -3), (-3, -3, 3)], 20, 0.5).drop("truth")
+    S.kmeans_best_of_starts(pts, k=4, n_init=3, max_iter=20)
+    assert given == [False] * 3
+
+
 def test_fixed_kmeans_is_deterministic(spark):
     pts = _points(spark, [(-1.5, -1.5, -1.5), (1.5, 1.5, 1.5)], 30, 0.4).drop("truth")
     a = S.kmeans_fixed(pts)
