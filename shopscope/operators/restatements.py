@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscope.functions.time import month_start
+from shopscope.operators.ranking import default_partitions
+
+#: Order versions that one task sorts, on average.
+VERSIONS_PER_TASK = 500_000
 
 
 def monthly_spend_restatements(purchases: DataFrame) -> DataFrame:
@@ -18,15 +22,17 @@ def monthly_spend_restatements(purchases: DataFrame) -> DataFrame:
 
     A version stands from its load until the next one of the same order.  It
     therefore decides by itself whether it was the one at the close of its own
-    month, and one pass over the rows gives both states of all months.
+    month, and one pass over the rows gives both states of all months.  The rows
+    are dealt to more tasks as they grow, so a task's memory does not grow.
     """
-    month = month_start(F.col("transaction_date"))
-    close = F.add_months(month, 1).cast("timestamp_ntz") + F.expr("INTERVAL 24 HOURS")
-    following = F.lead("loaded_at").over(Window.partitionBy("transaction_id").orderBy("loaded_at"))
+    tasks = max(default_partitions(purchases), -(-purchases.count() // VERSIONS_PER_TASK))
     complete = F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull() & F.col("order_value").isNotNull()
-    versions = purchases.select(
-        "transaction_id", "loaded_at", month.alias("month_start"), close.alias("close"), complete.alias("complete"),
-        "order_value", following.alias("following")).where("complete")
+    dealt = purchases.select(
+        "transaction_id", "loaded_at", month_start(F.col("transaction_date")).alias("month_start"), complete.alias("complete"),
+        "order_value").repartition(tasks, "transaction_id")
+    close = F.add_months("month_start", 1).cast("timestamp_ntz") + F.expr("INTERVAL 24 HOURS")
+    following = F.lead("loaded_at").over(Window.partitionBy("transaction_id").orderBy("loaded_at"))
+    versions = dealt.withColumns({"close": close, "following": following}).where("complete")
     states = versions.select(
         "transaction_id", "month_start",
         F.when((F.col("loaded_at") < F.col("close")) & (F.col("following").isNull() | (F.col("following") >= F.col("close"))),

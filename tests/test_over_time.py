@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopscope.functions.time import ntz_literal
-from shopscope.operators import cleaning, rfm
+from shopscope.operators import cleaning, restatements, rfm
 from shopscope.operators.offers import bundle_offers
 from shopscope.operators.restatements import monthly_spend_restatements
 from shopscope.operators.segment_model import SegmentModel, metrics_at_month_ends, month_ends, segment_history, won_back
@@ -79,6 +80,14 @@ def test_restatements_worked_out_by_hand(spark):
         ("2026-01-01", "157.00", "47.00", "5", "4", "1", "2", "1"), ("2026-02-01", "80.00", "80.00", "1", "1", "0", "0", "0")}
 
 
+def test_restatements_use_more_tasks_as_versions_grow(spark, monkeypatch):
+    monkeypatch.setattr(restatements, "VERSIONS_PER_TASK", 2)
+    many = purchases(spark, [(f"T{i}", "C1", "2026-01-10 00:00:00", "10.00", "2026-01-11 00:00:00") for i in range(50)])
+    got = monthly_spend_restatements(many)
+    assert re.search(r"hashpartitioning\(transaction_id#\d+, 25\)", got._jdf.queryExecution().executedPlan().toString())
+    assert [(r.orders_at_close, r.orders_now) for r in got.collect()] == [(50, 50)]
+
+
 def test_restatements_equal_a_run_for_each_month(spark, ws):
     got = {r.month_start: r for r in monthly_spend_restatements(ws.purchases).collect()}
 
