@@ -28,6 +28,7 @@ from shopscope.functions.text import clean_category
 from shopscope.functions.time import month_start, ntz_literal, whole_days
 from shopscope.operators import merge
 from shopscope.plans.upsert import BUCKET, BucketedTable
+from shopscope.session import checkpoint_root
 from shopscope.sources.schemas import PURCHASES
 
 
@@ -102,6 +103,9 @@ def customer_rfm(spark: SparkSession, target: str) -> DataFrame:
     """Per-customer recency, frequency and spend as of one day after the latest current order."""
     customers = _current(spark, target, "customers").groupBy("customer_id").agg(
         F.sum("total_spend").alias("spend"), F.sum("total_orders").alias("orders"), F.max("last_order").alias("last_order"))
+    # Kept, as the latest order must be known first; the order table is then read once.
+    checkpoint_root(spark)
+    customers = customers.checkpoint(eager=True)
     latest = customers.agg(F.max("last_order")).first()[0] or dt.datetime(1970, 1, 1)
     return customers.select(
         "customer_id",

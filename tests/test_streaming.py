@@ -64,6 +64,14 @@ def test_order_stream_with_restart_equals_batch(spark, scratch):
         map(tuple, expected_rfm.collect()))
 
 
+def test_customer_metrics_read_the_order_table_once(spark, scratch):
+    _raw(spark, RAW).coalesce(1).write.parquet(f"{scratch}/src")
+    order_stream.start_order_stream(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got = order_stream.customer_rfm(spark, f"{scratch}/out")
+    assert "FileScan" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.count() == 2
+
+
 def test_landing_stream_decides_whole_files(spark, scratch):
     rows = [(f, n, line, _ts(t)) for f, n, line, t in LANDED]
     df = spark.createDataFrame(rows, LANDING_LINES)
