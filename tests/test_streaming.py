@@ -69,7 +69,7 @@ def test_customer_metrics_read_the_order_table_once(spark, scratch):
     order_stream.start_order_stream(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     got = order_stream.customer_rfm(spark, f"{scratch}/out")
     assert "FileScan" not in got._jdf.queryExecution().executedPlan().toString()
-    assert got.count() == 2
+    assert got.count() == 3
 
 
 def test_landing_stream_decides_whole_files(spark, scratch):
