@@ -56,6 +56,27 @@ def test_each_start_leaves_holding_the_points_to_the_fit(spark, monkeypatch):
     assert given == [False] * 3
 
 
+def test_each_start_weighs_points_that_nearly_coincide(spark, monkeypatch):
+    given, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, cells: given.append(cells.agg(F.count("*"), F.sum("points")).first()) or fit(self, cells))
+    pts = _points(spark, [(-3, 3, 3), (3, -3, -3), (3, 3, -3), (-3, -3, 3)], 500, 0.01).drop("truth")
+    S.kmeans_best_of_starts(pts, k=4, n_init=2, max_iter=20)
+    assert [total for _, total in given] == [2000, 2000]
+    assert all(cells <= 4 * 2 ** 3 for cells, _ in given)
+
+
+def test_refinement_ends_where_plain_lloyd_steps_end(spark):
+    pts = _points(spark, [(0, 0, 0), (1, 1, 1), (2, 0, 1), (0, 2, 2)], 60, 1.1, seed=3)
+    got = S.lloyd_until_stable(pts, pts.select("customer_id", F.col("truth").alias("kmeans_cluster")), 4)
+    rows = [((r.z_recency, r.z_frequency, r.z_monetary), r.truth, r.customer_id) for r in pts.collect()]
+    now, before = [truth for _, truth, _ in rows], None
+    while now != before:
+        members = [[p for (p, _, _), c in zip(rows, now) if c == i] for i in range(4)]
+        centres = [[sum(xs) / len(xs) for xs in zip(*m)] for m in members]
+        before, now = now, [min(range(4), key=lambda i: sum((a - b) ** 2 for a, b in zip(p, centres[i]))) for p, _, _ in rows]
+    assert {r.customer_id: r.kmeans_cluster for r in got.collect()} == {r[2]: c for r, c in zip(rows, now)}
+
+
 def test_fixed_kmeans_is_deterministic(spark):
     pts = _points(spark, [(-1.5, -1.5, -1.5), (1.5, 1.5, 1.5)], 30, 0.4).drop("truth")
     a = S.kmeans_fixed(pts)
