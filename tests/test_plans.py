@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopscope.operators.ranking import with_min_rank, with_positions
+from shopscope.operators.rfm import rfm_scores_ntile
 from shopscope.operators.skew import hot_keys, split_join
 from shopscope.plans import queries as Q
 from shopscope.plans.workspace import workspace
@@ -55,6 +56,19 @@ def test_ranking_never_gathers_customers_into_one_task(spark, folder):
         assert "rangepartitioning" in plan.lower()
 
 
+def test_tables_of_all_customers_take_no_memory(spark, folder):
+    ws = workspace(spark, folder)
+    for df in (ws.current, ws.metrics_all, ws.segments):
+        assert df.inputFiles() and not df.storageLevel.useMemory
+
+
+def test_scoring_moves_no_customer(spark, folder):
+    ws = workspace(spark, folder)
+    for scores in (ws.scores_quantile, rfm_scores_ntile(ws.metrics_all)):
+        plan = _plan(scores)
+        assert "FileScan parquet" in plan and "Exchange" not in plan
+
+
 def test_orders_are_reduced_per_customer_before_joining_customers(spark, folder):
     plan = _plan(Q.category_affinity(spark, folder))
     # The aggregation by (customer_id, category) sits below the join with the customer table.
