@@ -22,15 +22,14 @@ def campaign_mailing_list(current: DataFrame, segments: DataFrame, choices: Data
     A customer's latest choice decides.  One refusal blocks the address for all
     customers who share it, also if the refusing one is in no segment.  Of the
     customers in a segment, the one with the highest spend is written to, at equal
-    spend the one with the lowest id.  An address is settled in one aggregation
-    with partial results, however many customers share it.
+    spend the one with the lowest id.  That one is found first, in one
+    aggregation with partial results, however many share an address.  ``segments``
+    holds the emails too, so only those who refuse are looked up in ``current``.
     """
-    refusing = latest_version(choices.select("customer_id", "chosen_at", "opted_out"), "customer_id", "chosen_at").where(
-        "opted_out").select("customer_id", F.lit(True).alias("refuses"))
+    refusing = latest_version(choices.select("customer_id", "chosen_at", "opted_out"), "customer_id", "chosen_at").where("opted_out")
+    blocked = current.join(refusing, "customer_id", "left_semi").select(email_address(F.col("email")).alias("address"))
     shown = ["customer_id", "name", "country", "customer_segment", "monetary_spend"]
     candidate = F.struct((-F.col("monetary_spend")).alias("order"), *shown)
-    customers = current.select("customer_id", email_address(F.col("email")).alias("address")).where("address is not null")
-    return customers.join(refusing, "customer_id", "left").join(segments.select(*shown), "customer_id", "left").groupBy("address").agg(
-        F.count("refuses").alias("refusals"),
-        F.min(F.when(F.col("customer_segment").isNotNull(), candidate)).alias("chosen")).where(
-        "refusals = 0 and chosen is not null").select(F.col("address").alias("email"), *[f"chosen.{c}" for c in shown])
+    chosen = segments.select(email_address(F.col("email")).alias("address"), candidate.alias("candidate")).where(
+        "address is not null").groupBy("address").agg(F.min("candidate").alias("chosen"))
+    return chosen.join(blocked, "address", "left_anti").select(F.col("address").alias("email"), *[f"chosen.{c}" for c in shown])
