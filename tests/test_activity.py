@@ -9,6 +9,8 @@ import pytest
 
 from shopscope.operators import kpis, reports, rfm
 from shopscope.operators.activity import customer_activity
+from shopscope.plans import queries as Q
+from shopscope.plans.workspace import workspace
 
 ORDERS = "transaction_id string, customer_id string, transaction_date timestamp_ntz, order_value decimal(10,2), category string"
 
@@ -46,3 +48,10 @@ def test_totals_are_not_dealt_by_customer_again(orders):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not [line for line in plan.splitlines() if "hashpartitioning(customer_id" in line and "ENSURE_REQUIREMENTS" in line]
     activity.unpersist()
+
+
+def test_migration_between_segments_writes_no_customers(spark, data_root):
+    folder = f"{data_root}/./sf0.001"  # a folder name, and so a workspace, that no other test uses
+    Q.segment_migration(spark, folder).collect()
+    ws = workspace(spark, folder)
+    assert "segments" not in vars(ws) and "segments" not in vars(ws.quarter_ago)
